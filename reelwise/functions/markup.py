@@ -111,6 +111,10 @@ class _Page(HTMLParser):
         if not self.unclosed or self.unclosed[-1].tag not in _CODE_TAGS:
             self.texts.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the base class raises an error on most of these."""
+        return self.parse_bogus_comment(i)
+
     def _in_list_item(self) -> bool:
         for element in reversed(self.unclosed):
             if element.tag == "li" or element.tag in _LIST_TAGS:

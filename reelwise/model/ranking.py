@@ -90,16 +90,23 @@ def _visit_shards(
         return _lists(visitors, Candidates(shard, rank, k))
 
     visits = checkpointed(visits)
-    sizes = visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_users).alias("blocks"))
-    blocked = skew_join(visits, broadcast_if_small(checkpointed(sizes)), _SHARD).withColumn(
-        "block", hash_bucket(F.col("blocks"), "user_id")
+    sizes = checkpointed(
+        visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_users).cast("int").alias("blocks"))
     )
-    tile = [*_SHARD, "block"]
-    tiles = checkpointed(blocked.select(*tile).distinct())
-    tasks = task_count(visits.sparkSession, tiles.count())
-    visitors = blocked.repartition(tasks, *tile).groupBy(*tile)
-    shards = skew_join(movies.repartition(tasks), tiles, _SHARD).repartition(tasks, *tile)
-    return visitors.cogroup(shards.groupBy(*tile)).applyInArrow(rank_block, _POOLED_LISTS)
+    tasks = task_count(visits.sparkSession, sizes.agg(F.sum("blocks")).first()[0] or 0)
+    sizes, tile = broadcast_if_small(sizes), [*_SHARD, "block"]
+    visitors = (
+        skew_join(visits, sizes, _SHARD)
+        .withColumn("block", hash_bucket(F.col("blocks"), "user_id"))
+        .repartition(tasks, *tile)
+    )
+    copies = (
+        skew_join(movies.repartition(tasks), sizes, _SHARD)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .repartition(tasks, *tile)
+    )
+    together = visitors.groupBy(*tile).cogroup(copies.groupBy(*tile))
+    return together.applyInArrow(rank_block, _POOLED_LISTS)
 
 
 def _merge_lists(lists: DataFrame, k: int) -> DataFrame:

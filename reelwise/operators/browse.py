@@ -14,6 +14,7 @@ from reelwise.schemas import PAIR
 from reelwise.workspace import checkpointed
 
 PAGE_SIZE = 8
+_LONGEST_OFFSET = 1_000
 # The genres that the browse menu offers, spelled and ordered as it shows them.
 MENU_GENRES = (
     "comedy",
@@ -81,10 +82,16 @@ def filter_catalog(
 
 
 def paginate(movies: DataFrame, page_no: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of movies in order of their ids; nothing for a page below 1."""
-    if page_no < 1:
-        return movies.limit(0)
-    return movies.orderBy("movie_id").offset((page_no - 1) * page_size).limit(page_size)
+    """One page of movies in order of their ids; nothing for a page below 1 or past the end.
+
+    An offset takes all earlier pages through one task, so deep pages are found by numbering.
+    """
+    skipped = (page_no - 1) * page_size
+    if 0 <= skipped <= _LONGEST_OFFSET:
+        return movies.orderBy("movie_id").offset(skipped).limit(page_size)
+    is_on_page = page_of(F.col("position"), page_size) == page_no
+    page = number_rows(movies, ["movie_id"]).where(is_on_page)
+    return page.select(*movies.columns).orderBy("movie_id")
 
 
 def count_matches(movies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

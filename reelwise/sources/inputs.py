@@ -22,6 +22,13 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def read_checked_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Input tables with the schemas that their files have; fails at once if those are wrong."""
+    tables = {name: scan(spark, input_path(data_dir, name)) for name in names}
+    schemas.check_inputs(**tables)
+    return list(tables.values())
+
+
 def scan(
     spark: SparkSession,
     path: str | None = None,

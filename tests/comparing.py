@@ -1,11 +1,14 @@
 """Comparing query results with expected rows or with DuckDB, in any row order."""
 
+import contextlib
 import datetime
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from reelwise import schemas
@@ -62,3 +65,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names
     assert_rows(result, expected.to_pylist())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, in its final form if the result has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def frame_of(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
