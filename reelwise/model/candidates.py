@@ -1,6 +1,11 @@
-"""The step of ranking that runs inside a task: a batch of users against a bounded set of movies."""
+"""The step of ranking that runs in a task: a batch of users against a bounded set of movies.
 
-from typing import NamedTuple
+Movies are taken longest vector first. No score exceeds the product of the two vectors' lengths, so
+a user's search ends at the first movie too short to reach their list. Until then movies are
+screened in single precision, with a margin for its error; only those that pass are scored exactly.
+"""
+
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,95 +15,116 @@ from reelwise.model.arrays import to_matrix
 
 # Scores are computed in panels that fit a processor's cache.
 _PANEL_USERS = 1_024
-_PANEL_MOVIES = 256
+_PANEL_MOVIES = 512
 _LANES = 32
 _MOST_PENDING = 500_000
-# A bound, relative to the vectors' lengths, on what the order of addition can do to a score.
-ROUNDING = 1e-12
 
 
-class _Entries(NamedTuple):
-    """Possible list entries, as parallel arrays."""
-
-    user: np.ndarray
-    movie: np.ndarray
-    score: np.ndarray
-
-    def take(self, which: np.ndarray) -> "_Entries":
-        return _Entries(*(values[which] for values in self))
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, kept above zero so that they can be divided by."""
+    return np.maximum(np.linalg.norm(vectors, axis=1), 1e-100)
 
 
 class Candidates:
-    """Movies to choose the best ``k`` from, longest vector first.
-
-    No score exceeds the product of the two vectors' lengths. A user's search therefore ends, with
-    an exact result, at the first movie too short to beat the k-th best found so far.
-    """
+    """Movies, prepared for choosing the best ``k`` for any number of users."""
 
     def __init__(self, movies: pa.Table, rank: int, k: int) -> None:
-        vectors = to_matrix(movies["features"], rank)
-        lengths = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-lengths)
-        self.ids = movies["movie_id"].to_numpy()[order]
-        self.vectors, self.lengths = vectors[order], lengths[order]
+        ids, vectors = movies["movie_id"].to_numpy(), to_matrix(movies["features"], rank)
+        lengths = _lengths(vectors)
+        order = np.lexsort((ids, -lengths))
+        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
         self.rank, self.k = rank, k
+        self.by_id = np.argsort(self.ids)
+        # How many movies win a tie against each: among those of equal vector, and among all.
+        places = np.arange(len(ids))
+        differs = (self.vectors != np.roll(self.vectors, 1, axis=0)).any(axis=1)
+        self.copies_ahead = places - np.maximum.accumulate(places * differs)
+        self.ids_ahead = np.argsort(self.by_id)
 
     def best_for(self, users: pa.Table) -> pa.ChunkedArray:
         """Each user's list, without the movies in their ``seen`` column if there is one."""
         batches = users.combine_chunks().to_batches(max_chunksize=_PANEL_USERS)
-        return pa.chunked_array([self._lists(batch) for batch in batches])
-
-    def _lists(self, users: pa.RecordBatch) -> pa.ListArray:
-        best = self._search(to_matrix(users["features"], self.rank), *self._seen(users))
-        entries = pa.StructArray.from_arrays(
-            [self.ids[best.movie], best.score], ["movie_id", "prediction"]
-        )
-        offsets = np.searchsorted(best.user, np.arange(users.num_rows + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, entries)
+        return pa.chunked_array([_Search(self, batch).run() for batch in batches])
 
-    def _seen(self, users: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the users and movies that must not be paired."""
-        if "seen" not in users.schema.names:
-            return np.empty(0, int), np.empty(0, int)
-        by_id = np.argsort(self.ids)
-        places = np.searchsorted(self.ids, pc.list_flatten(users["seen"]), sorter=by_id)
-        return pc.list_parent_indices(users["seen"]).to_numpy(), by_id[places]
-
-    def _search(self, users: np.ndarray, seen_by: np.ndarray, seen: np.ndarray) -> _Entries:
-        lengths = np.linalg.norm(users, axis=1)
-        slack = ROUNDING * lengths * self.lengths[0]
-        # The scores of k different movies per user; the least is a bar that list entries reach.
-        leaders = np.full((len(users), self.k), np.finfo(float).min)
-        bar = leaders[:, 0].copy()
-        pending: list[_Entries] = []
-        for start in range(0, len(self.ids), _PANEL_MOVIES):
-            is_active = lengths * self.lengths[start] >= bar
-            active = np.flatnonzero(is_active)
-            if not active.size:
+
+class _Entries(NamedTuple):
+    """Possible list entries, as parallel arrays of places and of scores or upper bounds on them."""
+
+    user: np.ndarray
+    movie: np.ndarray
+    score: np.ndarray
+
+    def take(self, which: np.ndarray) -> Self:
+        return self._make(values[which] for values in self)
+
+
+class _Search:
+    """The way of one batch of users through the candidates."""
+
+    def __init__(self, movies: Candidates, users: pa.RecordBatch) -> None:
+        self.movies = movies
+        self.vectors = to_matrix(users["features"], movies.rank)
+        self.lengths = _lengths(self.vectors)
+        self.directions = (self.vectors / self.lengths[:, None]).astype(np.float32)
+        self.margin = (movies.rank + 4) * float(np.finfo(np.float32).eps)
+        self.seen = self.seen_by = np.empty(0, int)
+        if "seen" in users.schema.names:
+            ids = pc.list_flatten(users["seen"]).to_numpy()
+            self.seen = movies.by_id[np.searchsorted(movies.ids, ids, sorter=movies.by_id)]
+            self.seen_by = pc.list_parent_indices(users["seen"]).to_numpy()
+        # Per user, scores that k different movies are sure to reach; the least is the bar to clear.
+        self.leaders = np.full((users.num_rows, movies.k), -np.inf)
+        self.bar = self.leaders[:, 0]
+        self.pending: list[_Entries] = []
+
+    def run(self) -> pa.ListArray:
+        movies = self.movies
+        useful_ties = movies.k + np.bincount(self.seen_by, minlength=len(self.vectors))
+        is_zero = ~self.vectors.any(axis=1)
+        for start in range(0, len(movies.ids), _PANEL_MOVIES):
+            panel = slice(start, start + _PANEL_MOVIES)
+            in_reach = self.lengths * movies.lengths[start] * (1 + self.margin) >= self.bar
+            if not in_reach.any():
                 break
-            scores = users[active] @ self.vectors[start : start + _PANEL_MOVIES].T
-            hidden = (seen >= start) & (seen < start + _PANEL_MOVIES) & is_active[seen_by]
-            scores[np.searchsorted(active, seen_by[hidden]), seen[hidden] - start] = -np.inf
-
-            is_full = scores.shape[1] == _PANEL_MOVIES
-            highs = scores.reshape(len(active), -1, _LANES).max(axis=1) if is_full else scores
-            leaders[active] = np.sort(np.hstack([leaders[active], highs]))[:, -self.k :]
-            bar = leaders[:, 0] - slack
-            row, column = np.divmod(np.flatnonzero(scores >= bar[active, None]), scores.shape[1])
-            pending.append(_Entries(active[row], start + column, scores[row, column]))
-            if sum(len(entries.user) for entries in pending) > _MOST_PENDING:
-                pending = [self._settle(users, pending, bar)]
-        return self._settle(users, pending, bar)
-
-    def _settle(self, users: np.ndarray, pending: list[_Entries], bar: np.ndarray) -> _Entries:
+            ties = np.where(is_zero, movies.ids_ahead[panel].min(), movies.copies_ahead[panel].min())
+            self._screen(panel, in_reach & (ties < useful_ties))
+            if sum(len(entries.user) for entries in self.pending) > _MOST_PENDING:
+                self.pending = [self._best_pending()]
+        user, movie, score = self._best_pending()
+        offsets = np.searchsorted(user, np.arange(len(self.vectors) + 1)).astype(np.int32)
+        entries = pa.StructArray.from_arrays([movies.ids[movie], score], ["movie_id", "prediction"])
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    def _screen(self, panel: slice, is_active: np.ndarray) -> None:
+        """Raise the active users' bars by a panel of movies, and note those that may clear them."""
+        active, longest = np.flatnonzero(is_active), self.movies.lengths[panel.start]
+        ceiling = self.lengths[active] * longest
+        # One row per movie and one column per active user, as shares of that user's ceiling.
+        shares = (self.movies.vectors[panel] / longest).astype(np.float32) @ self.directions[active].T
+        hidden = (self.seen >= panel.start) & (self.seen < panel.stop) & is_active[self.seen_by]
+        shares[self.seen[hidden] - panel.start, active.searchsorted(self.seen_by[hidden])] = -np.inf
+
+        lanes = _LANES if len(shares) % _LANES == 0 else len(shares)
+        highs = shares.reshape(len(shares) // lanes, lanes, len(active)).max(axis=0)
+        rising = highs.max(axis=0) * ceiling > self.bar[active]
+        reached = (highs.T[rising] - self.margin) * ceiling[rising, None]
+        merged = np.sort(np.hstack([self.leaders[active[rising]], reached]))
+        self.leaders[active[rising]] = merged[:, -self.movies.k :]
+
+        # No share is below -1, so a user without a bar yet takes all but the hidden movies.
+        needed = np.maximum(self.bar[active] / ceiling - self.margin, -2).astype(np.float32)
+        row, column = np.divmod(np.flatnonzero(shares >= needed), len(active))
+        at_most = (shares[row, column] + self.margin) * ceiling[column]
+        self.pending.append(_Entries(active[column], panel.start + row, at_most))
+
+    def _best_pending(self) -> _Entries:
         """Each user's best ``k`` entries in order, ties going to the lower movie id.
 
-        Scores are added up again term by term, as in ``dot``: a matrix product may round the
-        scores of equal vectors differently.
+        Scores are added up term by term, as in ``dot``, so equal vectors tie exactly.
         """
-        entries = _Entries(*map(np.concatenate, zip(*pending)))
-        user, movie, _ = entries.take(entries.score >= bar[entries.user])
-        score = (users[user] * self.vectors[movie]).cumsum(axis=1)[:, -1]
-        ordered = _Entries(user, movie, score).take(np.lexsort((self.ids[movie], -score, user)))
-        place = np.arange(len(user)) - np.searchsorted(ordered.user, ordered.user)
-        return ordered.take(place < self.k)
+        entries = _Entries._make(map(np.concatenate, zip(*self.pending)))
+        user, movie, _ = entries.take(entries.score >= self.bar[entries.user])
+        score = sum((self.vectors[user] * self.movies.vectors[movie]).T)
+        best = _Entries(user, movie, score).take(np.lexsort((self.movies.ids[movie], -score, user)))
+        place = np.arange(len(user)) - np.searchsorted(best.user, best.user)
+        return best.take(place < self.movies.k)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwise import schemas
 from reelwise.functions.draws import hash_bucket
 from reelwise.functions.vectors import length
-from reelwise.model.candidates import ROUNDING, Candidates
+from reelwise.model.candidates import Candidates
 from reelwise.model.factors import FactorModel
 from reelwise.operators.browse import movies_by_genre
 from reelwise.operators.joins import broadcast_if_small, skew_join
@@ -31,7 +31,10 @@ REPORT_LIST_LENGTH = 10
 
 _POOLED_LISTS = f"pool string, {schemas.LISTS}"
 _OWNER = ["pool", "user_id"]
+_CANDIDATE = ["pool", "movie_id", "features"]
 _SHARD = ["pool", "shard"]
+# More than rounding can add to a score, relative to the lengths of the two vectors.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -145,7 +148,7 @@ def _rank_by_shards(
     )
     later = visit(
         users.join(first, _OWNER)
-        .withColumns({"reach": length("features", rank) * (1 + ROUNDING), "to_beat": to_beat})
+        .withColumns({"reach": length("features", rank) * (1 + _ROUNDING), "to_beat": to_beat})
         .withColumn("shard", F.explode(worthwhile["shard"]))
     )
     return _merge_lists(first.union(later), k)
@@ -167,7 +170,8 @@ def rank_pools(
     if k < 1:
         raise ValueError(f"A list must have room for at least one movie, not {k}.")
     users = users.select(*_OWNER, "features")
-    movies = checkpointed(movies.select("pool", "movie_id", "features"))
+    # Both sides may stem from one table; aliases let Spark tell their columns apart.
+    movies = checkpointed(movies.select(*[F.col(name).alias(name) for name in _CANDIDATE]))
     if movies.count() * rank > limits.broadcast_values:
         return _rank_by_shards(users, movies, seen, rank, k, limits)
     lists = _rank_by_broadcast(_with_seen(users, seen, movies, ["pool"]), movies, rank, k)

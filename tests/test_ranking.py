@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise import schemas
 from reelwise.model import candidates, ranking
 from reelwise.model.arrays import to_lists
 from reelwise.model.factors import FactorModel
@@ -28,11 +29,9 @@ def _vectors(count: int, seed: int, low: int = 0) -> np.ndarray:
 
 
 def _model(spark, users: np.ndarray, movies: np.ndarray) -> FactorModel:
-    return FactorModel(
-        table(spark, "user_factors", enumerate(users.tolist())),
-        table(spark, "movie_factors", enumerate(movies.tolist())),
-        users.shape[1],
-    )
+    sides = {"user": users.tolist(), "movie": movies.tolist()}
+    vectors = [(side, *vector) for side in sides for vector in enumerate(sides[side])]
+    return FactorModel.from_vectors(table(spark, schemas.VECTORS, vectors), users.shape[1])
 
 
 def _sorted_scores(users: np.ndarray, movies: np.ndarray, k: int, seen=frozenset()) -> list[tuple]:
@@ -59,6 +58,16 @@ def test_the_search_in_a_task_is_exact_over_many_panels(monkeypatch, k, low):
     assert found == _sorted_scores(users, movies, k)
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_screening_loses_no_movie_that_wins_by_less_than_single_precision(scale):
+    draws = np.random.default_rng(9)
+    users, movies = draws.random((20, 4)) * scale, (1 + 1e-9 * draws.random((2_000, 4))) * scale
+    shelf = pa.table({"movie_id": np.arange(len(movies)), "features": to_lists(movies)})
+    lists = candidates.Candidates(shelf, 4, 5).best_for(pa.table({"features": to_lists(users)}))
+    found = [entry["movie_id"] for entries in lists.to_pylist() for entry in entries]
+    assert found == [movie for _, _, movie, _ in _sorted_scores(users, movies, 5)]
+
+
 @both_ways
 @pytest.mark.parametrize("k", [3, 50])
 def test_lists_are_exact(spark, limits, k):
