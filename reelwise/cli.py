@@ -1,4 +1,4 @@
-"""The command line: each job reads input tables from one folder and keeps its results in another."""
+"""The command line: a job reads input tables from one folder and keeps its results in another."""
 
 import argparse
 import inspect
@@ -32,7 +32,9 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self._spark, self._options = spark, options
         self._data, self._out = options.data, options.out
-        self._settings = AlsSettings(options.rank, options.max_iter, options.reg_param, options.seed)
+        self._settings = AlsSettings(
+            options.rank, options.max_iter, options.reg_param, options.seed
+        )
 
     def _inputs(self, *names: str) -> list[DataFrame]:
         return read_checked_inputs(self._spark, self._data, *names)
@@ -53,7 +55,8 @@ class Jobs:
     def collect(self) -> DataFrame:
         """Extract the records of the selected movies that the store does not have yet."""
         inputs = self._inputs("movies", "movie_links", "movie_pages")
-        return metadata.resume_collection(*inputs, self._out, self._options.quota, self._options.site)
+        quota, site = self._options.quota, self._options.site
+        return metadata.resume_collection(*inputs, self._out, quota, site)
 
     def build_catalog(self) -> DataFrame:
         """Replace the stored catalog."""

@@ -12,6 +12,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # From the HTML standard: tags without content, tags whose content is not text, tags that hold
@@ -149,9 +150,7 @@ def page_fields(html: Column, rules: Sequence[Rule]) -> Column:
             for rule in rules
         ]
     )
-    arrow_type = pa.struct(
-        [(rule.name, pa.list_(pa.string()) if rule.pick == "all" else pa.string()) for rule in rules]
-    )
+    arrow_type = to_arrow_type(spark_type)
 
     def extract(texts: pa.Array) -> pa.Array:
         pages = (_Page(text.as_py() or "") for text in texts)

@@ -29,8 +29,3 @@ def parse_epoch_seconds(text: Column) -> Column:
 def leading_year(text: Column) -> Column:
     """The four digits a text starts with, so that a range of years counts by its first."""
     return F.regexp_substr(text, F.lit(r"\A[0-9]{4}")).cast("int")
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value``, in a form that the optimizer will not copy into every filter that uses it."""
-    return F.explode(F.array(value))

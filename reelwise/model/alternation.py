@@ -1,0 +1,49 @@
+"""ALS one iteration at a time, for the fits that MLlib cannot do."""
+
+import math
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.functions.draws import uniform_draw
+from reelwise.model.factors import FactorModel
+from reelwise.model.least_squares import PIECE_RATINGS, SideSolver
+from reelwise.model.settings import AlsSettings
+
+
+def _random_vector(model: AlsSettings) -> Column:
+    """A user's vector of about unit length in a random direction, which is how MLlib starts too."""
+    scale = math.sqrt(12 / model.rank)
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(model.rank)),
+        lambda index: scale * (uniform_draw("start", model.seed, ["user_id", index]) - 0.5),
+    ).cast("array<float>")
+
+
+def _random_users(ratings: DataFrame, models: Sequence[AlsSettings]) -> DataFrame:
+    names = [f"rank {model.rank} seed {model.seed}" for model in models]
+    users = ratings.select("user_id").distinct()
+    drawn = users.withColumns(dict(zip(names, map(_random_vector, models))))
+    return drawn.select("user_id", F.concat(*names).alias("features"))
+
+
+def alternate(
+    ratings: DataFrame,
+    models: Sequence[AlsSettings],
+    users: DataFrame | None = None,
+    piece_ratings: int = PIECE_RATINGS,
+) -> Iterator[FactorModel]:
+    """The vectors of all ``models``, side by side, after each iteration that any of them needs.
+
+    An iteration solves for the movies and then for the users. These start at random, unless
+    ``users`` has a vector for each. ``ratings`` should be stored or checkpointed.
+    """
+    movie_solver = SideSolver(ratings, "movie", models, piece_ratings)
+    user_solver = SideSolver(ratings, "user", models, piece_ratings)
+    if users is None:
+        users = _random_users(ratings, models)
+    for _ in range(max(model.max_iter for model in models)):
+        movies = movie_solver.solve(users)
+        users = user_solver.solve(movies)
+        yield FactorModel(users, movies, sum(model.rank for model in models))

@@ -86,7 +86,9 @@ class _Search:
             in_reach = self.lengths * movies.lengths[start] * (1 + self.margin) >= self.bar
             if not in_reach.any():
                 break
-            ties = np.where(is_zero, movies.ids_ahead[panel].min(), movies.copies_ahead[panel].min())
+            ties = np.where(
+                is_zero, movies.ids_ahead[panel].min(), movies.copies_ahead[panel].min()
+            )
             self._screen(panel, in_reach & (ties < useful_ties))
             if sum(len(entries.user) for entries in self.pending) > _MOST_PENDING:
                 self.pending = [self._best_pending()]
@@ -100,7 +102,8 @@ class _Search:
         active, longest = np.flatnonzero(is_active), self.movies.lengths[panel.start]
         ceiling = self.lengths[active] * longest
         # One row per movie and one column per active user, as shares of that user's ceiling.
-        shares = (self.movies.vectors[panel] / longest).astype(np.float32) @ self.directions[active].T
+        shrunk = (self.movies.vectors[panel] / longest).astype(np.float32)
+        shares = shrunk @ self.directions[active].T
         hidden = (self.seen >= panel.start) & (self.seen < panel.stop) & is_active[self.seen_by]
         shares[self.seen[hidden] - panel.start, active.searchsorted(self.seen_by[hidden])] = -np.inf
 

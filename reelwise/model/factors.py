@@ -28,7 +28,7 @@ class FactorModel:
 
     @classmethod
     def from_tables(cls, users: DataFrame, movies: DataFrame, rank: int = DEFAULT_RANK) -> Self:
-        """A model from vectors of unknown origin; those not of ``rank`` finite values are absent."""
+        """A model from vectors of any origin; those not of ``rank`` finite values are absent."""
         usable = is_usable("features", rank)
         return cls(users.where(usable), movies.where(usable), rank)
 
@@ -73,7 +73,7 @@ class FactorModel:
         return skew_join(skew_join(pairs, users, ["user_id"], how), movies, ["movie_id"], how)
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add the unclipped ``prediction``. Rows lacking a vector are dropped, or kept with null."""
+        """Add the unclipped ``prediction``. Rows lacking a vector are dropped or kept with null."""
         joined = self.with_vectors(pairs, "left" if keep_unknown else "inner")
         prediction = dot("user_vector", "movie_vector", self.rank)
         return joined.select(*pairs.columns, prediction.alias("prediction"))

@@ -133,7 +133,8 @@ def _rank_by_shards(
         "shard", F.floor((F.col("position") - 1) / limits.shard_movies)
     )
     shards = movies.groupBy(*_SHARD).agg(F.max("length").alias("longest"))
-    outline = shards.groupBy("pool").agg(F.collect_list(F.struct("shard", "longest")).alias("shards"))
+    all_shards = F.collect_list(F.struct("shard", "longest"))
+    outline = shards.groupBy("pool").agg(all_shards.alias("shards"))
     users = skew_join(users, broadcast_if_small(checkpointed(outline)), ["pool"])
 
     def visit(visits: DataFrame) -> DataFrame:
@@ -200,7 +201,8 @@ def recommend_by_genre(
     titles = checkpointed(catalog.select("movie_id", "title", "genres"))
     wanted = interests.select("user_id", "genre").dropna().distinct()
     users = skew_join(wanted, model.users, ["user_id"]).withColumnRenamed("genre", "pool")
-    movies = movies_by_genre(titles).join(model.movies, "movie_id").withColumnRenamed("genre", "pool")
+    members = movies_by_genre(titles).withColumnRenamed("genre", "pool")
+    movies = members.join(model.movies, "movie_id")
     entries = flatten_lists(rank_pools(users, movies, model.rank, k, limits=limits))
     return skew_join(entries, titles, ["movie_id"]).select(
         "user_id", F.col("pool").alias("genre"), "rank", "movie_id", "title", "prediction"

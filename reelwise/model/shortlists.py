@@ -20,7 +20,7 @@ from reelwise.workspace import checkpointed
 
 _SCOUTS_PER_ROOT = 20
 _FEWEST_SCOUTS = 30
-# Scouts nominate more movies than a list holds, to cover users who differ a little from all of them.
+# Scouts nominate more movies than a list holds, to cover users who differ a little from them.
 _NOMINATIONS_PER_ENTRY = 2
 _ALL_MOVIES = "all"
 
@@ -57,7 +57,7 @@ def recommend_approximately(
     scout_share = _SCOUTS_PER_ROOT / math.sqrt(max(1, users.count()))
     scouts = checkpointed(users.where(uniform_draw("scout", seed, ["user_id"]) < scout_share))
     found = recommend(FactorModel(scouts, model.movies, model.rank), k * _NOMINATIONS_PER_ENTRY)
-    nominations = checkpointed(flatten_lists(found.join(scouts.select("user_id", "pool"), "user_id")))
+    nominations = checkpointed(flatten_lists(found.join(scouts.drop("features"), "user_id")))
     shortlists = nominations.groupBy("pool", "movie_id").agg(F.count("*").alias("votes"))
 
     is_trusted = F.col("pool").isin(_trusted_groups(nominations, shortlists, k, recall))

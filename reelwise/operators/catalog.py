@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import text
 from reelwise.functions.json_text import decode_record, encode_record
-from reelwise.functions.parsing import evaluated_once, leading_year, parse_decimal
+from reelwise.functions.once import evaluated_once
+from reelwise.functions.parsing import leading_year, parse_decimal
 from reelwise.operators.joins import skew_join
 from reelwise.operators.profiles import rating_counts
 from reelwise.schemas import RECORD_FIELDS

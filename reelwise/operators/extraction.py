@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import urls
 from reelwise.functions.markup import Rule, Selector, page_fields
+from reelwise.functions.once import fields_evaluated_once
 from reelwise.operators.catalog import is_complete
 from reelwise.operators.joins import rows_with_keys
 from reelwise.schemas import RECORD_FIELDS
@@ -41,7 +42,7 @@ _REQUIREMENTS = (
 
 def extract_fields(pages: DataFrame, rules: Sequence[Rule], html: str = "html") -> DataFrame:
     """Replace the ``html`` column by one column per rule. Each page is read once."""
-    return pages.select("*", F.inline(F.array(page_fields(F.col(html), rules)))).drop(html)
+    return pages.select("*", fields_evaluated_once(page_fields(F.col(html), rules))).drop(html)
 
 
 def _with_title_fields(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -102,7 +103,8 @@ def attempt_records(
     wanted = checkpointed(wanted)
     found = _extract_newest(rows_with_keys(_site_fetches(pages, site), wanted, ["external_id"]))
     missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in _REQUIREMENTS])
-    return wanted.join(found, "external_id", "left").select(*RECORD_FIELDS, missing.alias("missing"))
+    attempts = wanted.join(found, "external_id", "left")
+    return attempts.select(*RECORD_FIELDS, missing.alias("missing"))
 
 
 def succeeded(attempts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 _KEY_HASH = "_key_hash"
 
 
@@ -27,19 +27,31 @@ def skew_join(
     )
 
 
+def _is_small(rows: DataFrame, max_bytes: int) -> bool:
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast only if they take at most ``max_bytes``.
 
     Adaptive execution reaches the same verdict only after it has shuffled the other side, so
     measuring first pays where that side is large. ``rows`` should be cheap to read twice.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return F.broadcast(rows) if _is_small(rows, max_bytes) else rows
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in ``wanted``; unshuffled if those are few."""
-    return skew_join(table, broadcast_if_small(wanted.select(*keys)), keys, "left_semi")
+def rows_with_keys(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of a large table whose keys occur in ``wanted``, which is read twice.
+
+    If the wanted keys are measured as small, the table is filtered where it lies.
+    """
+    wanted = wanted.select(*keys)
+    if _is_small(wanted, max_bytes):
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return skew_join(table, wanted.distinct(), keys, "left_semi")
 
 
 def lookup(table: DataFrame, key: str, values: Collection | DataFrame) -> DataFrame:
@@ -47,3 +59,9 @@ def lookup(table: DataFrame, key: str, values: Collection | DataFrame) -> DataFr
     if isinstance(values, DataFrame):
         return skew_join(table, values.select(key).distinct(), [key], "left_semi")
     return table.where(F.col(key).isin(list(values)))
+
+
+def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to every row, as a scalar subquery rather than a join."""
+    packed = rows.withColumn("_totals", totals.select(F.struct("*")).scalar())
+    return packed.select(*rows.columns, "_totals.*")

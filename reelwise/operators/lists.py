@@ -1,4 +1,4 @@
-"""Working with recommendation lists: one row per user, holding movies and predictions best first."""
+"""Recommendation lists, which hold a user's movies and predictions in one row, best first."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def _real_genres() -> Column:
 def compare_with_favourites(
     lists: DataFrame, favourites: DataFrame, ratings: DataFrame, movies: DataFrame
 ) -> DataFrame:
-    """Per user with ``favourites``: how many listed movies are rated, favourites or of their genres.
+    """Per user with ``favourites``, how many listed movies are rated, favourites or akin in genre.
 
     ``favourites`` holds a few described movies per user, as ``top_rated`` gives them.
     """

@@ -30,7 +30,8 @@ def quiz_candidates(
             F.min(uniform_draw("asking", seed, TRIPLE)).alias("turn"),
         )
     )
-    numbered = number_rows(drawn.join(movies.select("movie_id", "title"), "movie_id"), ["turn", "movie_id"])
+    titled = drawn.join(movies.select("movie_id", "title"), "movie_id")
+    numbered = number_rows(titled, ["turn", "movie_id"])
     return numbered.select("movie_id", "title", "times_drawn", "position")
 
 

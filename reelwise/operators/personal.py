@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.browse import overlay_stars, paginate
-from reelwise.operators.joins import lookup, skew_join
+from reelwise.operators.joins import lookup, skew_join, with_totals
 from reelwise.operators.lists import describe_lists
 from reelwise.operators.ordering import Order, number_within, top_per_group
 
@@ -20,7 +20,7 @@ def top_rated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
 
 
 def user_history(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """All ratings of listed movies by the given users, numbered best first however many they are."""
+    """The given users' ratings of listed movies, numbered best first however many they are."""
     own = lookup(ratings.select("user_id", "movie_id", "rating"), "user_id", users)
     numbered = number_within(skew_join(own, movies, ["movie_id"]), ["user_id"], _best_first())
     return numbered.select("user_id", "position", "movie_id", "rating", "title", "genres")
@@ -58,12 +58,9 @@ def home_pages(
 
     The shelf is the catalog's first page. It reaches the users as a single value, not by a join.
     """
-    shelf = paginate(catalog).agg(
-        F.sort_array(F.collect_list(F.struct("movie_id", "title", "genres")))
-    )
-    slots = users.select("user_id", shelf.scalar().alias("shelf")).select(
-        "user_id", F.posexplode("shelf").alias("index", "movie")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("movie_id", "title", "genres")))
+    shelf = paginate(catalog).agg(in_order.alias("shelf"))
+    slots = with_totals(users, shelf).select("*", F.posexplode("shelf").alias("index", "movie"))
     shown = slots.select("user_id", (F.col("index") + 1).alias("position"), "movie.*")
     starred = _section(overlay_stars(shown, live), "shelf", "position", "stars")
     return starred.drop("genres").union(_recommended(users, lists, movies).drop("genres"))

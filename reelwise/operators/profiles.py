@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scales import on_rating_scale
 from reelwise.functions.text import split_genres
-from reelwise.operators.joins import skew_join
+from reelwise.operators.joins import skew_join, with_totals
 from reelwise.operators.ordering import number_rows
 
 
@@ -36,7 +36,7 @@ def entity_counts(ratings: DataFrame) -> DataFrame:
 
 
 def matrix_size(counts: DataFrame) -> DataFrame:
-    """From ``entity_counts``, one row with the numbers of ratings, users and movies and sparsity."""
+    """From ``entity_counts``, one row: the numbers of ratings, users and movies, and sparsity."""
     is_user = F.col("side") == "user"
     return counts.agg(
         F.coalesce(F.sum(F.when(is_user, F.col("rating_count"))), F.lit(0)).alias("rating_count"),
@@ -47,22 +47,16 @@ def matrix_size(counts: DataFrame) -> DataFrame:
 
 def cleaning_report(history: DataFrame, clean_counts: DataFrame) -> DataFrame:
     """One row: what cleaning removed from ``history``, and the ``matrix_size`` of what is left."""
-    size = matrix_size(clean_counts).select(F.struct("*")).scalar()
-    return (
-        history.agg(
-            F.count("*").alias("input_rows"),
-            F.count_if(on_rating_scale(F.col("rating"))).alias("valid_rows"),
-        )
-        .select("*", F.inline(F.array(size)))
-        .select(
-            "input_rows",
-            (F.col("input_rows") - F.col("valid_rows")).alias("invalid_rows"),
-            (F.col("valid_rows") - F.col("rating_count")).alias("repeated_rows"),
-            "rating_count",
-            "user_count",
-            "movie_count",
-            "sparsity_pct",
-        )
+    raw = history.agg(
+        F.count("*").alias("input_rows"),
+        F.count_if(on_rating_scale(F.col("rating"))).alias("valid_rows"),
+    )
+    size = matrix_size(clean_counts)
+    return with_totals(raw, size).select(
+        "input_rows",
+        (F.col("input_rows") - F.col("valid_rows")).alias("invalid_rows"),
+        (F.col("valid_rows") - F.col("rating_count")).alias("repeated_rows"),
+        *size.columns,
     )
 
 

@@ -17,7 +17,8 @@ _PIECE_LENGTHS = (8, 4, 2, 1)
 
 def _all_pieces(text: Column) -> Column:
     """The distinct substrings of a text that have one of the anchor lengths."""
-    overlapping = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in _PIECE_LENGTHS]
+    patterns = [f"(?s)(?=(.{{{length}}}))." for length in _PIECE_LENGTHS]
+    overlapping = [F.regexp_extract_all(text, F.lit(pattern)) for pattern in patterns]
     return F.array_distinct(F.concat(*overlapping))
 
 
@@ -36,7 +37,7 @@ def match_terms(terms: DataFrame, catalog: DataFrame, searched: Column) -> DataF
     once and should be stored or checkpointed.
     """
     term = F.col("term")
-    options = terms.where(term != "").select(term, F.explode(_possible_anchors(term)).alias("piece"))
+    options = terms.where(term != "").withColumn("piece", F.explode(_possible_anchors(term)))
     pieces = catalog.select("movie_id", F.explode(_all_pieces(searched)).alias("piece"))
     postings = checkpointed(rows_with_keys(pieces, options, ["piece"]))
     title_count = F.coalesce("count", F.lit(0))
@@ -47,5 +48,6 @@ def match_terms(terms: DataFrame, catalog: DataFrame, searched: Column) -> DataF
     )
     candidates = skew_join(postings, anchors, ["piece"])
     matches = skew_join(candidates, catalog, ["movie_id"]).where(searched.contains(term))
-    unfiltered = catalog.where(terms.where(term == "").exists()).select(F.lit("").alias("term"), "*")
+    has_empty_term = terms.where(term == "").exists()
+    unfiltered = catalog.where(has_empty_term).select(F.lit("").alias("term"), "*")
     return unfiltered.unionByName(matches.drop("piece"))

@@ -60,7 +60,7 @@ def update_from_pages(
 
 
 def export_csv(catalog: DataFrame, location: str) -> DataFrame:
-    """Replace the CSV export, which has genres as a JSON array, and return what reading it gives."""
+    """Replace the CSV export, which has genres as a JSON array, and return it as read back."""
     schema = schemas.CATALOG.replace("genres array<string>", "genres string")
     export = StoredTable(catalog.sparkSession, location, schema, MULTILINE_CSV)
     export.replace(catalog.withColumn("genres", F.to_json("genres")))

@@ -28,7 +28,8 @@ def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def _append_new_lines(table: StoredTable, rows: DataFrame) -> None:
     if table.exists():
-        same_files = rows_with_keys(table.read(), rows.select("file_name").distinct(), ["file_name"])
+        files = rows.select("file_name").distinct()
+        same_files = rows_with_keys(table.read(), files, ["file_name"])
         rows = rows.join(same_files, _ORIGIN, "left_anti")
     table.append(rows)
 

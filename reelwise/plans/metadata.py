@@ -23,7 +23,8 @@ def record_store(spark: SparkSession, folder: str) -> StoredTable:
 
 def failure_log(spark: SparkSession, folder: str) -> StoredTable:
     """A line for each time that an id failed, with the first thing that was missing."""
-    return StoredTable(spark, f"{folder}/failures", "external_id string, missing string", JSON_LINES)
+    schema = "external_id string, missing string"
+    return StoredTable(spark, f"{folder}/failures", schema, JSON_LINES)
 
 
 def _collect(wanted: DataFrame, pages: DataFrame, folder: str, site: str) -> DataFrame:

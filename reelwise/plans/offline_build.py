@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -53,10 +54,11 @@ def run_offline_build(
     done again. A folder belongs to one set of inputs; use a new one when they change.
     """
     schemas.check_inputs(ratings=history, movies=movies, movie_links=links, scraped_records=records)
-    fit_label = f"rank{settings.rank}_iter{settings.max_iter}_reg{settings.reg_param}_seed{settings.seed}"
+    fitted = "-".join(f"{name}_{value}" for name, value in asdict(settings).items())
 
     def stage(name: str, build: Callable[[], DataFrame], made_with: str = "inputs") -> DataFrame:
-        table = StoredTable(history.sparkSession, f"{folder}/{made_with}/{name}", STAGE_SCHEMAS[name])
+        location = f"{folder}/{made_with}/{name}"
+        table = StoredTable(history.sparkSession, location, STAGE_SCHEMAS[name])
         if table.exists():
             logger.info("Stage %s is already finished.", name)
         else:
@@ -67,10 +69,10 @@ def run_offline_build(
     clean = stage("clean_ratings", lambda: clean_ratings(history))
     train = stage("train", lambda: side_of(split_ratings(clean), "train"))
     test = stage("test", lambda: side_of(split_ratings(clean), "test"))
-    vectors = stage("model", lambda: TrainingSet(train).fit_vectors(settings), fit_label)
+    vectors = stage("model", lambda: TrainingSet(train).fit_vectors(settings), fitted)
     model = FactorModel.from_vectors(vectors, settings.rank)
-    predictions = stage("predictions", lambda: model.predict(test), fit_label)
-    lists = stage("recommendations", lambda: flatten_lists(recommend(model, k)), f"{fit_label}/top{k}")
+    predictions = stage("predictions", lambda: model.predict(test), fitted)
+    lists = stage("recommendations", lambda: flatten_lists(recommend(model, k)), f"{fitted}/top{k}")
 
     outputs = {
         "catalog": catalog,

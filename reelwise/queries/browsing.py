@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import browse
 from reelwise.operators.catalog import catalog_cards
+from reelwise.operators.joins import with_totals
 from reelwise.queries.loading import load_catalog, load_live_ratings
 from reelwise.sources.inputs import read_input
 
@@ -29,8 +30,8 @@ def browse_one_page(
     """The cards and pager figures of a single request, with genre and search applied together."""
     catalog = load_catalog(spark, data_dir)
     matches = browse.filter_catalog(catalog, genre, search_text, browse.GENRE_AND_TITLE)
-    pager = browse.count_matches(matches).select(F.struct("*")).scalar()
-    return catalog_cards(browse.paginate(matches, page_no)).select("*", F.inline(F.array(pager)))
+    cards = catalog_cards(browse.paginate(matches, page_no))
+    return with_totals(cards, browse.count_matches(matches))
 
 
 def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of the browsing queries, stated in DuckDB's SQL by trying each request on each movie."""
+"""The results of the browsing queries, stated in DuckDB's SQL by trying every movie."""
 
 from reelwise.queries.catalog_sql import CATALOG_CARDS_SQL
 from reelwise.queries.loading_sql import CATALOG, LIVE

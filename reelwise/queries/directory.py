@@ -18,7 +18,18 @@ from reelwise.queries import (
     users,
 )
 
-TOPICS = (imports, ratings, metadata, catalog, browsing, feedback, users, scoring, training, streams)
+TOPICS = (
+    imports,
+    ratings,
+    metadata,
+    catalog,
+    browsing,
+    feedback,
+    users,
+    scoring,
+    training,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

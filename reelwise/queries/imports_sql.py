@@ -9,7 +9,7 @@ PARSED_LINES = r"""split_lines AS (
     FROM csv_lines WHERE line_no <> 1 AND line_text <> ''
 ), typed_lines AS (
     SELECT *,
-           [CASE WHEN regexp_full_match(t, '[0-9]+') THEN try_cast(t AS BIGINT) END FOR t IN f] AS ids,
+           [if(regexp_full_match(t, '[0-9]+'), try_cast(t AS BIGINT), NULL) FOR t IN f] AS ids,
            CASE WHEN regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?')
                 THEN try_cast(f[3] AS DOUBLE) END AS rating,
            kind IN ('ratings', 'tags') AS has_user
@@ -19,7 +19,7 @@ PARSED_LINES = r"""split_lines AS (
            CASE WHEN NOT is_well_quoted THEN 'quoting'
                 WHEN len(f) <> if(has_user, 4, 3) THEN 'field_count'
                 WHEN ids[1] IS NULL OR (has_user AND ids[2] IS NULL) THEN 'id'
-                WHEN kind = 'ratings' AND NOT coalesce(rating BETWEEN 0.5 AND 5, false) THEN 'rating'
+                WHEN kind = 'ratings' AND coalesce(rating, 0) NOT BETWEEN 0.5 AND 5 THEN 'rating'
            END AS reason
     FROM typed_lines
 )"""

@@ -44,7 +44,9 @@ def extract_plot_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_fields_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``OUTLINE_RULES`` applied to every stored page, of movies or of any other site."""
     movie_pages, other_pages = (
-        read_input(spark, data_dir, name).select(F.lit(name).alias("source"), "page_id", "url", "html")
+        read_input(spark, data_dir, name).select(
+            F.lit(name).alias("source"), "page_id", "url", "html"
+        )
         for name in ("movie_pages", "pages")
     )
     return extraction.extract_fields(spread(movie_pages.union(other_pages)), OUTLINE_RULES)

@@ -29,4 +29,5 @@ COMPACTED_RECORDS_SQL = f"""WITH {RECORDS}
 SELECT external_id, title, release_year, poster, score, summary, runtime, genres, record_id,
        is_complete, count(*) OVER (PARTITION BY external_id) AS record_count
 FROM records
-QUALIFY row_number() OVER (PARTITION BY external_id ORDER BY is_complete DESC, record_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY external_id ORDER BY is_complete DESC, record_id DESC) = 1"""

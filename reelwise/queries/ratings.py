@@ -20,7 +20,7 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning removes and the size and sparsity of the rest; also stores the counts per id."""
+    """What cleaning removes, and the size and sparsity of the rest; also stores counts per id."""
     return profile_history(read_input(spark, data_dir, "ratings"), new_folder(spark, "profile"))
 
 

@@ -37,7 +37,8 @@ SELECT genre, count(*) AS rating_count, count(DISTINCT user_id) AS user_count,
 FROM clean JOIN movie_genres USING (movie_id) WHERE genre <> '' GROUP BY genre"""
 
 TOP_RATED_SQL = f"""WITH {CLEAN}
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id)::INT AS rank,
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id)::INT AS rank,
        movie_id, rating, title, genres
 FROM clean JOIN movies USING (movie_id) QUALIFY rank <= 10"""
 

@@ -59,7 +59,8 @@ def describe_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each genre that a user has browsed, its eight best catalog movies for them."""
     model, catalog = load_saved_model(spark, data_dir), load_catalog(spark, data_dir)
-    return ranking.recommend_by_genre(model, read_input(spark, data_dir, "browse_requests"), catalog)
+    requests = read_input(spark, data_dir, "browse_requests")
+    return ranking.recommend_by_genre(model, requests, catalog)
 
 
 def compare_lists_with_favourites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ SELECT user_id, list(struct_pack(movie_id, prediction) ORDER BY rank) AS recomme
 FROM ranked JOIN registered USING (user_id) WHERE rank <= 8 GROUP BY user_id"""
 
 DESCRIBED_LISTS_SQL = f"""WITH {RANKED}
-SELECT user_id, rank, movie_id, title, genres, prediction FROM ranked JOIN movies USING (movie_id)"""
+SELECT user_id, rank, movie_id, title, genres, prediction
+FROM ranked JOIN movies USING (movie_id)"""
 
 GENRE_LISTS_SQL = f"""WITH {CATALOG}, {SCORES}
 SELECT user_id, genre,
@@ -47,7 +48,8 @@ LISTS_AGAINST_FAVOURITES_SQL = f"""WITH {CLEAN}, {RANKED}, listed_movies AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id) <= 10
 ), entries AS (
     SELECT r.user_id, r.movie_id,
-           EXISTS (FROM clean c WHERE c.user_id = r.user_id AND c.movie_id = r.movie_id) AS is_rated,
+           EXISTS (FROM clean c
+                   WHERE c.user_id = r.user_id AND c.movie_id = r.movie_id) AS is_rated,
            bool_or(f.movie_id = r.movie_id) AS is_favourite,
            bool_or(list_has_any(f.genres, l.genres)) AS shares_genre
     FROM ranked r JOIN listed_movies l USING (movie_id) JOIN favourites f USING (user_id)

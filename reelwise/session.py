@@ -12,6 +12,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative and streaming jobs checkpoint often; let Spark drop what nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # They also repeat the same plans, so keep generated code and share it with their streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

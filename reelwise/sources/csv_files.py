@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.parsing import evaluated_once, parse_decimal, parse_epoch_seconds, parse_id
+from reelwise.functions.once import evaluated_once, fields_evaluated_once
+from reelwise.functions.parsing import parse_decimal, parse_epoch_seconds, parse_id
 from reelwise.functions.scales import on_rating_scale
 from reelwise.operators.joins import broadcast_if_small
 from reelwise.workspace import checkpointed
@@ -76,13 +77,14 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     """
     layout = LAYOUTS[kind]
     texts = F.col("_texts")
+    values = [layout[name].parse(F.get(texts, i)).alias(name) for i, name in enumerate(layout)]
     reason = F.when(texts.isNull(), "quoting").when(F.size(texts) != len(layout), "field_count")
     for name, field in layout.items():
         if field.rejection:
             reason = reason.when(F.col(name).isNull(), field.rejection)
     return (
         lines.withColumn("_texts", evaluated_once(split_record(F.col("line_text"))))
-        .withColumns({name: layout[name].parse(F.get(texts, i)) for i, name in enumerate(layout)})
+        .select("*", fields_evaluated_once(F.struct(*values)))
         .withColumn("reason", reason)
         .drop("_texts")
     )

@@ -2,7 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelwise import schemas
 
@@ -41,8 +44,10 @@ def scan(
 
 
 def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """A typed table of a few rows that a caller holds, such as user ids or hand-entered ratings."""
-    return spark.createDataFrame([tuple(record) for record in records], schema)
+    """A typed table of a few rows that a caller holds, such as user ids or a job's figures."""
+    fields = StructType.fromDDL(schema)
+    rows = [dict(zip(fields.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)))
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.operators.joins import broadcast_if_small
+from reelwise.operators.joins import rows_with_keys
 from reelwise.sources.formats import PARQUET, FileFormat
 from reelwise.workspace import checkpointed
 
+# Reduces rows of a table's schema to one per key.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
     """A finished write: of kind ``whole`` if it replaces the table, ``part`` if it adds to it."""
@@ -122,15 +125,22 @@ class KeyedTable(StoredTable):
         self.max_parts = max_parts
 
     def read(self, before: str | None = None) -> DataFrame:
-        return self._resolve(self._layers(before))
+        """The newest row of each key. The first write, usually the largest, is only filtered."""
+        folders = self.folders(before)
+        base = self._load(folders[:1])
+        if len(folders) < 2:
+            return base
+        changes = self._layered(folders[1:])
+        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
+        newest = self._newest(changes) if len(folders) > 2 else changes.drop("_layer")
+        return newest.unionByName(untouched)
 
     def rows_for(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The stored rows of the keys in ``wanted``, which should be cheap to read twice."""
-        layers = self._layers(before)
-        if layers:
-            keys = broadcast_if_small(wanted.select(*self.keys).distinct())
-            layers = [layer.join(keys, self.keys, "left_semi") for layer in layers]
-        return self._resolve(layers).select(*self.columns)
+        folders = self.folders(before)
+        if not folders:
+            return self._load(folders)
+        return self._newest(rows_with_keys(self._layered(folders), wanted, self.keys))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite ``rows``, which hold each key once and no null key."""
@@ -138,40 +148,33 @@ class KeyedTable(StoredTable):
         if len(self.folders()) > self.max_parts:
             self.replace(self.read())
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        label: str | None = None,
-    ) -> None:
-        """Upsert only what differs from the table, so that a repeat writes nothing.
+    def accumulate(self, rows: DataFrame, combine: Combine, label: str | None = None) -> None:
+        """Upsert what ``combine`` makes of ``rows`` and the stored rows of their keys."""
+        rows = checkpointed(rows.select(*self.columns))
+        self.upsert(combine(self.rows_for(rows).union(rows)), label)
 
-        ``combine`` is given ``rows`` together with the stored rows of their keys, and reduces them
-        to one per key. Without it, ``rows`` simply win.
+    def merge(self, rows: DataFrame, combine: Combine | None = None) -> None:
+        """Upsert ``rows``, combined with the stored ones if asked, but only where they differ.
+
+        Merging the same rows again therefore writes nothing.
         """
-        if label and self.has_commit(label):
+        if not self.exists():
+            self.upsert(rows)
             return
         rows = checkpointed(rows.select(*self.columns))
         stored = checkpointed(self.rows_for(rows))
         merged = combine(stored.union(rows)).select(*self.columns) if combine else rows
         changed = checkpointed(merged.subtract(stored))
         if not changed.isEmpty():
-            self.upsert(changed, label)
-
-    def _layers(self, before: str | None) -> list[DataFrame]:
-        return [self._load([folder]) for folder in self.folders(before)]
-
-    def _resolve(self, layers: list[DataFrame]) -> DataFrame:
-        """The newest row of each key. The first layer, usually the largest, is only filtered."""
-        if len(layers) < 2:
-            return layers[0] if layers else self._load([])
-        base, *parts = layers
-        changes = reduce(
-            DataFrame.unionByName,
-            (part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)),
+            self.upsert(changed)
+
+    def _layered(self, folders: list[str]) -> DataFrame:
+        layers = (
+            self._load([folder]).withColumn("_layer", F.lit(number))
+            for number, folder in enumerate(folders)
         )
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(parts) > 1:
-            newest = F.max_by(F.struct(*self.columns), "_layer").alias("_newest")
-            changes = changes.groupBy(*self.keys).agg(newest).select("_newest.*")
-        return untouched.select(*self.columns).union(changes.select(*self.columns))
+        return reduce(DataFrame.union, layers)
+
+    def _newest(self, layered: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.columns), "_layer").alias("_newest")
+        return layered.groupBy(*self.keys).agg(newest).select("_newest.*")

@@ -11,6 +11,7 @@ from reelwise.schemas import TRIPLE
 from reelwise.sources.csv_files import import_lines
 from reelwise.sources.tables import KeyedTable, StoredTable
 from reelwise.streaming.batches import for_each_batch
+from reelwise.workspace import task_count
 
 
 def imported_ratings(spark: SparkSession, folder: str) -> StoredTable:
@@ -36,6 +37,11 @@ def current_records(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def collect_records(pages: DataFrame, folder: str, site: str = DEFAULT_SITE) -> DataStreamWriter:
-    """Keep one record per id from its newest good pages, however far apart the two arrive."""
-    records = current_records(pages.sparkSession, folder)
-    return for_each_batch(last_good_records(pages, site), folder, records.upsert)
+    """Keep one record per id from its newest good pages, however far apart the two arrive.
+
+    A batch may be a single file. Reading a page costs far more than moving it, so the pages are
+    first dealt out to all cores.
+    """
+    spark = pages.sparkSession
+    records = last_good_records(pages.repartition(task_count(spark), "page_id"), site)
+    return for_each_batch(records, folder, current_records(spark, folder).upsert)

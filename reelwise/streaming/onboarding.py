@@ -20,7 +20,8 @@ from reelwise.streaming.batches import for_each_batch
 def _first_entries(entries: DataFrame, *fields: str) -> DataFrame:
     """Per user, the ``first`` few entries in the order of ``fields``, as a sorted array."""
     first = top_per_group(entries, ["user_id"], fields, REQUIRED_RATINGS)
-    return first.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("first"))
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    return first.groupBy("user_id").agg(in_order.alias("first"))
 
 
 def _progress_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -55,7 +56,7 @@ def track_progress(events: DataFrame, folder: str) -> DataStreamWriter:
             F.col("was_rated").isNull().cast("bigint").alias("rated_count"),
             F.array(F.struct("added_at", "movie_id")).alias("first"),
         )
-        users.merge(progress, _merge_progress, label)
+        users.accumulate(progress, _merge_progress, label)
 
     return for_each_batch(first_adds(events), folder, handle)
 
@@ -72,7 +73,8 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quiz_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "user_id bigint, first array<struct<answer_id: bigint, movie_id: bigint, rating: double>>"
+    answer = "struct<answer_id: bigint, movie_id: bigint, rating: double>"
+    schema = f"user_id bigint, first array<{answer}>"
     return KeyedTable(spark, f"{folder}/quizzes", schema, ["user_id"])
 
 
@@ -89,7 +91,9 @@ def track_quizzes(answers: DataFrame, folder: str) -> DataStreamWriter:
     rating = answer_rating(F.col("answer"))
     entry = F.when(rating.isNotNull(), F.struct("answer_id", "movie_id", rating.alias("rating")))
     entries = answers.select("user_id", F.array_compact(F.array(entry)).alias("first"))
-    return for_each_batch(entries, folder, lambda rows, label: quizzes.merge(rows, _merge_quizzes, label))
+    return for_each_batch(
+        entries, folder, lambda rows, label: quizzes.accumulate(rows, _merge_quizzes, label)
+    )
 
 
 def read_quizzes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The shared folder for intermediate results, which must outlive any single executor."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     exist on one machine only, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or posixpath.normpath(urlparse(configured).path) not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelwise-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwise-"))
     return context.getCheckpointDir()
 
 
@@ -34,7 +39,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession, work_units: int) -> int:
-    """How many tasks should share ``work_units`` units of work of about equal size."""
+def task_count(spark: SparkSession, work_units: int | None = None) -> int:
+    """How many tasks keep the cluster busy, but no more than there are ``work_units``."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(work_units, max(configured, spark.sparkContext.defaultParallelism)))
+    tasks = max(configured, spark.sparkContext.defaultParallelism)
+    return tasks if work_units is None else max(1, min(work_units, tasks))

@@ -25,7 +25,8 @@ def arrow_table(schema: str, rows) -> pa.Table:
     """Rows under the schema of a named input, or under a schema that is spelled out."""
     columns = dict(column.split() for column in schemas.INPUTS.get(schema, schema).split(","))
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
-    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], arrow_schema)
+    named_rows = [dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named_rows, arrow_schema)
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:

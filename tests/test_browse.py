@@ -16,7 +16,9 @@ TITLES = "movie_id bigint, title string, genres array<string>"
 
 def test_the_join_finds_what_trying_every_term_on_every_title_finds(spark, as_if_large):
     draws = random.Random(3)
-    titles = ["".join(draws.choices("ab🎬\n", [6, 6, 1, 1], k=draws.randrange(30))) for _ in range(80)]
+    titles = [
+        "".join(draws.choices("ab🎬\n", [6, 6, 1, 1], k=draws.randrange(30))) for _ in range(80)
+    ]
     terms = {title[start:end] for title in titles[:12] for start in (0, 3) for end in range(22)}
     terms |= {term + "b" for term in terms} | {"c"}
     found = match_terms(

@@ -17,10 +17,12 @@ def _write_array(path, *titled_ids):
 
 
 def test_the_catalog_is_built_from_csv_and_json_files(spark, tmp_path):
-    (tmp_path / "m.csv").write_text('movieId,title,genres\n1,"A, The",War\n1,,War\n2,B,War\n3,C,War')
+    movies = 'movieId,title,genres\n1,"A, The",War\n1,,War\n2,B,War\n3,C,War'
+    (tmp_path / "m.csv").write_text(movies)
     (tmp_path / "l.csv").write_text("movieId,externalId,altId\n1,01,\n1,01,\n2,02,\n3,3,")
     (tmp_path / "json").mkdir()
-    _write_array(tmp_path / "json/1.json", ("01", "Z old"), ("01", "New"), ("02", "Z old"), ("03", "C"))
+    earlier = [("01", "Z old"), ("01", "New"), ("02", "Z old"), ("03", "C")]
+    _write_array(tmp_path / "json/1.json", *earlier)
     _write_array(tmp_path / "json/2.json", ("02", "Newer"), ("01", None))
 
     paths = [str(tmp_path / name) for name in ("m.csv", "l.csv", "json", "catalog")]
@@ -46,6 +48,7 @@ def test_the_export_is_csv_that_other_readers_understand(spark, awkward_dir, tmp
     read = []
     for path in tmp_path.glob("*/part-*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            read += [(r["title"], json.loads(r["genres"])) for r in csv.DictReader(file, strict=True)]
+            rows = csv.DictReader(file, strict=True)
+            read += [(row["title"], json.loads(row["genres"])) for row in rows]
     assert_rows(read, whole.select("title", "genres"))
     assert catalog.export_csv(whole.where("movie_id = 1"), str(tmp_path)).count() == 1

@@ -29,7 +29,8 @@ def test_array_files_are_plain_json_and_read_back_whole(spark, any_dir, tmp_path
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     records = read_input(spark, any_dir, "scraped_records").drop("record_id")
     write_json_arrays(records, str(tmp_path / "arrays"))
-    arrays = [json.loads(text) for path in tmp_path.glob("arrays/part-*") if (text := path.read_text())]
+    texts = [path.read_text() for path in tmp_path.glob("arrays/part-*")]
+    arrays = [json.loads(text) for text in texts if text]
     assert all(len(array) <= 10 for array in arrays)
     assert_rows([item for array in arrays for item in array], records)
     assert_rows(read_json_arrays(spark, str(tmp_path / "arrays")), records)

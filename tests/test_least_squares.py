@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql.types import StructType
 
 from reelwise import schemas
 from reelwise.model.evaluation import measure_rmse
 from reelwise.model.factors import FactorModel
-from reelwise.model.least_squares import SideSolver, solve_nonnegative
+from reelwise.model.least_squares import SideSolver
+from reelwise.model.nonnegative import ridge_nonnegative, solve_nonnegative
 from reelwise.model.settings import AlsSettings
 from reelwise.plans.modelling import warm_start
 from reelwise.queries import training
@@ -48,7 +50,10 @@ def _by_id(vectors) -> dict:
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(arrays(int, (3, 5), elements=st.integers(-4, 4)), arrays(int, 3, elements=st.integers(-5, 5)))
+@given(
+    rows=arrays(int, (3, 5), elements=st.integers(-4, 4)),
+    values=arrays(int, 3, elements=st.integers(-5, 5)),
+)
 def test_pivoting_finds_the_best_of_all_sets_of_positive_values(rows, values):
     a, b = rows.T @ rows + 0.1 * np.eye(5), (rows.T @ values).astype(float)
     feasible = []
@@ -58,6 +63,8 @@ def test_pivoting_finds_the_best_of_all_sets_of_positive_values(rows, values):
         feasible.append(np.maximum(x, 0))
     best = min(feasible, key=lambda x: x @ a @ x - 2 * b @ x)
     assert solve_nonnegative(a[None], b[None])[0] == pytest.approx(best, abs=1e-6)
+    from_rows = ridge_nonnegative(rows[None] * 1.0, values[None] * 1.0, np.array([0.1]))
+    assert from_rows[0] == pytest.approx(best, abs=1e-6)
 
 
 @pytest.mark.parametrize("piece_ratings", [7, 10_000])
@@ -68,11 +75,17 @@ def test_cutting_hot_movies_into_pieces_changes_no_vector(spark, as_if_large, pi
     rows += [(user, 2 + user % 40, 0.5 + user % 3) for user in users]
     fixed = table(spark, "user_factors", [(user, list(v)) for user, v in users.items()])
 
-    solver = SideSolver(table(spark, schemas.RATING, rows), "movie", piece_ratings)
-    solved = solver.solve(fixed, 6, REG).collect()
+    models = [AlsSettings(rank=4), AlsSettings(rank=2)]
+    solver = SideSolver(table(spark, schemas.RATING, rows), "movie", models, piece_ratings)
+    precise = fixed.to(StructType.fromDDL("user_id bigint, features array<double>"))
+    solved = solver.solve(precise).collect()
 
     ratings = pd.DataFrame(rows, columns=schemas.TRIPLE)
-    expected = _best_vectors(ratings, "movie_id", "user_id", users)
+    first, second = (
+        _best_vectors(ratings, "movie_id", "user_id", {user: v[part] for user, v in users.items()})
+        for part in (slice(4), slice(4, 6))
+    )
+    expected = {movie_id: np.append(first[movie_id], second[movie_id]) for movie_id in first}
     assert solver.has_hot_entities == (piece_ratings == 7)
     assert sorted(row.movie_id for row in solved) == sorted(expected)
     for row in solved:
@@ -98,7 +111,8 @@ def test_folded_in_vectors_fit_the_answers_best(spark, any_dir):
 
 
 def _expected_progress(spark, data_dir: str, iterations: int) -> list[tuple]:
-    ratings, model = frame_of(load_clean_ratings(spark, data_dir)), load_saved_model(spark, data_dir)
+    ratings = frame_of(load_clean_ratings(spark, data_dir))
+    model = load_saved_model(spark, data_dir)
     users = dict.fromkeys(ratings.user_id, np.zeros(20)) | _by_id(model.users)
     movies = dict.fromkeys(ratings.movie_id, np.zeros(20)) | _by_id(model.movies)
     progress = []
@@ -123,7 +137,8 @@ def test_a_warm_start_saves_the_model_that_it_reports_on(spark, sample_dir, tmp_
     model, history = load_saved_model(spark, sample_dir), read_input(spark, sample_dir, "ratings")
     progress = sorted(warm_start(model, history, str(tmp_path), AlsSettings(max_iter=2)).collect())
     assert np.array(progress) == pytest.approx(np.array(_expected_progress(spark, sample_dir, 2)))
-    predictions = FactorModel.load(spark, str(tmp_path)).predict(load_clean_ratings(spark, sample_dir))
+    saved = FactorModel.load(spark, str(tmp_path))
+    predictions = saved.predict(load_clean_ratings(spark, sample_dir))
     assert measure_rmse(predictions) == pytest.approx(progress[-1].rmse)
 
 

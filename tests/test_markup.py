@@ -50,7 +50,8 @@ def test_list_items_and_paragraphs_end_without_end_tags(spark):
 
 def test_attributes_come_from_the_picked_element_only(spark):
     expected = {"<a href=1><a HREF='?a&amp;b'>": "?a&b", "<a href=1><a>": None, "<a href>": ""}
-    assert _extract(spark, Rule("field", Selector("a"), pick="last", attribute="href"), expected) == expected
+    rule = Rule("field", Selector("a"), pick="last", attribute="href")
+    assert _extract(spark, rule, expected) == expected
 
 
 def test_the_end_of_a_very_long_and_deep_page_is_read(spark):

@@ -19,7 +19,9 @@ from tests.building import table
 from tests.comparing import assert_matches_sql, assert_rows, frame_of, plan_of
 
 SHARDED = ranking.RankingLimits(broadcast_values=0, shard_movies=40, block_users=25)
-both_ways = pytest.mark.parametrize("limits", [ranking.DEFAULT_LIMITS, SHARDED], ids=["broadcast", "shards"])
+both_ways = pytest.mark.parametrize(
+    "limits", [ranking.DEFAULT_LIMITS, SHARDED], ids=["broadcast", "shards"]
+)
 
 
 def _vectors(count: int, seed: int, low: int = 0) -> np.ndarray:
@@ -91,7 +93,8 @@ def test_seen_movies_are_passed_over_however_many_they_are(spark, limits):
 def test_genre_lists_are_the_same_in_shards(spark, sample_dir):
     model, catalog = load_saved_model(spark, sample_dir), load_catalog(spark, sample_dir)
     requests = read_input(spark, sample_dir, "browse_requests")
-    lists = ranking.recommend_by_genre(model, requests, catalog, limits=ranking.RankingLimits(0, 3, 4))
+    limits = ranking.RankingLimits(broadcast_values=0, shard_movies=3, block_users=4)
+    lists = ranking.recommend_by_genre(model, requests, catalog, limits=limits)
     assert_matches_sql(lists, scoring_sql.GENRE_LISTS_SQL, sample_dir)
 
 
@@ -118,7 +121,8 @@ def _assert_nearly_exact(model: FactorModel, lists) -> None:
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_approximate_lists_miss_few_movies(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    _assert_nearly_exact(load_saved_model(spark, data_dir), scoring.approx_top_movies(spark, data_dir))
+    lists = scoring.approx_top_movies(spark, data_dir)
+    _assert_nearly_exact(load_saved_model(spark, data_dir), lists)
 
 
 def test_approximation_falls_back_where_no_two_users_share_a_taste(spark):
@@ -137,4 +141,5 @@ def test_publishing_replaces_all_lists_unless_it_is_stopped(spark, tmp_path):
         publish_lists(model, failing, location)
 
     movies = table(spark, "movies", [(1, "One", None)])
-    assert_rows(describe_lists(list_store(spark, location).read(), movies), [(1, 1, 1, "One", None, 1.0)])
+    stored = list_store(spark, location).read()
+    assert_rows(describe_lists(stored, movies), [(1, 1, 1, "One", None, 1.0)])

@@ -76,7 +76,8 @@ def test_live_ratings_replace_the_historys_in_a_refit(spark, sample_dir):
 
 
 def test_the_final_model_is_tested_on_rows_it_never_saw(spark, sample_dir, tmp_path):
-    rows = frame_of(modelling.train_final_model(read_input(spark, sample_dir, "ratings"), str(tmp_path)))
+    history = read_input(spark, sample_dir, "ratings")
+    rows = frame_of(modelling.train_final_model(history, str(tmp_path)))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert_rows(rows[TRIPLE].itertuples(index=False), load_clean_ratings(spark, sample_dir))
     _assert_held_out(test, train)
@@ -146,7 +147,7 @@ def test_tuning_refits_the_setting_with_the_lowest_error(spark, sample_dir):
     tuned = tuning.tune(clean, settings_grid([3, 8], [1, 4], [0.1, 2.0]), folds=3)
     report = frame_of(tuned.report()).sort_values("cv_rmse")
     assert list(report.is_best) == list(report.test_rmse.notna()) == [True] + [False] * 7
-    assert (tuned.best.max_iter, tuned.best.reg_param, tuned.model.rank) == (4, 0.1, tuned.best.rank)
+    assert tuned.best == AlsSettings(tuned.model.rank, max_iter=4, reg_param=0.1)
 
     rows = frame_of(tuned.model.predict(split_ratings(clean), keep_unknown=True))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -154,6 +155,15 @@ def test_tuning_refits_the_setting_with_the_lowest_error(spark, sample_dir):
     assert tuned.test_rmse == pytest.approx(_rmse(test.prediction, test.rating))
 
 
+def test_a_setting_scores_in_a_grid_as_it_does_alone_and_much_as_in_mllib(spark, sample_dir):
+    split = split_ratings(load_clean_ratings(spark, sample_dir)).checkpoint()
+    train, test, chosen = side_of(split, "train"), side_of(split, "test"), AlsSettings(12, 4, 0.12)
+    together = tuning.grid_errors(train, test, settings_grid([5, 12], [4, 5], [0.1, 0.12]))
+    assert together[chosen] == pytest.approx(tuning.grid_errors(train, test, [chosen])[chosen])
+    in_mllib = measure_rmse(fit(train, chosen).predict(test))
+    assert together[chosen] == pytest.approx(in_mllib, rel=0.05)
+
+
 def test_the_search_grid_has_sixty_settings_including_the_served_ones():
     assert len(set(SEARCH_GRID)) == 60 and AlsSettings() in SEARCH_GRID
 
@@ -195,7 +205,7 @@ def test_no_ratings_give_no_rows(spark, empty_dir, query):
 
 
 def test_blocks_stay_bounded_as_ratings_grow():
-    assert [block_count(n, 8) for n in (0, 60_000, 10**7, 10**10)] == [1, 3, 8, 2_500]
+    assert [block_count(n) for n in (0, 60_000, 10**7, 10**10)] == [1, 3, 8, 2_500]
 
 
 def test_unusable_settings_and_missing_models_are_refused(spark, tmp_path):
