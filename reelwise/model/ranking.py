@@ -35,6 +35,7 @@ _CANDIDATE = ["pool", "movie_id", "features"]
 _SHARD = ["pool", "shard"]
 # More than rounding can add to a score, relative to the lengths of the two vectors.
 _ROUNDING = 1e-12
+_TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class RankingLimits:
 
     broadcast_values: int = 4_000_000
     shard_movies: int = 100_000
-    block_users: int = 50_000
+    block_users: int = 20_000
 
 
 DEFAULT_LIMITS = RankingLimits()
@@ -93,18 +94,17 @@ def _visit_shards(
         return _lists(visitors, Candidates(shard, rank, k))
 
     visits = checkpointed(visits)
-    sizes = checkpointed(
-        visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / block_users).cast("int").alias("blocks"))
-    )
-    tasks = task_count(visits.sparkSession, sizes.agg(F.sum("blocks")).first()[0] or 0)
-    sizes, tile = broadcast_if_small(sizes), [*_SHARD, "block"]
+    blocks = F.ceil(F.count("*") / block_users).cast("int").alias("blocks")
+    sizes = broadcast_if_small(checkpointed(visits.groupBy(*_SHARD).agg(blocks)))
+    # Blocks are small to move but slow to rank, so Spark must not merge their partitions by size.
+    tasks, tile = _TASKS_PER_CORE * task_count(visits.sparkSession), [*_SHARD, "block"]
     visitors = (
         skew_join(visits, sizes, _SHARD)
         .withColumn("block", hash_bucket(F.col("blocks"), "user_id"))
         .repartition(tasks, *tile)
     )
     copies = (
-        skew_join(movies.repartition(tasks), sizes, _SHARD)
+        skew_join(movies.repartition(tasks, "movie_id"), sizes, _SHARD)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .repartition(tasks, *tile)
     )
@@ -135,7 +135,7 @@ def _rank_by_shards(
     shards = movies.groupBy(*_SHARD).agg(F.max("length").alias("longest"))
     all_shards = F.collect_list(F.struct("shard", "longest"))
     outline = shards.groupBy("pool").agg(all_shards.alias("shards"))
-    users = skew_join(users, broadcast_if_small(checkpointed(outline)), ["pool"])
+    users = skew_join(checkpointed(users), broadcast_if_small(checkpointed(outline)), ["pool"])
 
     def visit(visits: DataFrame) -> DataFrame:
         visits = _with_seen(visits.select(*_OWNER, "features", "shard"), seen, movies, _SHARD)

@@ -10,7 +10,7 @@ from reelwise.operators.joins import rows_with_keys
 from reelwise.schemas import TRIPLE
 from reelwise.sources.csv_files import import_lines
 from reelwise.sources.tables import KeyedTable, StoredTable
-from reelwise.streaming.batches import for_each_batch
+from reelwise.streaming.batches import first_sightings, for_each_batch
 from reelwise.workspace import task_count
 
 
@@ -27,8 +27,8 @@ def import_ratings(lines: DataFrame, history: DataFrame, folder: str) -> DataStr
         known = rows_with_keys(history.select(*TRIPLE), delivered, TRIPLE).distinct()
         table.append(delivered.join(known, list(TRIPLE), "left_anti"), label)
 
-    first_deliveries = import_lines(lines, "ratings").select(*TRIPLE).dropDuplicates()
-    return for_each_batch(first_deliveries, folder, handle)
+    ratings = import_lines(lines, "ratings").select(*TRIPLE)
+    return for_each_batch(first_sightings(ratings), folder, handle)
 
 
 def current_records(spark: SparkSession, folder: str) -> KeyedTable:
