@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,13 @@ class FactorModel:
         )
         return cls(users, movies, rank)
 
+    @classmethod
+    def from_mllib(cls, fitted: ALSModel) -> Self:
+        """The vectors of a model that MLlib has fitted or loaded."""
+        users = fitted.userFactors.selectExpr("bigint(id) AS user_id", "features")
+        movies = fitted.itemFactors.selectExpr("bigint(id) AS movie_id", "features")
+        return cls(users, movies, fitted.rank)
+
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
         """The model last saved at ``location``."""

@@ -25,24 +25,24 @@ _NOMINATIONS_PER_ENTRY = 2
 _ALL_MOVIES = "all"
 
 
-def _trusted_groups(
-    nominations: DataFrame, shortlists: DataFrame, k: int, recall: float
-) -> list[str]:
-    """The groups whose shortlist is expected to hold at least ``recall`` of a member's best ``k``.
+def _shortlists(nominations: DataFrame, k: int, recall: float) -> DataFrame:
+    """Per group, the fewest movies that are expected to hold ``recall`` of a member's best ``k``.
 
-    Each scout is a test of the others: an entry of theirs counts as found if somebody else
-    nominated it too. There are no more groups than a vector has features.
+    Each scout is a test of the others. If that share of the scouts' own entries has n or more
+    votes from other scouts, the movies with n votes will do. Where n is 0 there is no shortlist.
     """
-    entries = skew_join(nominations.where(F.col("rank") <= k), shortlists, ["pool", "movie_id"])
-    trusted = (
-        entries.groupBy("pool")
+    votes = nominations.groupBy("pool", "movie_id").agg(F.count("*").alias("votes"))
+    quorums = (
+        skew_join(nominations.where(F.col("rank") <= k), votes, ["pool", "movie_id"])
+        .groupBy("pool")
         .agg(
-            F.avg((F.col("votes") > 1).cast("int")).alias("found"),
+            F.percentile_approx(F.col("votes") - 1, 1 - recall).alias("quorum"),
             F.count_if(F.col("rank") == 1).alias("scouts"),
         )
-        .where((F.col("found") >= recall) & (F.col("scouts") >= _FEWEST_SCOUTS))
+        .where((F.col("quorum") > 0) & (F.col("scouts") >= _FEWEST_SCOUTS))
     )
-    return [group.pool for group in trusted.collect()]
+    chosen = skew_join(votes, quorums, ["pool"]).where(F.col("votes") >= F.col("quorum"))
+    return chosen.select("pool", "movie_id")
 
 
 def recommend_approximately(
@@ -50,19 +50,21 @@ def recommend_approximately(
 ) -> DataFrame:
     """Lists like those of ``recommend``, with true predictions but a few movies missed.
 
-    A group whose shortlist cannot be shown to reach ``recall`` is ranked against all movies.
+    A group for which no shortlist can be shown to reach ``recall`` is ranked against all movies.
     """
     strongest = F.array_position("features", F.array_max("features"))
     users = model.users.withColumn("pool", strongest.cast("string"))
-    scout_share = _SCOUTS_PER_ROOT / math.sqrt(max(1, users.count()))
+    # There are no more groups than a vector has features.
+    group_sizes = dict(users.groupBy("pool").count().collect())
+    scout_share = _SCOUTS_PER_ROOT / math.sqrt(max(1, sum(group_sizes.values())))
     scouts = checkpointed(users.where(uniform_draw("scout", seed, ["user_id"]) < scout_share))
     found = recommend(FactorModel(scouts, model.movies, model.rank), k * _NOMINATIONS_PER_ENTRY)
     nominations = checkpointed(flatten_lists(found.join(scouts.drop("features"), "user_id")))
-    shortlists = nominations.groupBy("pool", "movie_id").agg(F.count("*").alias("votes"))
+    shortlists = checkpointed(_shortlists(nominations, k, recall))
 
-    is_trusted = F.col("pool").isin(_trusted_groups(nominations, shortlists, k, recall))
-    movies = shortlists.where(is_trusted).drop("votes").join(model.movies, "movie_id")
-    if not users.where(~is_trusted).isEmpty():
-        users = users.withColumn("pool", F.when(is_trusted, F.col("pool")).otherwise(_ALL_MOVIES))
+    movies = skew_join(shortlists, model.movies, ["movie_id"])
+    served = {group.pool for group in shortlists.select("pool").distinct().collect()}
+    if unserved := sorted(group_sizes.keys() - served):
+        users = users.replace(unserved, _ALL_MOVIES, "pool")
         movies = movies.unionByName(model.movies.withColumn("pool", F.lit(_ALL_MOVIES)))
     return rank_pools(users, movies, model.rank, k).drop("pool")

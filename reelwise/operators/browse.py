@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.text import search_key
 from reelwise.operators.joins import skew_join
-from reelwise.operators.ordering import number_rows, number_within
+from reelwise.operators.ordering import Order, number_rows, number_within
 from reelwise.operators.search import match_terms
 from reelwise.schemas import PAIR
 from reelwise.workspace import checkpointed
@@ -81,17 +81,20 @@ def filter_catalog(
     return found if genre is None else found.where(F.array_contains("genres", genre))
 
 
-def paginate(movies: DataFrame, page_no: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of movies in order of their ids; nothing for a page below 1 or past the end.
+def paginate(
+    rows: DataFrame, page_no: int = 1, page_size: int = PAGE_SIZE, order: Order = ("movie_id",)
+) -> DataFrame:
+    """One page of rows in an order without ties; nothing for a page below 1 or past the end.
 
     An offset takes all earlier pages through one task, so deep pages are found by numbering.
     """
+    if page_no < 1:
+        return rows.limit(0)
     skipped = (page_no - 1) * page_size
-    if 0 <= skipped <= _LONGEST_OFFSET:
-        return movies.orderBy("movie_id").offset(skipped).limit(page_size)
-    is_on_page = page_of(F.col("position"), page_size) == page_no
-    page = number_rows(movies, ["movie_id"]).where(is_on_page)
-    return page.select(*movies.columns).orderBy("movie_id")
+    if skipped <= _LONGEST_OFFSET:
+        return rows.orderBy(*order).offset(skipped).limit(page_size)
+    page = number_rows(rows, order).where(page_of(F.col("position"), page_size) == page_no)
+    return page.orderBy("position").select(*rows.columns)
 
 
 def count_matches(movies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise import schemas
 
+# Settings under which small tables take the paths of large ones.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

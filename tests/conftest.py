@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from reelwise.session import build_session
 from tests import awkward
-from tests.building import write_inputs
+from tests.building import AS_IF_LARGE, write_inputs
 
 # The zone is far from UTC on purpose: no result may depend on it.
 SETTINGS = {
@@ -46,13 +46,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Makes small tables take the paths of large ones: many partitions and no free broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -5,11 +5,13 @@ import logging
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS, ALSModel
 
 from reelwise import schemas
 from reelwise.model import tuning
 from reelwise.model.evaluation import measure_rmse
 from reelwise.model.factors import FactorModel
+from reelwise.model.ranking import recommend
 from reelwise.model.settings import SEARCH_GRID, AlsSettings, settings_grid
 from reelwise.model.training import TrainingSet, block_count, fit
 from reelwise.operators.sampling import side_of, split_ratings
@@ -204,6 +206,21 @@ def test_no_ratings_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
+def test_a_model_saved_by_mllib_predicts_and_ranks_here_as_it_does_there(spark, tmp_path):
+    ratings = spark.range(600).selectExpr(
+        "id % 41 AS user_id", "id % 29 AS movie_id", "double(1 + pmod(hash(id), 5)) AS rating"
+    )
+    als = ALS(rank=4, maxIter=2, userCol="user_id", itemCol="movie_id", seed=1).setNumBlocks(1)
+    als.fit(ratings).save(str(tmp_path / "model"))
+    theirs = ALSModel.load(str(tmp_path / "model"))
+    ours = FactorModel.from_mllib(theirs)
+
+    expected = measure_rmse(theirs.transform(ratings))
+    assert measure_rmse(ours.predict(ratings)) == pytest.approx(expected)
+    listed = ("user_id", "recommendations.movie_id")
+    assert_rows(recommend(ours, 3).select(*listed), theirs.recommendForAllUsers(3).select(*listed))
+
+
 def test_blocks_stay_bounded_as_ratings_grow():
     assert [block_count(n) for n in (0, 60_000, 10**7, 10**10)] == [1, 3, 8, 2_500]
 
