@@ -142,8 +142,16 @@ class _Page(HTMLParser):
         return self._value(found[0 if rule.pick == "first" else -1], rule.attribute)
 
 
+def _fields(html: str | None, rules: Sequence[Rule]) -> tuple:
+    try:
+        return tuple(map(_Page(html or "").field, rules))
+    except ValueError:
+        # The reader gives up on character codes that are thousands of digits long.
+        return (None,) * len(rules)
+
+
 def page_fields(html: Column, rules: Sequence[Rule]) -> Column:
-    """A struct with one field per rule. A null page has none of them."""
+    """A struct with one field per rule. A null or unreadable page has none of them."""
     spark_type = StructType(
         [
             StructField(rule.name, ArrayType(StringType()) if rule.pick == "all" else StringType())
@@ -153,7 +161,6 @@ def page_fields(html: Column, rules: Sequence[Rule]) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def extract(texts: pa.Array) -> pa.Array:
-        pages = (_Page(text.as_py() or "") for text in texts)
-        return pa.array([tuple(map(page.field, rules)) for page in pages], arrow_type)
+        return pa.array([_fields(text.as_py(), rules) for text in texts], arrow_type)
 
     return F.arrow_udf(extract, spark_type)(html)

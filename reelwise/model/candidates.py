@@ -42,7 +42,10 @@ class Candidates:
         self.ids_ahead = np.argsort(self.by_id)
 
     def best_for(self, users: pa.Table) -> pa.ChunkedArray:
-        """Each user's list, without the movies in their ``seen`` column if there is one."""
+        """Each user's list. Two columns are optional.
+
+        The movies in ``seen`` are passed over, and those that score below ``to_beat`` may be.
+        """
         batches = users.combine_chunks().to_batches(max_chunksize=_PANEL_USERS)
         return pa.chunked_array([_Search(self, batch).run() for batch in batches])
 
@@ -74,8 +77,10 @@ class _Search:
             self.seen_by = pc.list_parent_indices(users["seen"]).to_numpy()
         # Per user, scores that k different movies are sure to reach; the least is the bar to clear.
         self.leaders = np.full((users.num_rows, movies.k), -np.inf)
+        if "to_beat" in users.schema.names:
+            self.leaders[:] = users["to_beat"].to_numpy()[:, None]
         self.bar = self.leaders[:, 0]
-        self.pending: list[_Entries] = []
+        self.pending = [_Entries(np.empty(0, int), np.empty(0, int), np.empty(0))]
 
     def run(self) -> pa.ListArray:
         movies = self.movies

@@ -1,42 +1,26 @@
 """Each user's exact best movies, without ever making a row per user and movie.
 
-Tasks score batches of users against movie vectors and emit finished lists only. A movie table
-that is counted and found small is broadcast, and the users are not even shuffled. A larger one is
-cut into shards by vector length; users visit the first shard and then only those whose vectors are
-long enough to still change their list.
+Tasks score batches of users against movie vectors and emit finished lists only. The movies are
+counted first: a small table is broadcast, and a larger one is searched in shards.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise import schemas
-from reelwise.functions.draws import hash_bucket
-from reelwise.functions.vectors import length
-from reelwise.model.candidates import Candidates
 from reelwise.model.factors import FactorModel
+from reelwise.model.pools import rank_by_broadcast
+from reelwise.model.shards import rank_by_shards
 from reelwise.operators.browse import movies_by_genre
-from reelwise.operators.joins import broadcast_if_small, skew_join
+from reelwise.operators.joins import skew_join
 from reelwise.operators.lists import flatten_lists
-from reelwise.operators.ordering import number_within, top_per_group
-from reelwise.workspace import checkpointed, task_count
+from reelwise.workspace import checkpointed
 
 # How many movies the app shows a user, and how many the offline reports list.
 APP_LIST_LENGTH = 8
 REPORT_LIST_LENGTH = 10
 
-_POOLED_LISTS = f"pool string, {schemas.LISTS}"
-_OWNER = ["pool", "user_id"]
-_CANDIDATE = ["pool", "movie_id", "features"]
-_SHARD = ["pool", "shard"]
-# More than rounding can add to a score, relative to the lengths of the two vectors.
-_ROUNDING = 1e-12
-_TASKS_PER_CORE = 3
-
 
 @dataclass(frozen=True)
 class RankingLimits:
@@ -50,111 +34,6 @@ class RankingLimits:
 DEFAULT_LIMITS = RankingLimits()
 
 
-def _by_pool(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
-    ordered, start = table.sort_by("pool"), 0
-    for pool in pc.value_counts(ordered["pool"]).to_pylist():
-        yield pool["values"], ordered.slice(start, pool["counts"])
-        start += pool["counts"]
-
-
-def _lists(users: pa.Table, candidates: Candidates) -> pa.Table:
-    return users.select(_OWNER).append_column("recommendations", candidates.best_for(users))
-
-
-def _with_seen(
-    users: DataFrame, seen: DataFrame | None, movies: DataFrame, keys: list[str]
-) -> DataFrame:
-    """Add the ``seen`` movies among those sharing a row's ``keys``, whose number is bounded."""
-    if seen is None:
-        return users
-    placed = skew_join(seen.select(*schemas.PAIR), movies.select("movie_id", *keys), ["movie_id"])
-    per_user = placed.groupBy("user_id", *keys).agg(F.collect_set("movie_id").alias("seen"))
-    return users.join(per_user, ["user_id", *keys], "left")
-
-
-def _rank_by_broadcast(users: DataFrame, movies: DataFrame, rank: int, k: int) -> DataFrame:
-    shared = users.sparkSession.sparkContext.broadcast(movies.toArrow())
-
-    def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pools = {pool: Candidates(rows, rank, k) for pool, rows in _by_pool(shared.value)}
-        for batch in batches:
-            for pool, members in _by_pool(pa.Table.from_batches([batch])):
-                if pool in pools:
-                    yield from _lists(members, pools[pool]).to_batches()
-
-    return users.mapInArrow(rank_batches, _POOLED_LISTS)
-
-
-def _visit_shards(
-    visits: DataFrame, movies: DataFrame, rank: int, k: int, block_users: int
-) -> DataFrame:
-    """The list of each visit of a user to a shard. A shard is copied to each block of visitors."""
-
-    def rank_block(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-        return _lists(visitors, Candidates(shard, rank, k))
-
-    visits = checkpointed(visits)
-    blocks = F.ceil(F.count("*") / block_users).cast("int").alias("blocks")
-    sizes = broadcast_if_small(checkpointed(visits.groupBy(*_SHARD).agg(blocks)))
-    # Blocks are small to move but slow to rank, so Spark must not merge their partitions by size.
-    tasks, tile = _TASKS_PER_CORE * task_count(visits.sparkSession), [*_SHARD, "block"]
-    visitors = (
-        skew_join(visits, sizes, _SHARD)
-        .withColumn("block", hash_bucket(F.col("blocks"), "user_id"))
-        .repartition(tasks, *tile)
-    )
-    copies = (
-        skew_join(movies.repartition(tasks, "movie_id"), sizes, _SHARD)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .repartition(tasks, *tile)
-    )
-    together = visitors.groupBy(*tile).cogroup(copies.groupBy(*tile))
-    return together.applyInArrow(rank_block, _POOLED_LISTS)
-
-
-def _merge_lists(lists: DataFrame, k: int) -> DataFrame:
-    entries = lists.select(*_OWNER, F.inline("recommendations"))
-    best = top_per_group(entries, _OWNER, [F.desc("prediction"), "movie_id"], k)
-    entry = F.struct("rank", F.struct("movie_id", "prediction").alias("entry"))
-    in_order = F.sort_array(F.collect_list(entry))["entry"]
-    return best.groupBy(*_OWNER).agg(in_order.alias("recommendations"))
-
-
-def _rank_by_shards(
-    users: DataFrame,
-    movies: DataFrame,
-    seen: DataFrame | None,
-    rank: int,
-    k: int,
-    limits: RankingLimits,
-) -> DataFrame:
-    measured = movies.withColumn("length", length("features", rank))
-    movies = number_within(measured, ["pool"], [F.desc("length"), "movie_id"]).withColumn(
-        "shard", F.floor((F.col("position") - 1) / limits.shard_movies)
-    )
-    shards = movies.groupBy(*_SHARD).agg(F.max("length").alias("longest"))
-    all_shards = F.collect_list(F.struct("shard", "longest"))
-    outline = shards.groupBy("pool").agg(all_shards.alias("shards"))
-    users = skew_join(checkpointed(users), broadcast_if_small(checkpointed(outline)), ["pool"])
-
-    def visit(visits: DataFrame) -> DataFrame:
-        visits = _with_seen(visits.select(*_OWNER, "features", "shard"), seen, movies, _SHARD)
-        shard_rows = movies.select(*_SHARD, "movie_id", "features")
-        return _visit_shards(visits, shard_rows, rank, k, limits.block_users)
-
-    first = checkpointed(visit(users.withColumn("shard", F.lit(0).cast("bigint"))))
-    to_beat = F.coalesce(F.get("recommendations", k - 1)["prediction"], F.lit(float("-inf")))
-    worthwhile = F.filter(
-        "shards", lambda s: (s["shard"] > 0) & (s["longest"] * F.col("reach") >= F.col("to_beat"))
-    )
-    later = visit(
-        users.join(first, _OWNER)
-        .withColumns({"reach": length("features", rank) * (1 + _ROUNDING), "to_beat": to_beat})
-        .withColumn("shard", F.explode(worthwhile["shard"]))
-    )
-    return _merge_lists(first.union(later), k)
-
-
 def rank_pools(
     users: DataFrame,
     movies: DataFrame,
@@ -170,13 +49,13 @@ def rank_pools(
     """
     if k < 1:
         raise ValueError(f"A list must have room for at least one movie, not {k}.")
-    users = users.select(*_OWNER, "features")
+    users = users.select("pool", "user_id", "features")
     # Both sides may stem from one table; aliases let Spark tell their columns apart.
-    movies = checkpointed(movies.select(*[F.col(name).alias(name) for name in _CANDIDATE]))
-    if movies.count() * rank > limits.broadcast_values:
-        return _rank_by_shards(users, movies, seen, rank, k, limits)
-    lists = _rank_by_broadcast(_with_seen(users, seen, movies, ["pool"]), movies, rank, k)
-    return lists.where(F.size("recommendations") > 0)
+    columns = [F.col(name).alias(name) for name in ("pool", "movie_id", "features")]
+    movies = checkpointed(movies.select(*columns))
+    if movies.count() * rank <= limits.broadcast_values:
+        return rank_by_broadcast(users, movies, seen, rank, k)
+    return rank_by_shards(users, movies, seen, rank, k, limits.shard_movies, limits.block_users)
 
 
 def recommend(

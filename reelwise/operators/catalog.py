@@ -33,14 +33,18 @@ def align_links(movies: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def compact_records(records: DataFrame) -> DataFrame:
-    """One record per external id: the newest complete one, else the newest. Fields never mix."""
-    fields = [name for name in RECORD_FIELDS if name != "external_id"]
-    candidate = F.struct(is_complete().alias("is_complete"), "record_id", *fields)
+    """One record per external id: the newest complete one, else the newest.
+
+    Record ids are unique, so all fields come from the same record. Picking them one by one lets
+    Spark leave out of the shuffle those that a query does not use, such as the long summaries.
+    """
+    precedence = F.struct("is_complete", "record_id")
+    columns = (*RECORD_FIELDS, "record_id", "is_complete")
+    kept = [F.max_by(name, precedence).alias(name) for name in columns if name != "external_id"]
     return (
-        records.groupBy("external_id")
-        .agg(F.max(candidate).alias("kept"), F.count("*").alias("record_count"))
-        .select("external_id", "kept.*", "record_count")
-        .select(*RECORD_FIELDS, "record_id", "is_complete", "record_count")
+        records.withColumn("is_complete", is_complete())
+        .groupBy("external_id")
+        .agg(*kept, F.count("*").alias("record_count"))
     )
 
 

@@ -68,12 +68,14 @@ def extract_plot_pages(pages: DataFrame) -> DataFrame:
 
 def _site_fetches(pages: DataFrame, site: str) -> DataFrame:
     """The fetches of the site's title and plot pages; ``recency`` orders those of one url."""
-    return pages.select(
-        urls.id_on_site(F.col("url"), site).alias("external_id"),
-        urls.page_kind(F.col("url")).alias("kind"),
+    url = F.col("url")
+    fetches = pages.where(url.startswith(site)).select(
+        urls.id_on_site(url, site).alias("external_id"),
+        urls.page_kind(url).alias("kind"),
         F.struct("fetched_at", "page_id").alias("recency"),
         "html",
-    ).where(F.col("external_id").isNotNull())
+    )
+    return fetches.where(F.col("external_id").isNotNull())
 
 
 def _newest(value: Column | str, kind: str) -> Column:

@@ -75,7 +75,7 @@ def live_ratings(events: DataFrame) -> DataFrame:
 
 
 def first_adds(events: DataFrame) -> DataFrame:
-    """When each live pair was first rated, as ``added_at``, for a table or a stream."""
+    """When each live pair was first rated, as ``added_at``."""
     return valid_events(events, "add").groupBy(*PAIR).agg(F.min("event_time").alias("added_at"))
 
 

@@ -12,17 +12,21 @@ CATALOG_INPUTS = ("movies", "movie_links", "scraped_records")
 
 
 def load_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct valid triples of the rating history."""
     return clean_ratings(read_input(spark, data_dir, "ratings"))
 
 
 def load_live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that the whole log of events leaves."""
     return live_ratings(read_input(spark, data_dir, "rating_events"))
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog, built from its inputs."""
     return build_catalog(*read_inputs(spark, data_dir, *CATALOG_INPUTS))
 
 
 def load_saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
+    """The usable vectors of the two factor tables."""
     users, movies = read_inputs(spark, data_dir, "user_factors", "movie_factors")
     return FactorModel.from_tables(spread(users), movies)

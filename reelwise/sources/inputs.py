@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from reelwise import schemas
 
+_FEW_FILES = 16
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a folder of inputs keeps a table, as one Parquet file or a folder of them."""
@@ -51,6 +53,7 @@ def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str)
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a table of fewer files than there are cores out to all of them, ahead of costly work."""
+    """Deal a table of just a few files out to all cores, ahead of work that is costly per row."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 0 < len(table.inputFiles()) < cores else table
+    has_few_files = 0 < len(table.inputFiles()) < min(cores, _FEW_FILES)
+    return table.repartition(cores) if has_few_files else table

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelwise.operators.accounts import REQUIRED_RATINGS, ratings_missing
-from reelwise.operators.feedback import first_adds
+from reelwise.operators.feedback import valid_events
 from reelwise.operators.onboarding import answer_rating
 from reelwise.operators.ordering import top_per_group
 from reelwise.schemas import PAIR
 from reelwise.sources.tables import KeyedTable
-from reelwise.streaming.batches import for_each_batch
+from reelwise.streaming.batches import for_each_batch, summarise_keys
 
 
 def _first_entries(entries: DataFrame, *fields: str) -> DataFrame:
@@ -44,21 +44,16 @@ def _merge_progress(rows: DataFrame) -> DataFrame:
 
 def track_progress(events: DataFrame, folder: str) -> DataStreamWriter:
     """Keep current how many movies each user has rated and when they rated the first few."""
-    spark = events.sparkSession
-    rated = KeyedTable(spark, f"{folder}/rated", "user_id bigint, movie_id bigint", PAIR)
-    users = _progress_table(spark, folder)
-
-    def handle(adds: DataFrame, label: str) -> None:
-        rated.upsert(adds, label)
-        known = rated.rows_for(adds, before=label).withColumn("was_rated", F.lit(True))
-        progress = known.join(adds, list(PAIR), "right").select(
-            "user_id",
-            F.col("was_rated").isNull().cast("bigint").alias("rated_count"),
-            F.array(F.struct("added_at", "movie_id")).alias("first"),
-        )
-        users.accumulate(progress, _merge_progress, label)
-
-    return for_each_batch(first_adds(events), folder, handle)
+    users = _progress_table(events.sparkSession, folder)
+    pairs = summarise_keys(valid_events(events, "add"), PAIR, F.min("event_time").alias("added_at"))
+    progress = pairs.select(
+        "user_id",
+        F.col("is_new").cast("bigint").alias("rated_count"),
+        F.array(F.struct("added_at", "movie_id")).alias("first"),
+    )
+    return for_each_batch(
+        progress, folder, lambda rows, label: users.accumulate(rows, _merge_progress, label)
+    )
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:

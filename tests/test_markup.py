@@ -30,6 +30,8 @@ def test_text_is_found_only_in_real_elements_of_the_first_container(spark):
         '<!-- <div class="box"><h1>comment</h1></div> -->': None,
         """<script>x = '<div class="box"><h1>script</h1></div>'</script>""": None,
         "<![broken <<>> &#xD800; </": None,
+        "&#" + "9" * 5_000 + ";": None,
+        '<![if old]><div class="box"><![odd]><h1>past sections</h1>': "past sections",
         "": None,
         None: None,
     }
