@@ -12,6 +12,8 @@ from reelwise.functions.urls import DEFAULT_SITE
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import SERVING, AlsSettings
 from reelwise.model.tuning import tune
+from reelwise.operators.accounts import stale_users
+from reelwise.operators.feedback import live_ratings
 from reelwise.operators.selection import GENRE_QUOTA
 from reelwise.plans import catalog, feedback, ingest, metadata, modelling, recommending
 from reelwise.plans.offline_build import run_offline_build
@@ -101,10 +103,16 @@ class Jobs:
 
     def refresh(self) -> DataFrame:
         """Refit with the app's feedback and replace the registered users' lists."""
-        history, accounts = self._inputs("ratings", "app_users")
-        live = loading.load_live_ratings(self._spark, self._data)
+        history, accounts, events = self._inputs("ratings", "app_users", "rating_events")
+        live = live_ratings(events)
         return recommending.refresh_lists(history, live, accounts, self._out, self._settings)
 
+    def refresh_stale(self) -> DataFrame:
+        """Renew only the lists that are missing or out of date, from a saved model."""
+        history, accounts, events = self._inputs("ratings", "app_users", "rating_events")
+        due, live = stale_users(accounts, events), live_ratings(events)
+        return recommending.refresh_users(self._model(), due, history, live, self._out)
+
     def follow_ratings(self) -> DataStreamWriter:
         """Keep the live ratings current."""
         return feedback_streams.track_ratings(self._arriving("rating_events"), self._out)
@@ -123,6 +131,11 @@ class Jobs:
         inputs = [self._arriving("rating_events"), *self._inputs("ratings", "app_users")]
         return feedback_streams.keep_lists_fresh(*inputs, self._out, self._settings)
 
+    def follow_users(self) -> DataStreamWriter:
+        """Renew a user's list from a saved model whenever their ratings change."""
+        events, inputs = self._arriving("rating_events"), self._inputs("ratings", "app_users")
+        return feedback_streams.keep_users_fresh(events, self._model(), *inputs, self._out)
+
     def follow_onboarding(self) -> DataStreamWriter:
         """Track each user's way to the five-rating gate."""
         return onboarding.track_progress(self._arriving("rating_events"), self._out)

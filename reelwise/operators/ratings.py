@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scales import on_rating_scale
+from reelwise.operators.joins import skew_join
 from reelwise.schemas import PAIR, TRIPLE
 
 
@@ -57,4 +58,4 @@ def merge_ratings(history: DataFrame, new: DataFrame) -> DataFrame:
 
 def override_ratings(base: DataFrame, new: DataFrame) -> DataFrame:
     """The triples of ``new``, and those of ``base`` for the pairs that ``new`` does not rate."""
-    return append_ratings(base.join(new, list(PAIR), "left_anti"), new)
+    return append_ratings(skew_join(base, new, PAIR, "left_anti"), new)

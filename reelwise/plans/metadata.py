@@ -8,6 +8,7 @@ from reelwise import schemas
 from reelwise.functions.urls import DEFAULT_SITE
 from reelwise.operators import extraction
 from reelwise.operators.catalog import compact_records
+from reelwise.operators.joins import broadcast_if_small
 from reelwise.operators.selection import GENRE_QUOTA, wanted_ids
 from reelwise.sources.formats import JSON_LINES
 from reelwise.sources.tables import StoredTable
@@ -66,7 +67,8 @@ def resume_collection(
     stored_ids = store.read().select("external_id").distinct()
     lacking = wanted_ids(movies, links, quota).join(stored_ids, "external_id", "left_anti")
     added = _collect(lacking, pages, folder, site).selectExpr("external_id", "true AS is_new")
-    return store.read().join(added, "external_id", "left").fillna({"is_new": False})
+    marked = store.read().join(broadcast_if_small(added), "external_id", "left")
+    return marked.fillna({"is_new": False})
 
 
 def compact_store(records: DataFrame, location: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise import schemas
@@ -16,13 +17,16 @@ from reelwise.model.factors import FactorModel
 from reelwise.model.least_squares import SideSolver
 from reelwise.model.nonnegative import ridge_nonnegative, solve_nonnegative
 from reelwise.model.settings import AlsSettings
+from reelwise.operators.lists import flatten_lists
 from reelwise.plans.modelling import warm_start
-from reelwise.queries import training
+from reelwise.queries import scoring, streams, training
+from reelwise.queries.feedback_sql import LIVE_RATINGS_SQL
 from reelwise.queries.loading import load_clean_ratings, load_saved_model
-from reelwise.queries.users_sql import ACCEPTED_ANSWERS_SQL
+from reelwise.queries.ratings_sql import MERGED_RATINGS_SQL
+from reelwise.queries.users_sql import ACCEPTED_ANSWERS_SQL, AUDIENCE_SQL, STALE_USERS_SQL
 from reelwise.sources.inputs import read_input
 from tests.building import table
-from tests.comparing import frame_of, run_sql
+from tests.comparing import assert_rows, frame_of, rows_of, run_sql
 
 REG = 0.14
 
@@ -110,6 +114,51 @@ def test_folded_in_vectors_fit_the_answers_best(spark, any_dir):
         assert objective == pytest.approx(np.square(errors).sum() + REG * len(own) * x @ x)
 
 
+def _folded_in_lists(spark, data_dir: str, ratings: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each user's best movies by sorting all their scores, with a vector fitted to ``ratings``."""
+    movies = _by_id(load_saved_model(spark, data_dir).movies)
+    users = _best_vectors(ratings[ratings.movie_id.isin(movies)], "user_id", "movie_id", movies)
+    rows = [
+        (user_id, rank, movie_id, -score)
+        for user_id, x in users.items()
+        for rank, (score, movie_id) in enumerate(sorted((-x @ movies[m], m) for m in movies)[:k], 1)
+    ]
+    return pd.DataFrame(rows, columns=["user_id", "rank", "movie_id", "prediction"])
+
+
+def _assert_lists(result, expected: pd.DataFrame) -> None:
+    found, wanted = rows_of(result.select(*expected)), rows_of(expected.itertuples(index=False))
+    assert [row[:3] for row in found] == [row[:3] for row in wanted]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in wanted])
+
+
+def test_newcomers_get_the_lists_of_their_folded_in_vectors(spark, any_dir):
+    answers = run_sql(ACCEPTED_ANSWERS_SQL, any_dir).to_pandas()
+    expected = _folded_in_lists(spark, any_dir, answers, 10)
+    _assert_lists(training.recommend_folded_in_users(spark, any_dir), expected)
+
+
+def test_only_stale_users_get_new_lists(spark, any_dir):
+    ratings = run_sql(MERGED_RATINGS_SQL, any_dir).to_pandas()
+    stale = run_sql(STALE_USERS_SQL, any_dir).to_pandas()
+    renewed = _folded_in_lists(spark, any_dir, ratings[ratings.user_id.isin(stale.user_id)], 8)
+    is_renewed = F.col("user_id").isin(renewed.user_id.unique().tolist())
+    lists = training.refresh_stale_users(spark, any_dir)
+    _assert_lists(lists.where(is_renewed), renewed)
+    published = flatten_lists(scoring.publish_recommendations(spark, any_dir))
+    assert_rows(lists.where(~is_renewed), published.where(~is_renewed))
+
+
+def test_lists_renewed_batch_by_batch_end_as_if_made_from_all_events(spark, any_dir):
+    ratings, live, registered = (
+        run_sql(sql, any_dir).to_pandas()
+        for sql in (MERGED_RATINGS_SQL, LIVE_RATINGS_SQL, AUDIENCE_SQL)
+    )
+    concerned = ratings.user_id.isin(live.user_id) & ratings.user_id.isin(registered.user_id)
+    expected = _folded_in_lists(spark, any_dir, ratings[concerned], 8)
+    _assert_lists(streams.stream_refresh_changed_users(spark, any_dir), expected)
+
+
 def _expected_progress(spark, data_dir: str, iterations: int) -> list[tuple]:
     ratings = frame_of(load_clean_ratings(spark, data_dir))
     model = load_saved_model(spark, data_dir)
