@@ -176,5 +176,6 @@ class KeyedTable(StoredTable):
         return reduce(DataFrame.union, layers)
 
     def _newest(self, layered: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.columns), "_layer").alias("_newest")
-        return layered.groupBy(*self.keys).agg(newest).select("_newest.*")
+        values = [name for name in self.columns if name not in self.keys]
+        newest = [F.max_by(name, "_layer").alias(name) for name in values]
+        return layered.groupBy(*self.keys).agg(F.max("_layer"), *newest).select(*self.columns)

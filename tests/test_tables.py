@@ -8,7 +8,7 @@ from reelwise.sources.formats import CSV, JSON_LINES, MULTILINE_CSV, PARQUET
 from reelwise.sources.inputs import read_checked_inputs, scan
 from reelwise.sources.tables import KeyedTable, StoredTable
 from tests.building import table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 SCHEMA = "id int, text string"
 
@@ -67,6 +67,15 @@ def test_upserts_override_by_key_and_survive_compaction(keyed, rows):
     assert_rows(keyed.rows_for(rows((0, ""), (0, ""), (99, ""))), [(0, "step 5")])
 
 
+def test_a_filter_on_the_key_reaches_the_files_of_every_write(keyed, rows):
+    for text in "abc":
+        keyed.upsert(rows((1, text), (2, text)))
+    found = keyed.read().where("id = 1")
+    scans = [line for line in plan_of(found).splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(id,1)" in line for line in scans)
+    assert_rows(found, [(1, "c")])
+
+
 def test_merging_writes_only_the_rows_that_differ(spark, keyed, rows):
     keyed.merge(rows((1, "a"), (2, None)))
     keyed.merge(rows((1, "a"), (2, None)))
