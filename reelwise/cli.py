@@ -172,10 +172,10 @@ def _parser(jobs: dict[str, Callable], queries: dict[str, Callable]) -> argparse
     add("--out", required=True, help="folder of the results")
     add("--master", help="Spark master, unless spark-submit sets it")
     add("--model", help="saved model to use in place of the factor tables")
-    add("--rank", type=int, default=SERVING.rank)
-    add("--max-iter", type=int, default=SERVING.max_iter)
-    add("--reg-param", type=float, default=SERVING.reg_param)
-    add("--seed", type=int, default=SERVING.seed)
+    add("--rank", type=int, default=SERVING.rank, help="values per vector")
+    add("--max-iter", type=int, default=SERVING.max_iter, help="iterations of a fit")
+    add("--reg-param", type=float, default=SERVING.reg_param, help="regularization of a fit")
+    add("--seed", type=int, default=SERVING.seed, help="seed of a fit")
     add("--quota", type=int, default=GENRE_QUOTA, help="movies to collect per genre")
     add("--site", default=DEFAULT_SITE, help="how the urls of title pages start")
     add("--files-per-batch", type=int, help="most input files in one batch of a stream")

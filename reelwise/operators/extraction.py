@@ -87,10 +87,11 @@ def _extract_newest(fetches: DataFrame) -> DataFrame:
     paired = fetches.groupBy("external_id").agg(
         _newest("html", "title").alias("title_html"), _newest("html", "plot").alias("plot_html")
     )
-    sized = paired.withColumns(
-        {"title_page": F.octet_length("title_html"), "plot_page": F.octet_length("plot_html")}
+    # Like a field, a page that is missing shows as null.
+    marked = paired.withColumns(
+        {f"{k}_page": F.when(F.col(f"{k}_html").isNotNull(), True) for k in ("title", "plot")}
     )
-    return extract_fields(_with_title_fields(sized, "title_html"), PLOT_RULES, "plot_html")
+    return extract_fields(_with_title_fields(marked, "title_html"), PLOT_RULES, "plot_html")
 
 
 def extract_records(pages: DataFrame, site: str = urls.DEFAULT_SITE) -> DataFrame:

@@ -5,6 +5,7 @@ together, so a large group falls into consecutive slices. Tasks work on slices,
 row per group and slice has to meet the group's others.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -41,10 +42,11 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``position``, from 1 in the given order, and ``total``, the number of rows."""
     sliced = _sliced(rows, order)
+    # One count per slice is all that is collected. As JSON, the offsets make a single literal.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     slices = range(max(sizes, default=0) + 1)
     starts = list(accumulate((sizes.get(number, 0) for number in slices), initial=0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_slice")]
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_slice")]
     return sliced.select(
         *rows.columns,
         (start + F.col("_row") + 1).alias("position"),
