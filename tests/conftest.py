@@ -10,11 +10,12 @@ from reelwise.session import build_session
 from tests import awkward
 from tests.building import AS_IF_LARGE, write_inputs
 
-# The zone is far from UTC on purpose: no result may depend on it.
+# No result may depend on the time zone, and no plan may need a cross join, even on the way.
 SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.driver.memory": "4g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
