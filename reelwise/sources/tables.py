@@ -144,7 +144,8 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite ``rows``, which hold each key once and no null key."""
-        self.append(rows, label)
+        # A few changes often come from very many partitions; do not write a file for each.
+        self.append(rows.hint("rebalance", *self.keys), label)
         if len(self.folders()) > self.max_parts:
             self.replace(self.read())
 
@@ -159,7 +160,7 @@ class KeyedTable(StoredTable):
         Merging the same rows again therefore writes nothing.
         """
         if not self.exists():
-            self.upsert(rows)
+            self.replace(rows)
             return
         rows = checkpointed(rows.select(*self.columns))
         stored = checkpointed(self.rows_for(rows))
