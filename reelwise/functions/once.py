@@ -3,6 +3,8 @@
 The optimizer copies a column's expression into every filter on it, but not a generator's output.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,8 @@ def evaluated_once(value: Column) -> Column:
 def fields_evaluated_once(struct: Column) -> Column:
     """The fields of a struct, as separate columns."""
     return F.inline(F.array(struct))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` inside a larger expression, however often ``use`` refers to the value."""
+    return F.transform(F.array(value), lambda element: use(element))[0]
