@@ -61,25 +61,27 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that fire for the target examples, which should come in random order.
 
-    Learning stops at the first rule that covers fewer than ``min_support`` further targets, or is
-    right less often than ``min_precision`` on the examples that it was grown or pruned on.
+    A rule is refused if it covers fewer than ``min_support`` further targets, or is right less
+    often than ``min_precision`` on the examples that it was grown or pruned on. Another is then
+    grown without its leading statistic, and learning stops when none is left to try.
     """
-    rules, left = [], np.ones(len(is_target), bool)
+    rules, left, untried = [], np.ones(len(is_target), bool), dict(statistics)
     while (left & is_target).any():
         for_pruning = np.zeros(len(left), bool)
         for kind in (is_target, ~is_target):
             for_pruning[np.flatnonzero(left & kind)[2::3]] = True
-        grown = _grow(statistics, is_target, left & ~for_pruning, max_conditions)
+        grown = _grow(untried, is_target, left & ~for_pruning, max_conditions)
         if not grown:
             break
-        rule = _prune(grown, statistics, is_target, for_pruning)
+        rule = _prune(grown, statistics, (is_target - min_precision) * for_pruning)
         covered = left & rule.fires(statistics)
         parts = covered & for_pruning, covered & ~for_pruning
         is_precise = all(is_target[part].sum() >= min_precision * part.sum() for part in parts)
-        if not is_precise or is_target[covered].sum() < min_support:
-            break
-        rules.append(rule)
-        left &= ~covered
+        if is_precise and is_target[covered].sum() >= min_support:
+            rules.append(rule)
+            left, untried = left & ~covered, dict(statistics)
+        else:
+            del untried[grown[0].statistic]
     return rules
 
 
@@ -117,15 +119,8 @@ def _best_cut(
     return gains.max(), margin, Condition(name, above, float(inside + outside) / 2)
 
 
-def _prune(
-    conditions: tuple[Condition, ...], statistics: Statistics, is_target: np.ndarray, on: np.ndarray
-) -> Rule:
-    """Drop final conditions as far as the held-out examples show no loss in precision."""
-
-    def precision(rule: Rule) -> float:
-        covered = on & rule.fires(statistics)
-        return (is_target[covered].sum() + 1) / (covered.sum() + 2)
-
+def _prune(conditions: tuple[Condition, ...], statistics: Statistics, worth: np.ndarray) -> Rule:
+    """Drop final conditions as far as the ``worth`` of the held-out examples covered allows."""
     rules = [Rule(conditions[:length]) for length in range(1, len(conditions) + 1)]
-    tested = [rule for rule in rules[:-1] if (on & rule.fires(statistics)).any()]
-    return max([*tested, rules[-1]], key=precision)
+    supported = [rule for rule in rules[:-1] if worth[rule.fires(statistics)].sum() > 0]
+    return max([*supported, rules[-1]], key=lambda rule: worth[rule.fires(statistics)].sum())

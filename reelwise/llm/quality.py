@@ -19,9 +19,11 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
+# A flagged term is in this many toxic examples and this share of them, and nearly only in those.
+_MIN_TERM_EXAMPLES, _MIN_TERM_SHARE, _MIN_TERM_PURITY = 6, 0.02, 0.95
 _MAX_FLAGGED_TERMS = 1000
-# A rule must account for this share of the unwanted examples, or it is taken to fit noise.
-_MIN_RULE_SHARE = 0.01
+# A rule that accounts for fewer of the unwanted examples is taken to fit noise.
+_MIN_RULE_EXAMPLES, _MIN_RULE_SHARE = 4, 0.01
 
 
 class QualityRules(NamedTuple):
@@ -51,7 +53,7 @@ def learn_quality_rules(
     )
     table = np.array([row[1:] for row in sorted(rows)], float).reshape(-1, len(named) + 1)
     is_unwanted, values = table[:, 0] > 0, dict(zip(named, table[:, 1:].T, strict=True))
-    min_support = max(2, int(_MIN_RULE_SHARE * is_unwanted.sum()))
+    min_support = max(_MIN_RULE_EXAMPLES, int(_MIN_RULE_SHARE * is_unwanted.sum()))
     return QualityRules(learn_rules(values, is_unwanted, min_support=min_support), flagged_terms)
 
 
@@ -100,22 +102,23 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 def _toxic_terms(examples: DataFrame) -> list[str]:
     """The terms that occur in many toxic examples and in hardly any others.
 
-    Near copies would vouch for each other's rare words. They mostly agree in the smallest hash of
-    their terms, so one example is counted for each such hash.
+    Near copies would vouch for each other's rare words. They mostly agree in the two smallest
+    hashes of their terms, so one example is counted for each such pair.
     """
+    own_terms = evaluated_once(F.array_distinct(terms(F.col("text"))))
     distinct = checkpointed(
         examples.dropna(subset=["toxic", "text"])
-        .select("draw", "toxic", evaluated_once(F.array_distinct(terms(F.col("text")))).alias("terms"))
+        .select("draw", "toxic", own_terms.alias("terms"))
         .groupBy(F.slice(F.sort_array(F.transform("terms", lambda term: F.hash(term))), 1, 2))
         .agg(F.min(F.struct("draw", "toxic", "terms")).alias("first"))
         .select("first.toxic", "first.terms")
     )
-    needed = max(4, 0.02 * distinct.where("toxic").count())
+    needed = max(_MIN_TERM_EXAMPLES, _MIN_TERM_SHARE * distinct.where("toxic").count())
     chosen = (
         distinct.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("examples"))
-        .where((F.col("toxic") >= needed) & (F.col("toxic") >= 0.95 * F.col("examples")))
+        .where(F.col("toxic") >= F.greatest(F.lit(needed), _MIN_TERM_PURITY * F.col("examples")))
         .orderBy(F.desc("toxic"), "term")
         .limit(_MAX_FLAGGED_TERMS)
     )
