@@ -20,6 +20,9 @@ MAX_ORDER = 6
 _SYMBOL_BITS = 9
 _EDGE = _SYMBOLS = 257
 
+# How many sightings go to the shorter context for each distinct symbol after a longer one. With the
+# usual 1, random ids in rarely seen contexts would drown the rest of a URL.
+_ESCAPE_WEIGHT = 8
 _SLICE_BYTES = 1 << 19
 _COUNTS = pa.schema({"rejected": pa.bool_(), "gram": pa.int64(), "count": pa.int64()})
 _SCORE = pa.schema({"score": pa.float64()})
@@ -66,7 +69,7 @@ def fit_models(examples: DataFrame, order: int = 4, max_grams: int = 1_000_000)
         map_batches(examples.select("text", "rejected"), count_grams, _COUNTS)
         .groupBy("rejected", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("share", F.col("count") / F.sum(F.col("count") + 1).over(context))
+        .withColumn("share", F.col("count") / F.sum(F.col("count") + _ESCAPE_WEIGHT).over(context))
         .withColumn("magnitude", F.floor(4 * F.log2("count")))
     )
     # Whole classes of about equal count are kept, commonest first, for as long as they fit.
