@@ -222,6 +222,7 @@ def _probe_at_shards(
         .withColumn("shard", F.pmod("high", F.lit(index.shard_count)))
         .join(broadcast_if_small(shards.select("shard", "copies")), "shard")
         .withColumn("copy", hash_bucket(F.col("copies"), *ROW_KEY, "line"))
+        .drop("copies")
     )
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
