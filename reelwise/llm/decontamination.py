@@ -115,7 +115,7 @@ def _search(rows: DataFrame, items: pa.Table, window: int, shard_bytes: int) ->
 
         hits = [merge_spans(spans) for spans in hits]
         n_hit = [sum(end - start for start, end in spans) for spans in hits]
-        in_bytes = [[_bytes_of(words, row, *span) for span in hits[row]] for row in range(len(hits))]
+        in_bytes = [_in_bytes(words, row, spans) for row, spans in enumerate(hits)]
         return np.diff(words.offsets), n_hit, [sorted(ids) for ids in item_ids], hits, in_bytes
 
     return add_columns(rows, search_shard, _FINDINGS, size=shard_bytes)
@@ -133,17 +133,19 @@ def _occurrences(words: Words, phrases: _Phrases) -> Iterator[tuple[np.ndarray,
 
     # Equal phrases have the same rows, and are located once.
     owners: dict[tuple[int, ...], set] = {}
-    found = np.column_stack([first_rows, counts, lengths, stretch_of(phrases.words.offsets, starts)])
+    items = stretch_of(phrases.words.offsets, starts)
+    found = np.column_stack([first_rows, counts, lengths, items])
     for *phrase, item in found[counts > 0].tolist():
         owners.setdefault(tuple(phrase), set()).add(phrases.item_ids[item])
     first_rows, counts, lengths = np.array(list(owners), np.int64).reshape(-1, 3).T
     positions = index.locate(ranges(first_rows, counts))
     positions -= stretch_of(words.offsets + np.arange(len(words.offsets)), positions)
-    bounds = offsets_of(counts)
-    for number, item_ids in enumerate(owners.values()):
-        yield positions[bounds[number] : bounds[number + 1]], int(lengths[number]), item_ids - {None}
+    by_phrase = np.split(positions, np.cumsum(counts))
+    for own, length, item_ids in zip(by_phrase, lengths, owners.values()):
+        yield own, int(length), item_ids - {None}
 
 
-def _bytes_of(words: Words, row: int, start: int, end: int) -> tuple[int, int]:
-    first, base = words.offsets[row], words.text_starts[row]
-    return int(words.starts[first + start] - base), int(words.ends[first + end - 1] - base)
+def _in_bytes(words: Words, row: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    starts, ends = words.starts[words.offsets[row] :], words.ends[words.offsets[row] :]
+    base = words.text_starts[row]
+    return [(int(starts[start] - base), int(ends[end - 1] - base)) for start, end in spans]

@@ -49,7 +49,7 @@ class FmIndex:
         transformed = np.empty_like(text)
         transformed[rows] = np.roll(text, 1)
         self._tree = WaveletTree(transformed, bits)
-        self._size = len(text)
+        self._size, self._largest = len(text), text.max()
 
         is_sampled = np.zeros(len(text), bool)
         is_sampled[rows[::sample_every]] = True
@@ -65,7 +65,7 @@ class FmIndex:
         while len(pending):
             matched += 1
             symbol = symbols[starts[pending] + lengths[pending] - matched]
-            bounds = np.stack([low[pending], high[pending]])
+            bounds = np.stack([low[pending], high[pending]]) * (symbol <= self._largest)
             low[pending], high[pending] = self._tree.descend(bounds, symbol)
             pending = pending[(low[pending] < high[pending]) & (lengths[pending] > matched)]
         return low, high - low
@@ -76,5 +76,6 @@ class FmIndex:
         while len(pending):
             is_known = self._sampled.get(rows)
             positions[pending[is_known]] = self._samples[self._sampled.rank(rows[is_known])] + steps
-            pending, rows, steps = pending[~is_known], self._tree.descend(rows[~is_known]), steps + 1
+            pending, rows = pending[~is_known], self._tree.descend(rows[~is_known])
+            steps += 1
         return positions
