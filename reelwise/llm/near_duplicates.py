@@ -129,8 +129,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     # The original of many edited copies shares more buckets with them than they do with each other.
-    centrality = F.sum("size").over(Window.partitionBy("node"))
-    members = checkpointed(skew_join(banded, sizes, ["bucket"]).withColumn("centrality", centrality))
+    centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
+    members = checkpointed(skew_join(banded, sizes, ["bucket"]).select("*", centrality))
     leaders = members.groupBy("bucket").agg(
         F.max(F.struct("centrality", "node"))["node"].alias("leader")
     )
@@ -162,7 +162,8 @@ def _links_to_leaders(
         for batch in batches:
             is_equal = _registers(batch["left_registers"]) == _registers(batch["right_registers"])
             sizes = (batch[f"{side}_n_shingles"].to_numpy() for side in LINKS.names)
-            yield batch.select(LINKS.names).filter(similarity.is_plausible(is_equal, *sizes)).columns
+            is_plausible = similarity.is_plausible(is_equal, *sizes)
+            yield batch.select(LINKS.names).filter(is_plausible).columns
 
     def confirm(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "left_text", "right_text"):
@@ -225,12 +226,13 @@ def _links_in_tiles(
 
     def confirm(tile: pa.Table) -> pa.Table:
         texts = (batch["text"] for batch in slices(tile.to_batches(), "text"))
-        sets = [members for part in texts for members in shingle_sets(part, similarity.shingle_words)]
+        sets = [own for part in texts for own in shingle_sets(part, similarity.shingle_words)]
         groups, links = tile["component"].to_numpy().copy(), []
         for member, partners in _plausible_partners(tile, similarity):
             for partner in partners.tolist():
                 left, right = groups[[member, partner]].tolist()
-                if left != right and is_similar(sets[member], sets[partner], similarity.min_percent):
+                pair = sets[member], sets[partner]
+                if left != right and is_similar(*pair, similarity.min_percent):
                     links.append({"left": left, "right": right})
                     groups[groups == right] = left
         return pa.Table.from_pylist(links, LINKS)

@@ -1,7 +1,7 @@
 """Dealing documents to shards of bounded size, by extendible hashing.
 
-A shard holds the rows whose key's hash begins with a given prefix. All rows start in one bucket, and
-only a bucket over the byte limit splits on one more bit. A growing corpus therefore splits the
+A shard holds the rows whose key's hash begins with a given prefix. All rows start in one bucket,
+and only a bucket over the byte limit splits on one more bit. A growing corpus therefore splits the
 shards that it overfills and moves no other row. See Fagin et al., "Extendible hashing" (1979).
 """
 
@@ -17,6 +17,7 @@ from reelwise.workspace import checkpointed
 
 SHARD_BYTES = 16 << 20
 
+_BUCKET = "struct<depth: int, _prefix: bigint, shard_bytes: bigint>"
 _HASH_BITS = 60
 # One aggregation gives the sizes for this many successive splits.
 _BITS_PER_PASS = 10
@@ -74,7 +75,7 @@ def _sizes(rows: DataFrame) -> DataFrame:
 
 
 def _split_buckets(sizes: DataFrame, max_bytes: int) -> DataFrame:
-    """``depth``, ``_prefix`` and ``shard_bytes`` of each bucket that has rows and need not split."""
+    """``depth``, ``_prefix`` and ``shard_bytes`` of each final bucket that has rows."""
     finished = []
     for top in range(0, _HASH_BITS, _BITS_PER_PASS):
         bottom, cell = top + _BITS_PER_PASS, F.col("cell")
@@ -91,8 +92,8 @@ def _split_buckets(sizes: DataFrame, max_bytes: int) -> DataFrame:
             prefix = _prefix(cell, depth, bottom)
             bucket = Window.partitionBy("origin", prefix)
             n_bytes, n_hashes = F.sum("n_bytes").over(bucket), F.sum("n_hashes").over(bucket)
-            fields = F.lit(depth).alias("depth"), prefix.alias("_prefix"), n_bytes.alias("shard_bytes")
-            options.append(F.when((n_bytes <= max_bytes) | (n_hashes == 1), F.struct(*fields)))
+            described = F.struct(F.lit(depth), prefix, n_bytes).cast(_BUCKET)
+            options.append(F.when((n_bytes <= max_bytes) | (n_hashes == 1), described))
         cells = checkpointed(cells.select(cell, F.coalesce(*options).alias("bucket")))
 
         finished.append(cells.dropna(subset="bucket").select("bucket.*"))

@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from reelwise.llm.arrays import run_starts
 from reelwise.llm.batches import Batches, Columns, binary_array, map_batches, slices
 from reelwise.llm.tokens import END_ID, ID_TYPE, Encode, task_encoder
+from reelwise.sources.files import SharedPath
 from reelwise.sources.inputs import from_records
 from reelwise.workspace import task_count
 
@@ -47,7 +48,7 @@ def write_token_files(
     come last. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
-    folder = _qualified(spark, location)
+    folder = SharedPath(spark, location).uri()
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
     id_bytes = 2 if largest_id < 1 << 16 else 4
 
@@ -71,7 +72,7 @@ def read_manifest(spark: SparkSession, location: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` in the whole dataset, ``n_tokens`` and ``ids``."""
-    folder = _qualified(spark, location)
+    folder = SharedPath(spark, location).uri()
 
     def read(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -131,9 +132,3 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(use_mmap=True), rest
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
-
-
-def _qualified(spark: SparkSession, location: str) -> str:
-    """The location with the scheme that Spark would give it, so that tasks mean the same place."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
