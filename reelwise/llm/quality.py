@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.draws import uniform_draw
 from reelwise.functions.once import evaluated_once
 from reelwise.llm.decision_lists import Rule, first_fired, learn_rules
 from reelwise.llm.tables import set_aside
@@ -81,18 +82,19 @@ def _fails_base() -> Column:
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     is_toxic = F.max("toxic") == 1
-    drawn = (
+    labelled = checkpointed(
         labels.groupBy("doc_id")
         .agg(
             is_toxic.alias("toxic"),
             ((F.min("quality") == 0) | is_toxic.eqNullSafe(True)).alias("unwanted"),
         )
         .dropna(subset=["doc_id", "unwanted"])
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_examples)
+        .join(docs.select("doc_id").distinct(), "doc_id")
+        .withColumn("draw", uniform_draw("example", 0, ["doc_id"]))
     )
+    # The lowest draws are sorted out in one task, so only about twice as many are sent there.
+    share = (2 * max_examples + 100) / max(1, labelled.count())
+    drawn = labelled.where(F.col("draw") < share).orderBy("draw").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     # Rows that share an id give one example.
     examples = texts.groupBy(*drawn.columns).agg(F.max("text").alias("text"))
