@@ -4,9 +4,12 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 BROADCAST_BYTES = 16 << 20
 _KEY_HASH = "_key_hash"
+_WORD_BYTES, _WORDS_AROUND_A_ROW = 8, 3
+_ONE_WORD = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def skew_join(
@@ -27,9 +30,13 @@ def skew_join(
     )
 
 
-def _is_small(rows: DataFrame, max_bytes: int) -> bool:
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows take at most ``max_bytes``. Values are measured only if the rows are few."""
+    size = rows.count() * _WORD_BYTES * (len(rows.columns) + _WORDS_AROUND_A_ROW)
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, _ONE_WORD)]
+    if varying and 0 < size <= max_bytes:
+        size += rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0]
+    return size <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -38,7 +45,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     Adaptive execution reaches the same verdict only after it has shuffled the other side, so
     measuring first pays where that side is large. ``rows`` should be cheap to read twice.
     """
-    return F.broadcast(rows) if _is_small(rows, max_bytes) else rows
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
 def rows_with_keys(
@@ -49,7 +56,7 @@ def rows_with_keys(
     If the wanted keys are measured as small, the table is filtered where it lies.
     """
     wanted = wanted.select(*keys)
-    if _is_small(wanted, max_bytes):
+    if is_small(wanted, max_bytes):
         return table.join(F.broadcast(wanted), list(keys), "left_semi")
     return skew_join(table, wanted.distinct(), keys, "left_semi")
 

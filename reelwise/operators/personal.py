@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.browse import overlay_stars, paginate
-from reelwise.operators.joins import lookup, skew_join, with_totals
+from reelwise.operators.joins import lookup, rows_with_keys, skew_join, with_totals
 from reelwise.operators.lists import describe_lists
 from reelwise.operators.ordering import Order, number_within, top_per_group
 
@@ -13,17 +13,26 @@ def _best_first() -> Order:
     return [F.desc("rating"), "movie_id"]
 
 
+def _listed(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    return rows_with_keys(ratings.select("user_id", "movie_id", "rating"), movies, ["movie_id"])
+
+
+def _described(ratings: DataFrame, place: str, movies: DataFrame) -> DataFrame:
+    """Titles are joined last, so that no sort carries them."""
+    described = skew_join(ratings, movies, ["movie_id"])
+    return described.select("user_id", place, "movie_id", "rating", "title", "genres")
+
+
 def top_rated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` highest ratings of listed movies, with title and genres."""
-    best = top_per_group(skew_join(ratings, movies, ["movie_id"]), ["user_id"], _best_first(), k)
-    return best.select("user_id", "rank", "movie_id", "rating", "title", "genres")
+    best = top_per_group(_listed(ratings, movies), ["user_id"], _best_first(), k)
+    return _described(best, "rank", movies)
 
 
 def user_history(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The given users' ratings of listed movies, numbered best first however many they are."""
-    own = lookup(ratings.select("user_id", "movie_id", "rating"), "user_id", users)
-    numbered = number_within(skew_join(own, movies, ["movie_id"]), ["user_id"], _best_first())
-    return numbered.select("user_id", "position", "movie_id", "rating", "title", "genres")
+    own = lookup(_listed(ratings, movies), "user_id", users)
+    return _described(number_within(own, ["user_id"], _best_first()), "position", movies)
 
 
 def _section(rows: DataFrame, name: str, position: str, value: str) -> DataFrame:
@@ -51,16 +60,20 @@ def user_report(
     return rated.union(_recommended(users, lists, movies))
 
 
-def home_pages(
-    users: DataFrame, live: DataFrame, lists: DataFrame, movies: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    """Each user's home page: a ``shelf`` with their stars, and what is ``recommended`` to them.
+def shelves(users: DataFrame, live: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each user's ``shelf``: the catalog's first page, with their stars.
 
-    The shelf is the catalog's first page. It reaches the users as a single value, not by a join.
+    That page reaches the users as a single value, not by a join.
     """
     in_order = F.sort_array(F.collect_list(F.struct("movie_id", "title", "genres")))
     shelf = paginate(catalog).agg(in_order.alias("shelf"))
     slots = with_totals(users, shelf).select("*", F.posexplode("shelf").alias("index", "movie"))
     shown = slots.select("user_id", (F.col("index") + 1).alias("position"), "movie.*")
-    starred = _section(overlay_stars(shown, live), "shelf", "position", "stars")
-    return starred.drop("genres").union(_recommended(users, lists, movies).drop("genres"))
+    return _section(overlay_stars(shown, live), "shelf", "position", "stars").drop("genres")
+
+
+def home_pages(
+    users: DataFrame, live: DataFrame, lists: DataFrame, movies: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Each user's home page: their ``shelf``, and what is ``recommended`` to them."""
+    return shelves(users, live, catalog).union(_recommended(users, lists, movies).drop("genres"))

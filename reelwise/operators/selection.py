@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.text import NO_GENRES, first_genre
 from reelwise.functions.urls import DEFAULT_SITE, plot_url, title_url
+from reelwise.operators.joins import rows_with_keys
 from reelwise.operators.ordering import top_per_group
+from reelwise.workspace import checkpointed
 
 GENRE_QUOTA = 48
 
@@ -42,14 +44,15 @@ def wanted_ids(movies: DataFrame, links: DataFrame, quota: int = GENRE_QUOTA) ->
 def plan_fetches(wanted: DataFrame, pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """Both urls of each wanted id; one ``is_due`` unless its newest fetch brought a page."""
     external_id = F.col("external_id")
-    urls = wanted.select(
+    urls = checkpointed(wanted).select(
         external_id,
         title_url(external_id, site).alias("title"),
         plot_url(external_id, site).alias("plot"),
     ).unpivot("external_id", None, "page_kind", "url")
     succeeded = F.col("http_status").eqNullSafe(200) & F.col("html").isNotNull()
+    fetch = F.struct("fetched_at", "page_id", succeeded.alias("ok")).alias("fetch")
     fetches = (
-        pages.select("url", F.struct("fetched_at", "page_id", succeeded.alias("ok")).alias("fetch"))
+        rows_with_keys(pages.select("url", fetch), urls, ["url"])
         .groupBy("url")
         .agg(F.count("*").alias("fetch_count"), (~F.max("fetch")["ok"]).alias("is_due"))
     )
