@@ -1,25 +1,36 @@
 """The one-line JSON text in which the collector hands a record to its store."""
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from reelwise import schemas
+from reelwise.functions.once import bound
 
+_ESCAPE_OR_PLAIN = r"\\u....|\\.|[^\\]++"
 
-def _dump(records: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(record) for record in records.to_pylist()], pa.string())
 
+def _encode_string(value: Column) -> Column:
+    """A JSON string or null. Spark's own writer has upper-case escapes and none for U+007F."""
 
-def encode_record(record: Column) -> Column:
-    """A struct as pure-ASCII JSON with explicit nulls and a space after each comma and colon.
+    def lower_escape(token: Column) -> Column:
+        return F.when(token.startswith(r"\u"), F.lower(token)).otherwise(token)
+
+    def lower_escapes(text: Column) -> Column:
+        lowered = F.transform(F.regexp_extract_all(text, F.lit(_ESCAPE_OR_PLAIN), 0), lower_escape)
+        return F.when(text.contains(r"\u"), F.array_join(lowered, "")).otherwise(text)
 
-    ``to_json`` writes neither those spaces nor lower-case escapes, hence the Python encoder.
-    """
-    return F.arrow_udf(_dump, StringType())(record)
+    listed = F.to_json(F.array(value), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    text = bound(F.btrim(listed, F.lit("[]")), lower_escapes)
+    return F.replace(text, F.lit("\x7f"), F.lit(r"\u007f"))
+
+
+def encode_record(record: Column) -> Column:
+    """A record as pure-ASCII JSON with explicit nulls and a space after each comma and colon."""
+    genres = F.array_join(F.transform(record["genres"], _encode_string), ", ")
+    values = {name: _encode_string(record[name]) for name in schemas.RECORD_FIELDS[:-1]}
+    values["genres"] = F.coalesce(F.concat(F.lit("["), genres, F.lit("]")), F.lit("null"))
+    members = [F.concat(F.lit(f'"{name}": '), value) for name, value in values.items()]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
 
 
 def decode_record(text: Column) -> Column:

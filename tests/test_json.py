@@ -2,12 +2,27 @@
 
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from reelwise.operators.catalog import encode_records
 from reelwise.queries.metadata import encode_metadata_json
+from reelwise.schemas import RECORD_FIELDS
 from reelwise.sources.inputs import read_input
 from reelwise.sources.json_files import read_json_arrays, write_json_arrays
 from tests.building import record, stored_rows, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
+
+TRICKY = st.sampled_from([*'\\"/[]\x00\x1f\x7f\x80\b\f\u2028🎬', "u00E9", "null", ", "])
+VALUES = st.none() | st.lists(TRICKY | st.text(max_size=3), max_size=6).map("".join)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=12)
+@given(st.lists(st.tuples(*[VALUES] * 7, st.none() | st.lists(VALUES, max_size=3)), min_size=8))
+def test_the_text_equals_that_of_pythons_encoder_without_running_python(spark, records):
+    encoded = encode_records(table(spark, "scraped_records", [(0, *values) for values in records]))
+    assert_rows(encoded, [(0, json.dumps(dict(zip(RECORD_FIELDS, values)))) for values in records])
+    assert "EvalPython" not in plan_of(encoded)
 
 
 def test_the_text_is_spaced_ascii_with_explicit_nulls(spark):
