@@ -4,10 +4,13 @@ Stored pages are not well-formed XML, and patterns cannot tell where a ``div`` w
 in it ends, so each page goes through the standard library's HTML reader, in Arrow batches.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from html.parser import HTMLParser
+from operator import and_, or_
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,14 +19,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # From the HTML standard: tags without content, tags whose content is not text, tags that hold
-# list items, and tags that end an open paragraph.
+# list items, headings, tags that hold XML, and tags that end an open paragraph.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CODE_TAGS = frozenset("script style".split())
 _LIST_TAGS = frozenset("menu ol ul".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FOREIGN_TAGS = frozenset("math svg".split())
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()
 )
+# Python refuses to read a number of thousands of digits. Any code of eight is beyond Unicode.
+_LONG_CHARACTER_CODE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -84,7 +91,7 @@ class _Page(HTMLParser):
         self.texts: list[str] = []
         self.unclosed: list[_Element] = []
         self.unclosed_tags: Counter[str] = Counter()
-        self.feed(html)
+        self.feed(_LONG_CHARACTER_CODE.sub(r"&#\1", html))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,6 +99,8 @@ class _Page(HTMLParser):
             self.handle_endtag("p")
         if tag == "li" and self._in_list_item():
             self.handle_endtag("li")
+        if tag in _HEADING_TAGS and self.unclosed and self.unclosed[-1].tag in _HEADING_TAGS:
+            self.handle_endtag(tag)
         attributes = {name: value or "" for name, value in reversed(attrs)}
         element = _Element(tag, attributes, len(self.elements) + 1, len(self.texts))
         self.elements.append(element)
@@ -100,12 +109,21 @@ class _Page(HTMLParser):
         if tag in _VOID_TAGS:
             self.handle_endtag(tag)
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """A slash at the end of a start tag means nothing, except in embedded XML."""
+        self.handle_starttag(tag, attrs)
+        if any(self.unclosed_tags[foreign] for foreign in _FOREIGN_TAGS):
+            self.handle_endtag(tag)
+        elif tag in _CODE_TAGS:
+            self.set_cdata_mode(tag)
+
     def handle_endtag(self, tag: str) -> None:
-        while self.unclosed_tags[tag]:
+        closes = _HEADING_TAGS if tag in _HEADING_TAGS else (tag,)
+        while any(map(self.unclosed_tags.get, closes)):
             element = self.unclosed.pop()
             self.unclosed_tags[element.tag] -= 1
             element.inner_end, element.text_end = len(self.elements), len(self.texts)
-            if element.tag == tag:
+            if element.tag in closes:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -143,15 +161,20 @@ class _Page(HTMLParser):
 
 
 def _fields(html: str | None, rules: Sequence[Rule]) -> tuple:
-    try:
-        return tuple(map(_Page(html or "").field, rules))
-    except ValueError:
-        # The reader gives up on character codes that are thousands of digits long.
-        return (None,) * len(rules)
+    return (None,) * len(rules) if html is None else tuple(map(_Page(html).field, rules))
+
+
+def _has_tags_of(rule: Rule, html: Column) -> Column:
+    needed = rule.within if rule.pick == "all" else (rule.element, *rule.within)
+    has_tag = (html.rlike(rf"(?iu)<\Q{selector.tag}\E") for selector in needed)
+    return reduce(and_, has_tag, F.lit(True))
 
 
 def page_fields(html: Column, rules: Sequence[Rule]) -> Column:
-    """A struct with one field per rule. A null or unreadable page has none of them."""
+    """A struct with one field per rule. A null page has none of them.
+
+    Nor has a page that lacks a tag of every rule, which therefore never leaves the JVM.
+    """
     spark_type = StructType(
         [
             StructField(rule.name, ArrayType(StringType()) if rule.pick == "all" else StringType())
@@ -163,4 +186,5 @@ def page_fields(html: Column, rules: Sequence[Rule]) -> Column:
     def extract(texts: pa.Array) -> pa.Array:
         return pa.array([_fields(text.as_py(), rules) for text in texts], arrow_type)
 
-    return F.arrow_udf(extract, spark_type)(html)
+    may_match = reduce(or_, (_has_tags_of(rule, html) for rule in rules))
+    return F.arrow_udf(extract, spark_type)(F.when(may_match, html))

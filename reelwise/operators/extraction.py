@@ -9,8 +9,9 @@ from reelwise.functions import urls
 from reelwise.functions.markup import Rule, Selector, page_fields
 from reelwise.functions.once import fields_evaluated_once
 from reelwise.operators.catalog import is_complete
-from reelwise.operators.joins import rows_with_keys
+from reelwise.operators.joins import is_small, rows_with_keys
 from reelwise.schemas import RECORD_FIELDS
+from reelwise.sources.inputs import spread
 from reelwise.workspace import checkpointed
 
 # Where the outside site shows each field.
@@ -45,9 +46,8 @@ def extract_fields(pages: DataFrame, rules: Sequence[Rule], html: str = "html")
     return pages.select("*", fields_evaluated_once(page_fields(F.col(html), rules))).drop(html)
 
 
-def _with_title_fields(pages: DataFrame, html: str = "html") -> DataFrame:
-    fields = extract_fields(pages, TITLE_RULES, html)
-    return fields.withColumn("poster", urls.last_srcset_url(F.col("poster")))
+def _with_fields(pages: DataFrame, rules: Sequence[Rule] = TITLE_RULES + PLOT_RULES) -> DataFrame:
+    return extract_fields(pages, rules).withColumn("poster", urls.last_srcset_url(F.col("poster")))
 
 
 def _pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
@@ -58,7 +58,7 @@ def _pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
 
 def extract_title_pages(pages: DataFrame) -> DataFrame:
     """The six fields of every fetch of a title page."""
-    return _with_title_fields(_pages_of_kind(pages, "title"))
+    return _with_fields(_pages_of_kind(pages, "title"), TITLE_RULES)
 
 
 def extract_plot_pages(pages: DataFrame) -> DataFrame:
@@ -73,6 +73,7 @@ def _site_fetches(pages: DataFrame, site: str) -> DataFrame:
         urls.id_on_site(url, site).alias("external_id"),
         urls.page_kind(url).alias("kind"),
         F.struct("fetched_at", "page_id").alias("recency"),
+        "page_id",
         "html",
     )
     return fetches.where(F.col("external_id").isNotNull())
@@ -82,16 +83,29 @@ def _newest(value: Column | str, kind: str) -> Column:
     return F.max_by(value, F.when(F.col("kind") == kind, F.col("recency")))
 
 
-def _extract_newest(fetches: DataFrame) -> DataFrame:
-    """Per id, the fields of its two newest pages. Older fetches are dropped unread."""
-    paired = fetches.groupBy("external_id").agg(
-        _newest("html", "title").alias("title_html"), _newest("html", "plot").alias("plot_html")
-    )
+def _newest_fields() -> list[Column]:
+    fields = _newest(F.struct(*TITLE_FIELDS), "title").alias("fields")
+    return [fields, _newest("summary", "plot").alias("summary")]
+
+
+def _extract_newest(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Per id, or at least per ``wanted`` id, the fields of its two newest pages.
+
+    Pages are read where they lie, and only their fields are grouped. The newest are first picked
+    from narrow columns; if they are few enough to broadcast, all others are dropped unread.
+    """
+    narrow = fetches.drop("html")
+    if wanted is not None:
+        narrow = rows_with_keys(narrow, wanted, ["external_id"])
+    newest = narrow.groupBy("external_id", "kind").agg(F.max("recency").alias("newest"))
+    newest = checkpointed(newest.select("newest.page_id"))
+    if is_small(newest):
+        fetches = fetches.join(F.broadcast(newest), "page_id", "left_semi")
     # Like a field, a page that is missing shows as null.
-    marked = paired.withColumns(
-        {f"{k}_page": F.when(F.col(f"{k}_html").isNotNull(), True) for k in ("title", "plot")}
-    )
-    return extract_fields(_with_title_fields(marked, "title_html"), PLOT_RULES, "plot_html")
+    marked = spread(fetches).withColumn("page", F.when(F.col("html").isNotNull(), True))
+    pages = [_newest("page", kind).alias(f"{kind}_page") for kind in ("title", "plot")]
+    grouped = _with_fields(marked).groupBy("external_id").agg(*_newest_fields(), *pages)
+    return grouped.select("*", "fields.*")
 
 
 def extract_records(pages: DataFrame, site: str = urls.DEFAULT_SITE) -> DataFrame:
@@ -104,7 +118,7 @@ def attempt_records(
 ) -> DataFrame:
     """Per wanted id, the fields of its newest pages and the first thing ``missing``, if any."""
     wanted = checkpointed(wanted)
-    found = _extract_newest(rows_with_keys(_site_fetches(pages, site), wanted, ["external_id"]))
+    found = _extract_newest(_site_fetches(pages, site), wanted)
     missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in _REQUIREMENTS])
     attempts = wanted.join(found, "external_id", "left")
     return attempts.select(*RECORD_FIELDS, missing.alias("missing"))
@@ -130,14 +144,10 @@ def last_good_records(pages: DataFrame, site: str = urls.DEFAULT_SITE) -> DataFr
     is_title = F.col("kind") == "title"
     is_good = F.when(is_title, is_complete(TITLE_FIELDS)).otherwise(is_complete(["summary"]))
     return (
-        extract_fields(fetches, TITLE_RULES + PLOT_RULES)
-        .withColumn("poster", urls.last_srcset_url(F.col("poster")))
+        _with_fields(fetches)
         .where(is_good)
         .groupBy("external_id")
-        .agg(
-            _newest(F.struct(*TITLE_FIELDS), "title").alias("fields"),
-            _newest("summary", "plot").alias("summary"),
-        )
+        .agg(*_newest_fields())
         .where(is_complete(["fields", "summary"]))
         .select("external_id", "fields.*", "summary")
         .select(*RECORD_FIELDS)
