@@ -1,15 +1,13 @@
 """Loading delivered CSV files into typed tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise import schemas
 from reelwise.operators.joins import rows_with_keys
-from reelwise.sources.csv_files import LAYOUTS, data_lines, layout_schema, parse_lines
+from reelwise.sources.csv_files import LAYOUTS, layout_schema, parse_all_kinds
 from reelwise.sources.tables import StoredTable
-from reelwise.workspace import checkpointed
+from reelwise.workspace import new_folder
 
 _ORIGIN = ["line_id", "file_name", "line_no"]
 
@@ -41,11 +39,14 @@ def load_csv_batches(lines: DataFrame, folder: str) -> DataFrame:
     twice. For a folder of files, get ``lines`` from ``read_csv_lines``.
     """
     spark, quarantine = lines.sparkSession, quarantine_table(lines.sparkSession, folder)
-    is_sound = F.col("reason").isNull()
-    rejected = []
+    # One pass sorts the lines by the table that they go to, and each table reads only its own.
+    target = F.when(F.col("reason").isNull(), F.col("kind")).otherwise("quarantine")
+    parsed = parse_all_kinds(lines).withColumn("target", target)
+    staging = new_folder(spark, "lines")
+    parsed.write.partitionBy("target").parquet(staging)
+    staged = spark.read.schema(parsed.schema).parquet(staging)
     for kind in LAYOUTS:
-        parsed = checkpointed(parse_lines(data_lines(lines, kind), kind))
-        _append_new_lines(loaded_table(spark, folder, kind), parsed.where(is_sound))
-        rejected.append(parsed.where(~is_sound).select(*quarantine.columns))
-    _append_new_lines(quarantine, reduce(DataFrame.union, rejected))
+        rows = staged.where(F.col("target") == kind).select(f"{kind}.*", *_ORIGIN)
+        _append_new_lines(loaded_table(spark, folder, kind), rows)
+    _append_new_lines(quarantine, staged.where(F.col("target") == "quarantine"))
     return quarantine.read()

@@ -7,6 +7,8 @@ lines are therefore read as text and taken apart with built-in string functions.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,35 +72,61 @@ def split_record(line: Column) -> Column:
     )
 
 
+def _with_texts(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_texts", evaluated_once(split_record(F.col("line_text"))))
+
+
+def _values(kind: str) -> Column:
+    fields = enumerate(LAYOUTS[kind].items())
+    return F.struct(*[field.parse(F.get("_texts", i)).alias(name) for i, (name, field) in fields])
+
+
+def _reason(kind: str, values: Column) -> Column:
+    layout, texts = LAYOUTS[kind], F.col("_texts")
+    reason = F.when(texts.isNull(), "quoting").when(F.size(texts) != len(layout), "field_count")
+    for name, field in layout.items():
+        if field.rejection:
+            reason = reason.when(values[name].isNull(), field.rejection)
+    return reason
+
+
 def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Add the typed fields of ``line_text`` and ``reason``, which is null for a sound line.
 
     Otherwise it is the first that applies of ``quoting``, ``field_count``, ``id`` and ``rating``.
     """
-    layout = LAYOUTS[kind]
-    texts = F.col("_texts")
-    values = [layout[name].parse(F.get(texts, i)).alias(name) for i, name in enumerate(layout)]
-    reason = F.when(texts.isNull(), "quoting").when(F.size(texts) != len(layout), "field_count")
-    for name, field in layout.items():
-        if field.rejection:
-            reason = reason.when(F.col(name).isNull(), field.rejection)
     return (
-        lines.withColumn("_texts", evaluated_once(split_record(F.col("line_text"))))
-        .select("*", fields_evaluated_once(F.struct(*values)))
-        .withColumn("reason", reason)
+        _with_texts(lines)
+        .select("*", fields_evaluated_once(_values(kind)))
+        .withColumn("reason", _reason(kind, F.struct(*LAYOUTS[kind])))
         .drop("_texts")
     )
 
 
-def data_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """The lines of one kind of file, without headers and empty lines."""
-    return lines.where(
-        F.col("file_name").endswith(f"/{kind}.csv")
-        & (F.col("line_no") != 1)
-        & (F.col("line_text") != "")
+def parse_all_kinds(lines: DataFrame) -> DataFrame:
+    """The data lines of all files in one pass, with ``kind``, ``reason`` and a struct per kind."""
+    is_kind = {kind: _is_kind(kind) for kind in LAYOUTS}
+    values = F.struct(*[F.when(is_kind[kind], _values(kind)).alias(kind) for kind in LAYOUTS])
+    reasons = [F.when(is_kind[kind], _reason(kind, F.col(kind))) for kind in LAYOUTS]
+    return (
+        _with_texts(data_lines(lines, *LAYOUTS))
+        .select("*", fields_evaluated_once(values))
+        .withColumn("kind", F.coalesce(*[F.when(is_kind[kind], kind) for kind in LAYOUTS]))
+        .withColumn("reason", F.coalesce(*reasons))
+        .drop("_texts")
     )
 
 
+def _is_kind(kind: str) -> Column:
+    return F.col("file_name").endswith(f"/{kind}.csv")
+
+
+def data_lines(lines: DataFrame, *kinds: str) -> DataFrame:
+    """The lines of some kinds of file, without headers and empty lines."""
+    is_data = (F.col("line_no") != 1) & (F.col("line_text") != "")
+    return lines.where(reduce(or_, map(_is_kind, kinds)) & is_data)
+
+
 def _sound_rows(lines: DataFrame, kind: str) -> DataFrame:
     return parse_lines(lines, kind).where(F.col("reason").isNull()).select(*LAYOUTS[kind])
 
