@@ -21,6 +21,11 @@ _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
+def row_in_partition() -> Column:
+    """Each row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+
+
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     """Add each row's ``_slice`` and its place ``_row`` in it, from 0.
 
@@ -30,12 +35,7 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns(
-            {
-                "_slice": F.spark_partition_id(),
-                "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),
-            }
-        )
+        .withColumns({"_slice": F.spark_partition_id(), "_row": row_in_partition()})
     )
 
 

@@ -4,7 +4,10 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwise.operators.ordering import row_in_partition
 
 
 @dataclass(frozen=True)
@@ -27,9 +30,34 @@ PARQUET = FileFormat("parquet")
 
 JSON_LINES = FileFormat("json", {"mode": "FAILFAST"}, {"ignoreNullFields": False})
 
-# Quotes are doubled as in RFC 4180. Records end in a bare line feed, because with any other
-# ending Spark rewrites the line breaks inside values.
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_RECORD_END = "\r\n"
+
+
+class _Rfc4180(FileFormat):
+    """CSV with doubled quotes, a header in each file and records that end in CRLF.
+
+    With that ending Spark's CSV writer rewrites the line breaks inside values, so the records are
+    put together here and written as text. Rows are rebalanced, because no file can be split.
+    """
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        header = ",".join(rows.columns)
+        record = F.concat_ws(",", *[_csv_field(name, kind) for name, kind in rows.dtypes])
+        before = F.when(row_in_partition() == 0, header + _RECORD_END).otherwise("")
+        # Spark writes a file for the first partition even if that is empty.
+        header_only = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(header))
+        lines = header_only.union(rows.hint("rebalance").select(F.concat(before, record)))
+        lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=_RECORD_END)
+
+
+def _csv_field(name: str, kind: str) -> Column:
+    text = F.col(name).cast("string")
+    if kind == "string":
+        text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(text, F.lit(""))
+
+
+_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": _RECORD_END, "encoding": "UTF-8"}
 CSV = FileFormat(
     "csv",
     # An unquoted empty field is null. A null marker that no data holds keeps "" an empty text.
@@ -38,4 +66,7 @@ CSV = FileFormat(
 )
 
 # For values with line breaks. Such files are read in parallel, but each by a single task.
-MULTILINE_CSV = FileFormat("csv", {**CSV.read_options, "multiLine": True}, CSV.write_options)
+# Unless it is given another, the reader takes NUL for an escape character and drops it.
+MULTILINE_CSV = _Rfc4180(
+    "csv", {**CSV.read_options, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
+)

@@ -3,11 +3,12 @@
 import csv
 import json
 
+from reelwise import schemas
 from reelwise.plans import catalog
 from reelwise.queries.loading import CATALOG_INPUTS, load_catalog
 from reelwise.schemas import RECORD_FIELDS
 from reelwise.sources.inputs import read_inputs
-from tests.building import record
+from tests.building import record, table
 from tests.comparing import assert_rows
 
 
@@ -46,9 +47,23 @@ def test_the_export_is_csv_that_other_readers_understand(spark, awkward_dir, tmp
     whole = load_catalog(spark, awkward_dir)
     catalog.export_csv(whole, str(tmp_path))
     read = []
-    for path in tmp_path.glob("*/part-*.csv"):
+    for path in tmp_path.glob("*/part-*"):
         with path.open(newline="", encoding="utf-8") as file:
             rows = csv.DictReader(file, strict=True)
             read += [(row["title"], json.loads(row["genres"])) for row in rows]
     assert_rows(read, whole.select("title", "genres"))
     assert catalog.export_csv(whole.where("movie_id = 1"), str(tmp_path)).count() == 1
+
+
+def test_every_exported_file_has_a_header_and_ends_its_records_in_crlf(spark, tmp_path):
+    titles = ["a\nb", "a\r\nb", "\r", "\n", "\n\r", 'a "b", c', "", " ", None]
+    rows = [("007", n, title, "", None, None, "\\", "#", []) for n, title in enumerate(titles)]
+    scattered = table(spark, schemas.CATALOG, rows).repartition(20)
+    exported = catalog.export_csv(scattered, str(tmp_path))
+    assert_rows(exported, rows)
+
+    header = ",".join(exported.columns).encode() + b"\r\n"
+    files = [path.read_bytes() for path in tmp_path.glob("*/part-*")]
+    assert all(content.startswith(header) for content in files)
+    assert b"".join(files).count(b',"[]"\r\n') == len(rows)
+    assert b'\r\n"007",0,"a\nb","",,,"\\","#","[]"\r\n' in b"".join(files)
