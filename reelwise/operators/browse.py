@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.text import search_key
-from reelwise.operators.joins import skew_join
+from reelwise.operators.joins import broadcast_if_small, skew_join
 from reelwise.operators.ordering import Order, number_rows, number_within
 from reelwise.operators.search import match_terms
 from reelwise.schemas import PAIR
@@ -15,6 +15,7 @@ from reelwise.workspace import checkpointed
 
 PAGE_SIZE = 8
 _LONGEST_OFFSET = 1_000
+_RANGE_MOVIES = 1_024
 # The genres that the browse menu offers, spelled and ordered as it shows them.
 MENU_GENRES = (
     "comedy",
@@ -153,19 +154,54 @@ def _normalised(requests: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _filter_matches(asked: DataFrame, catalog: DataFrame, matching: Matching) -> DataFrame:
-    """The movies of each distinct filter, found once however many requests share it."""
-    filters = checkpointed(asked.select("filter").distinct())
-    titles = checkpointed(catalog.select("movie_id", "title", "genres"))
-    terms = filters.select("filter.term").distinct()
-    # A movie qualifies under each of its genres and under the null of a request that names none.
-    genres = F.array_union("genres", F.array(F.lit(None)))
-    matches = (
-        match_terms(terms, titles, matching.searched(F.col("title")))
+def _filter_matches(asked: DataFrame, titles: DataFrame, matching: Matching) -> DataFrame:
+    """The stored ``titles`` of each distinct filter, found once however many requests share it."""
+    known = movies_by_genre(titles).select("genre").union(titles.selectExpr("string(NULL)"))
+    filters = asked.select("filter.*").distinct()
+    # Per term, the genres that it is asked with: no more than the catalog has, and null for any.
+    terms = checkpointed(
+        filters.join(known.distinct().toDF("known"), F.expr("genre <=> known"), "left_semi")
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("genre"))["genre"].alias("wanted"))
+    )
+    found = match_terms(terms.select("term"), titles, matching.searched(F.col("title")))
+    genres = F.array_intersect("wanted", F.array_append("genres", F.lit(None)))
+    return (
+        skew_join(found.drop("title"), broadcast_if_small(terms), ["term"])
         .withColumn("genre", F.explode(genres))
-        .select(F.struct("genre", "term").alias("filter"), "movie_id", "title")
+        .withColumn("filter", F.struct("genre", "term"))
+    )
+
+
+def _requested_pages(matches: DataFrame, asked: DataFrame, page_size: int) -> DataFrame:
+    """The ``position`` and ``total`` of the matches that are on a page which was asked for.
+
+    Matches are packed per filter and ``range`` of the catalog. The ranges' sizes tell which pages
+    each holds, and only those with a requested page are sorted and unpacked.
+    """
+    ranges = checkpointed(
+        matches.groupBy("filter", "range").agg(F.collect_list("movie_id").alias("movie_ids"))
+    )
+    of_filter, size, before = Window.partitionBy("filter"), F.col("size"), F.col("before")
+    held = F.sequence(page_of(before + 1, page_size), page_of(before + size, page_size))
+    pages = (
+        ranges.select("filter", "range", F.size("movie_ids").alias("size"))
+        .withColumn("before", F.sum(size).over(of_filter.orderBy("range")) - size)
+        .withColumn("total", F.sum(size).over(of_filter))
+        .withColumn("page_no", F.explode(held))
+        .join(asked.select("filter", "page_no").distinct(), ["filter", "page_no"])
+    )
+    page_end = F.col("page_no") * page_size
+    first, last = F.greatest(page_end - page_size, before) + 1, F.least(page_end, before + size)
+    on_page = F.slice(
+        F.sort_array("movie_ids"), (first - before).cast("int"), (last - first + 1).cast("int")
+    )
+    return (
+        pages.join(ranges, ["filter", "range"])
+        .select("*", F.posexplode(on_page).alias("index", "movie_id"))
+        .withColumn("position", first + F.col("index"))
+        .select("filter", "page_no", "movie_id", "position", "total")
     )
-    return skew_join(matches, filters, ["filter"], "left_semi")
 
 
 def serve_requests(
@@ -173,15 +209,18 @@ def serve_requests(
     catalog: DataFrame,
     matching: Matching = GENRE_OR_TITLE,
     page_size: int = PAGE_SIZE,
+    range_movies: int = _RANGE_MOVIES,
 ) -> DataFrame:
     """The movies on the page that each request asked for, with their position among all matches.
 
-    Each filter's matches are cut into pages once. Requests then join on filter and page, so a
-    request meets at most one page of movies, however broad its filter is.
+    Each distinct page that was asked for is made once. Requests then join on filter and page, so
+    a request meets at most one page of movies, however broad its filter is.
     """
     asked = _normalised(requests, matching)
-    numbered = number_within(_filter_matches(asked, catalog, matching), ["filter"], ["movie_id"])
-    pages = numbered.withColumn("page_no", page_of(F.col("position"), page_size))
+    numbered = number_rows(catalog.select("movie_id", "title", "genres"), ["movie_id"])
+    titles = numbered.withColumn("range", page_of(F.col("position"), range_movies))
+    shown = _requested_pages(_filter_matches(asked, titles, matching), asked, page_size)
+    pages = skew_join(shown, titles.select("movie_id", "title"), ["movie_id"])
     return skew_join(asked, pages, ["filter", "page_no"]).select(
         "request_id",
         "position",
@@ -200,7 +239,8 @@ def pager_totals(
 ) -> DataFrame:
     """Each request's numbers of matches, of pages and of movies ``shown``, even if all are zero."""
     asked = _normalised(requests, matching)
-    totals = _filter_matches(asked, catalog, matching).groupBy("filter").count()
+    titles = checkpointed(catalog.select("movie_id", "title", "genres"))
+    totals = _filter_matches(asked, titles, matching).groupBy("filter").count()
     total, page_no = F.coalesce("count", F.lit(0)), F.col("page_no")
     page_count = page_of(total, page_size)
     on_page = F.least(total - (page_no - 1) * page_size, F.lit(page_size))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import browse
 from reelwise.operators.search import match_terms
-from tests.building import table
+from tests.building import at, table
 from tests.comparing import assert_rows
 
 TITLES = "movie_id bigint, title string, genres array<string>"
@@ -61,3 +61,26 @@ def test_pages_cover_every_match_once(spark):
 def test_a_deep_page_is_found_like_any_other(spark):
     page = browse.paginate(spark.range(200_000, 0, -1).toDF("movie_id"), 20_000)
     assert [row.movie_id for row in page.collect()] == list(range(159_993, 160_001))
+
+
+def test_only_requested_pages_are_unpacked_from_ranges_of_any_size(spark, as_if_large, monkeypatch):
+    movies = [(n, f"Film {n % 7}", ["drama", "war"][: 1 + (n % 3 == 0)]) for n in range(200)]
+    filters = [(None, None), ("war", None), ("war", "3"), (None, "5"), ("none", None)]
+    asked = list(enumerate(itertools.product(filters, (0, 1, 2, 9, 25))))
+    requests = [(n, at(0), None, "movies", *chosen, page) for n, (chosen, page) in asked]
+    expected = []
+    for n, ((genre, text), page) in asked:
+        found = [m for m in movies if genre in (None, *m[2]) and (text or "") in m[1]]
+        places = enumerate(found, 1)
+        expected += [(n, p, None, *m[:2], len(found)) for p, m in places if (p + 7) // 8 == page]
+
+    requested_pages, unpacked = browse._requested_pages, []
+
+    def count_unpacked(*arguments):
+        unpacked.append((rows := requested_pages(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(browse, "_requested_pages", count_unpacked)
+    inputs = table(spark, "browse_requests", requests), table(spark, TITLES, movies)
+    assert_rows(browse.serve_requests(*inputs, browse.GENRE_AND_TITLE, range_movies=11), expected)
+    assert unpacked == [len(expected)]
