@@ -1,14 +1,19 @@
 """Ranking against more movie vectors than one task should hold.
 
-Each pool is cut into shards by falling vector length. Every user visits the first shard, which
-sets a score to beat, and then only those shards whose vectors are long enough to beat it.
+Each pool is cut into shards by falling vector length. Users go through them in passes of doubling
+size. Each pass raises a user's score to beat, and the next visits only the shards whose vectors are
+long enough to beat it.
 """
 
+from functools import reduce
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise.functions.draws import hash_bucket
+from reelwise.functions.once import evaluated_once
 from reelwise.functions.vectors import length
 from reelwise.model.candidates import Candidates
 from reelwise.model.pools import OWNER, POOLED_LISTS, lists_of, with_seen
@@ -35,15 +40,29 @@ def rank_by_shards(
     measured = movies.withColumn("length", length("features", rank))
     numbered = number_within(measured, ["pool"], [F.desc("length"), "movie_id"])
     sharded = numbered.withColumn("shard", F.floor((F.col("position") - 1) / shard_movies))
-    users = skew_join(checkpointed(users), broadcast_if_small(_outline(sharded)), ["pool"])
-
-    def visit(visits: DataFrame) -> DataFrame:
-        visits = checkpointed(with_seen(visits, seen, sharded, _SHARD))
-        return _rank_visits(visits, sharded.select(*movies.columns, "shard"), rank, k, block_users)
-
-    first = checkpointed(visit(users.drop("shards").withColumn("shard", F.lit(0).cast("bigint"))))
-    later = visit(_further_visits(users.join(first, OWNER), rank, k))
-    return _merge_lists(first.union(later), k)
+    outline = broadcast_if_small(_outline(sharded))
+    seen = None if seen is None else checkpointed(seen)
+
+    no_list = F.array().cast(StructType.fromDDL(POOLED_LISTS)["recommendations"].dataType)
+    so_far = checkpointed(users).withColumn("recommendations", no_list)
+    searching = skew_join(so_far, outline, ["pool"])
+    finished, first = [], 0
+    while not finished or not searching.isEmpty():
+        after = max(1, 2 * first)
+        in_pass = (F.col("shard") >= first) & (F.col("shard") < after)
+        shards = sharded.where(in_pass).select(*movies.columns, "shard")
+        visits = _with_prospects(searching, rank, k, first).select(
+            *OWNER, "features", "to_beat", F.explode("prospects").alias("shard")
+        )
+        found = _rank_visits(visits.where(in_pass), shards, seen, rank, k, block_users)
+        lists = _merge_lists(searching.select(*found.columns).union(found), k)
+        so_far = checkpointed(searching.select(*users.columns).join(lists, OWNER, "left"))
+
+        ahead = _with_prospects(skew_join(so_far, outline, ["pool"]), rank, k, after)
+        is_done = F.size("prospects") == 0
+        finished.append(ahead.where(is_done).select(*found.columns))
+        searching, first = ahead.where(~is_done), after
+    return reduce(DataFrame.union, finished).dropna(subset="recommendations")
 
 
 def _outline(sharded: DataFrame) -> DataFrame:
@@ -56,20 +75,25 @@ def _outline(sharded: DataFrame) -> DataFrame:
     )
 
 
-def _further_visits(users: DataFrame, rank: int, k: int) -> DataFrame:
-    """A row for each later shard that could improve on a user's list from the first."""
+def _with_prospects(users: DataFrame, rank: int, k: int, first: int) -> DataFrame:
+    """Add the shards from ``first`` on that could improve a user's list, and the score to beat."""
+
+    def is_prospect(shard: Column) -> Column:
+        return (shard["shard"] >= first) & (shard["longest"] * F.col("reach") >= F.col("to_beat"))
+
     to_beat = F.coalesce(F.get("recommendations", k - 1)["prediction"], F.lit(float("-inf")))
     reach = length("features", rank) * (1 + _ROUNDING)
-    worthwhile = F.filter(
-        "shards", lambda s: (s["shard"] > 0) & (s["longest"] * F.col("reach") >= F.col("to_beat"))
-    )
-    return users.withColumns({"reach": reach, "to_beat": to_beat}).select(
-        *OWNER, "features", "to_beat", F.explode(worthwhile["shard"]).alias("shard")
-    )
+    measured = users.withColumn("to_beat", to_beat).withColumn("reach", evaluated_once(reach))
+    return measured.withColumn("prospects", F.filter("shards", is_prospect)["shard"])
 
 
 def _rank_visits(
-    visits: DataFrame, sharded: DataFrame, rank: int, k: int, block_users: int
+    visits: DataFrame,
+    sharded: DataFrame,
+    seen: DataFrame | None,
+    rank: int,
+    k: int,
+    block_users: int,
 ) -> DataFrame:
     """The list of each visit of a user to a shard. A shard is copied to each block of visitors."""
 
@@ -81,7 +105,7 @@ def _rank_visits(
     # Blocks are small to move but slow to rank, so Spark must not merge their partitions by size.
     tasks, tile = _TASKS_PER_CORE * task_count(visits.sparkSession), [*_SHARD, "block"]
     visitors = (
-        skew_join(visits, sizes, _SHARD)
+        skew_join(with_seen(visits, seen, sharded, _SHARD), sizes, _SHARD)
         .withColumn("block", hash_bucket(F.col("blocks"), "user_id"))
         .repartition(tasks, *tile)
     )
