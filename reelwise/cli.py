@@ -4,29 +4,49 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelwise.functions.urls import DEFAULT_SITE
 from reelwise.model.factors import FactorModel
-from reelwise.model.settings import SERVING, AlsSettings
+from reelwise.model.settings import SEARCH, SERVING, AlsSettings, settings_grid
 from reelwise.model.tuning import tune
-from reelwise.operators.accounts import stale_users
 from reelwise.operators.feedback import live_ratings
 from reelwise.operators.selection import GENRE_QUOTA
-from reelwise.plans import catalog, feedback, ingest, metadata, modelling, recommending
+from reelwise.plans import catalog, feedback, ingest, metadata, modelling, recommending, serving
 from reelwise.plans.offline_build import run_offline_build
 from reelwise.plans.profiling import profile_history
 from reelwise.queries import loading
 from reelwise.queries.directory import all_queries
 from reelwise.session import build_session
 from reelwise.sources.csv_files import read_csv_lines
-from reelwise.sources.inputs import input_path, read_checked_inputs
+from reelwise.sources.formats import JSON_LINES, FileFormat
+from reelwise.sources.inputs import input_path, input_readers, read_checked_inputs
 from reelwise.streaming import deliveries, onboarding
 from reelwise.streaming import feedback as feedback_streams
 from reelwise.streaming.batches import catch_up, watch_folder
 
+# The options of jobs. A query has defaults of its own, and takes only the options that it names.
+_DEFAULTS = {
+    "master": None,
+    "model": None,
+    "quota": GENRE_QUOTA,
+    "site": DEFAULT_SITE,
+    "files_per_batch": None,
+    "every": None,
+    "stores": None,
+    "users": None,
+    "format": None,
+    "option": (),
+}
+_FIT_OPTIONS = [field.name for field in fields(AlsSettings)]
+
+
+def _fit_settings(defaults: AlsSettings, given: dict) -> AlsSettings:
+    return replace(defaults, **{name: given[name] for name in _FIT_OPTIONS if name in given})
+
 
 class Jobs:
     """Every public method is a command. It returns a table to show or a stream to run."""
@@ -34,9 +54,7 @@ class Jobs:
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self._spark, self._options = spark, options
         self._data, self._out = options.data, options.out
-        self._settings = AlsSettings(
-            options.rank, options.max_iter, options.reg_param, options.seed
-        )
+        self._settings = _fit_settings(SERVING, vars(options))
 
     def _inputs(self, *names: str) -> list[DataFrame]:
         return read_checked_inputs(self._spark, self._data, *names)
@@ -45,6 +63,15 @@ class Jobs:
         path = input_path(self._data, name)
         return watch_folder(self._spark, path, name, self._options.files_per_batch)
 
+    def _growing(self, *names: str) -> list[Callable[[], DataFrame]]:
+        self._inputs(*names)
+        return input_readers(self._spark, self._data, *names)
+
+    def _stores(self) -> serving.Stores:
+        if not self._options.stores:
+            raise SystemExit("This job needs --stores CATALOG FEEDBACK LISTS.")
+        return serving.Stores(*self._options.stores)
+
     def _model(self) -> FactorModel:
         if self._options.model:
             return FactorModel.load(self._spark, self._options.model)
@@ -79,7 +106,9 @@ class Jobs:
 
     def tune(self) -> DataFrame:
         """Cross-validate the search grid and save the best model."""
-        tuning = tune(loading.load_clean_ratings(self._spark, self._data))
+        chosen = _fit_settings(SEARCH, vars(self._options))
+        grid = settings_grid(seed=chosen.seed, blocks=chosen.blocks)
+        tuning = tune(loading.load_clean_ratings(self._spark, self._data), grid)
         tuning.model.save(self._out)
         return tuning.report().orderBy("cv_rmse")
 
@@ -110,9 +139,22 @@ class Jobs:
     def refresh_stale(self) -> DataFrame:
         """Renew only the lists that are missing or out of date, from a saved model."""
         history, accounts, events = self._inputs("ratings", "app_users", "rating_events")
-        due, live = stale_users(accounts, events), live_ratings(events)
+        due, live = recommending.due_users(accounts, events, self._out), live_ratings(events)
         return recommending.refresh_users(self._model(), due, history, live, self._out)
 
+    def serve(self) -> DataFrame:
+        """Build the pages of some users, by default all registered ones, from the stores."""
+        users = self._options.users or self._inputs("app_users")[0]
+        serving.serve_pages(users, *self._inputs("movies"), self._stores()).write.parquet(self._out)
+        return self._spark.read.parquet(self._out).orderBy("user_id", "section", "position")
+
+    def export(self) -> DataFrame:
+        """Export the stored catalog and lists as plain datasets, by default in JSON Lines."""
+        given = dict(option.split("=", 1) for option in self._options.option)
+        usual = FileFormat(self._options.format) if self._options.format else JSON_LINES
+        chosen = FileFormat(usual.source, usual.read_options | given, usual.write_options | given)
+        return serving.export_collections(self._spark, self._stores(), self._out, chosen)
+
     def follow_ratings(self) -> DataStreamWriter:
         """Keep the live ratings current."""
         return feedback_streams.track_ratings(self._arriving("rating_events"), self._out)
@@ -128,12 +170,12 @@ class Jobs:
 
     def follow_lists(self) -> DataStreamWriter:
         """Refit and republish whenever feedback changes a rating."""
-        inputs = [self._arriving("rating_events"), *self._inputs("ratings", "app_users")]
+        inputs = [self._arriving("rating_events"), *self._growing("ratings", "app_users")]
         return feedback_streams.keep_lists_fresh(*inputs, self._out, self._settings)
 
     def follow_users(self) -> DataStreamWriter:
         """Renew a user's list from a saved model whenever their ratings change."""
-        events, inputs = self._arriving("rating_events"), self._inputs("ratings", "app_users")
+        events, inputs = self._arriving("rating_events"), self._growing("ratings", "app_users")
         return feedback_streams.keep_users_fresh(events, self._model(), *inputs, self._out)
 
     def follow_onboarding(self) -> DataStreamWriter:
@@ -147,7 +189,7 @@ class Jobs:
     def follow_imports(self) -> DataStreamWriter:
         """Append delivered ratings that the history lacks."""
         lines = self._arriving("csv_lines")
-        return deliveries.import_ratings(lines, *self._inputs("ratings"), self._out)
+        return deliveries.import_ratings(lines, *self._growing("ratings"), self._out)
 
     def follow_pages(self) -> DataStreamWriter:
         """Keep one record per movie from the pages that the crawler delivers."""
@@ -165,6 +207,7 @@ def _parser(jobs: dict[str, Callable], queries: dict[str, Callable]) -> argparse
         description=__doc__,
         epilog=f"{_listing('jobs:', jobs)}\n\n{_listing('queries, saved as Parquet:', queries)}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
+        argument_default=argparse.SUPPRESS,
     )
     add = parser.add_argument
     add("command", choices=[*jobs, *queries], metavar="command", help="a job or a query")
@@ -172,17 +215,40 @@ def _parser(jobs: dict[str, Callable], queries: dict[str, Callable]) -> argparse
     add("--out", required=True, help="folder of the results")
     add("--master", help="Spark master, unless spark-submit sets it")
     add("--model", help="saved model to use in place of the factor tables")
-    add("--rank", type=int, default=SERVING.rank, help="values per vector")
-    add("--max-iter", type=int, default=SERVING.max_iter, help="iterations of a fit")
-    add("--reg-param", type=float, default=SERVING.reg_param, help="regularization of a fit")
-    add("--seed", type=int, default=SERVING.seed, help="seed of a fit")
-    add("--quota", type=int, default=GENRE_QUOTA, help="movies to collect per genre")
-    add("--site", default=DEFAULT_SITE, help="how the urls of title pages start")
+    add("--rank", type=int, help="values per vector")
+    add("--max-iter", type=int, help="iterations of a fit")
+    add("--reg-param", type=float, help="regularization of a fit")
+    add("--seed", type=int, help="seed of a fit")
+    add("--blocks", type=int, help="tasks in each step of a fit")
+    add("--quota", type=int, help="movies to collect per genre")
+    add("--site", help="how the urls of title pages start")
     add("--files-per-batch", type=int, help="most input files in one batch of a stream")
     add("--every", help="keep a stream running at this interval, such as '5 minutes'")
+    add("--stores", nargs=3, metavar=("CATALOG", "FEEDBACK", "LISTS"), help="the app's stores")
+    add("--users", nargs="+", type=int, help="ids of the users to serve")
+    add("--format", help="Spark data source of an export")
+    add("--option", action="append", metavar="NAME=VALUE", help="an option of that source")
+    add("--genre", help="genre to browse; empty for any", type=lambda name: name or None)
+    add("--search-text", help="what the browsed titles must contain")
+    add("--page-no", type=int, help="page to browse")
+    add("--first-year", type=int, help="earliest year of release")
+    add("--last-year", type=int, help="latest year of release")
     return parser
 
 
+def _query_arguments(query: Callable, given: dict, parser: argparse.ArgumentParser) -> dict:
+    """The given options as arguments of a query. One that it would ignore is refused."""
+    parameters = inspect.signature(query).parameters
+    general = ["command", "data", "out", "master"]
+    if "settings" in parameters:
+        given = {**given, "settings": _fit_settings(parameters["settings"].default, given)}
+        general += _FIT_OPTIONS
+    arguments = {name: value for name, value in given.items() if name not in general}
+    for name in arguments.keys() - parameters.keys():
+        parser.error(f"{query.__name__} does not take --{name.replace('_', '-')}")
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job or query."""
     jobs = {
@@ -191,15 +257,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if inspect.isfunction(job) and not name.startswith("_")
     }
     queries = all_queries()
-    options = _parser(jobs, queries).parse_args(arguments)
+    parser = _parser(jobs, queries)
+    given = vars(parser.parse_args(arguments))
+    options = argparse.Namespace(**_DEFAULTS | given)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelwise").setLevel(logging.INFO)
-    spark = build_session(options.master)
 
     if options.command in queries:
-        queries[options.command](spark, options.data).write.parquet(options.out)
+        query = queries[options.command]
+        extra = _query_arguments(query, given, parser)
+        query(build_session(options.master), options.data, **extra).write.parquet(options.out)
         return
-    result = jobs[options.command](Jobs(spark, options))
+    result = jobs[options.command](Jobs(build_session(options.master), options))
     if isinstance(result, DataFrame):
         result.show()
     elif options.every:

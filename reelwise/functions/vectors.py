@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str, rank: int, start: int = 0) -> Column:
-    """The dot product of ``rank`` values of two vectors from ``start`` on; null if either is."""
-    terms = (f"double({left}[{i}]) * {right}[{i}]" for i in range(start, start + rank))
+def dot(left: str, right: str, rank: int) -> Column:
+    """The dot product of two vectors of ``rank`` values; null if either is."""
+    terms = (f"double({left}[{i}]) * {right}[{i}]" for i in range(rank))
     return F.expr(" + ".join(terms))
 
 

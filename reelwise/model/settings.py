@@ -11,26 +11,38 @@ from reelwise.model.factors import DEFAULT_RANK
 class AlsSettings:
     """Explicit, non-negative ALS. A vector's penalty is weighted by its number of ratings.
 
-    The defaults are those of the model that the app serves.
+    The defaults are those of the model that the app serves. ``blocks`` is the number of tasks in
+    each step of a fit. Like the seed it shapes the vectors, so it never changes by itself; on a
+    cluster, allow one for every few million ratings.
     """
 
     rank: int = DEFAULT_RANK
     max_iter: int = 8
     reg_param: float = 0.14
     seed: int = 432
+    blocks: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.rank, self.max_iter, self.reg_param) <= 0:
-            raise ValueError(f"Rank, iterations and regularization must be positive: {self}.")
+        if min(self.rank, self.max_iter, self.reg_param, self.blocks) <= 0:
+            raise ValueError(f"All settings but the seed must be positive: {self}.")
+
+
+SERVING = AlsSettings()
+NEWCOMERS = AlsSettings(rank=10, max_iter=50, reg_param=0.15)
+# A search runs many fits at once, so each needs fewer tasks.
+SEARCH = AlsSettings(blocks=2)
 
 
 def settings_grid(
-    ranks: Sequence[int], max_iters: Sequence[int], reg_params: Sequence[float]
+    ranks: Sequence[int] = (5, 10, 12, 15, 20),
+    max_iters: Sequence[int] = (4, 6, 8),
+    reg_params: Sequence[float] = (0.10, 0.12, 0.14, 0.16),
+    seed: int = SEARCH.seed,
+    blocks: int = SEARCH.blocks,
 ) -> tuple[AlsSettings, ...]:
     """Every combination of the given values."""
-    return tuple(AlsSettings(*values) for values in product(ranks, max_iters, reg_params))
+    combinations = product(ranks, max_iters, reg_params)
+    return tuple(AlsSettings(*values, seed, blocks) for values in combinations)
 
 
-SERVING = AlsSettings()
-NEWCOMERS = AlsSettings(rank=10, max_iter=50, reg_param=0.15)
-SEARCH_GRID = settings_grid((5, 10, 12, 15, 20), (4, 6, 8), (0.10, 0.12, 0.14, 0.16))
+SEARCH_GRID = settings_grid()

@@ -18,13 +18,18 @@ def catalog_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, f"{schemas.CATALOG}, from_page boolean", ["movie_id"])
 
 
+def stored_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """The nine columns of the stored catalog."""
+    return catalog_table(spark, location).read().drop("from_page")
+
+
 def replace_catalog(
     movies: DataFrame, links: DataFrame, records: DataFrame, location: str
 ) -> DataFrame:
     """Build the catalog, store it in place of the earlier one and return it as read back."""
     table = catalog_table(movies.sparkSession, location)
     table.replace(build_catalog(movies, links, records).withColumn("from_page", F.lit(False)))
-    return table.read().drop("from_page")
+    return stored_catalog(movies.sparkSession, location)
 
 
 def _one_per_movie(lines: DataFrame) -> DataFrame:

@@ -38,6 +38,13 @@ def _summary(stage: str, output: DataFrame) -> DataFrame:
     return output.agg(F.lit(stage), F.count("*"), error).toDF("stage", "row_count", "rmse")
 
 
+def _checksum(*tables: DataFrame) -> str:
+    """A checksum of the tables' rows that does not depend on their order."""
+    hashes = (table.select(F.xxhash64("*", *map(F.isnull, table.columns))) for table in tables)
+    total = reduce(DataFrame.union, hashes).toDF("hash").agg(F.expr("sum(hash::decimal(20))"))
+    return f"{int(total.first()[0] or 0) % 2**64:016x}"
+
+
 def run_offline_build(
     history: DataFrame,
     movies: DataFrame,
@@ -50,13 +57,14 @@ def run_offline_build(
     """Run the stages that ``folder`` lacks, and report each stage's rows and the test RMSE.
 
     A stage reads the stored output of those before it and is stored whole or not at all, so a
-    stopped build continues where it was. Stages that were finished under other model settings are
-    done again. A folder belongs to one set of inputs; use a new one when they change.
+    stopped build continues where it was. Stages that were finished from other inputs, as told by a
+    checksum of their rows, or under other model settings are done again.
     """
     schemas.check_inputs(ratings=history, movies=movies, movie_links=links, scraped_records=records)
-    fitted = "-".join(f"{name}_{value}" for name, value in asdict(settings).items())
+    listed, rated = f"inputs-{_checksum(movies, links, records)}", f"ratings-{_checksum(history)}"
+    fitted = f"{rated}/" + "-".join(f"{name}_{value}" for name, value in asdict(settings).items())
 
-    def stage(name: str, build: Callable[[], DataFrame], made_with: str = "inputs") -> DataFrame:
+    def stage(name: str, build: Callable[[], DataFrame], made_with: str) -> DataFrame:
         location = f"{folder}/{made_with}/{name}"
         table = StoredTable(history.sparkSession, location, STAGE_SCHEMAS[name])
         if table.exists():
@@ -65,11 +73,11 @@ def run_offline_build(
             table.replace(build())
         return table.read()
 
-    catalog = stage("catalog", lambda: build_catalog(movies, links, records))
-    clean = stage("clean_ratings", lambda: clean_ratings(history))
-    train = stage("train", lambda: side_of(split_ratings(clean), "train"))
-    test = stage("test", lambda: side_of(split_ratings(clean), "test"))
-    vectors = stage("model", lambda: TrainingSet(train).fit_vectors(settings), fitted)
+    catalog = stage("catalog", lambda: build_catalog(movies, links, records), listed)
+    clean = stage("clean_ratings", lambda: clean_ratings(history), rated)
+    train = stage("train", lambda: side_of(split_ratings(clean), "train"), rated)
+    test = stage("test", lambda: side_of(split_ratings(clean), "test"), rated)
+    vectors = stage("model", lambda: TrainingSet(train, settings).fit_vectors(), fitted)
     model = FactorModel.from_vectors(vectors, settings.rank)
     predictions = stage("predictions", lambda: model.predict(test), fitted)
     lists = stage("recommendations", lambda: flatten_lists(recommend(model, k)), f"{fitted}/top{k}")

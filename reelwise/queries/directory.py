@@ -13,6 +13,7 @@ from reelwise.queries import (
     metadata,
     ratings,
     scoring,
+    serving,
     streams,
     training,
     users,
@@ -27,6 +28,7 @@ TOPICS = (
     feedback,
     users,
     scoring,
+    serving,
     training,
     streams,
 )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.markup import Rule, Selector
 from reelwise.operators import catalog, extraction, selection
+from reelwise.operators.selection import GENRE_QUOTA
 from reelwise.plans import metadata
 from reelwise.sources.inputs import read_input, read_inputs, spread
 from reelwise.workspace import new_folder
@@ -20,15 +21,15 @@ OUTLINE_RULES = (
 )
 
 
-def select_genre_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_genre_quota(spark: SparkSession, data_dir: str, quota: int = GENRE_QUOTA) -> DataFrame:
     """Per first-listed genre, the first 48 movies and their external ids."""
-    return selection.ids_by_genre(*read_inputs(spark, data_dir, "movies", "movie_links"))
+    return selection.ids_by_genre(*read_inputs(spark, data_dir, "movies", "movie_links"), quota)
 
 
-def plan_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_page_fetches(spark: SparkSession, data_dir: str, quota: int = GENRE_QUOTA) -> DataFrame:
     """The urls that the selected movies need, and which of them the crawler must still fetch."""
     movies, links, pages = read_inputs(spark, data_dir, "movies", "movie_links", "movie_pages")
-    return selection.plan_fetches(selection.wanted_ids(movies, links), pages)
+    return selection.plan_fetches(selection.wanted_ids(movies, links, quota), pages)
 
 
 def extract_title_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +53,17 @@ def extract_fields_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_fields(spread(movie_pages.union(other_pages)), OUTLINE_RULES)
 
 
-def extraction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extraction_rejects(spark: SparkSession, data_dir: str, quota: int = GENRE_QUOTA) -> DataFrame:
     """The selected movies without a whole record, and the first thing that each lacks."""
     movies, links, pages = read_inputs(spark, data_dir, "movies", "movie_links", "movie_pages")
-    return extraction.failed(extraction.attempt_records(selection.wanted_ids(movies, links), pages))
+    wanted = selection.wanted_ids(movies, links, quota)
+    return extraction.failed(extraction.attempt_records(wanted, pages))
 
 
-def collect_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_metadata(spark: SparkSession, data_dir: str, quota: int = GENRE_QUOTA) -> DataFrame:
     """Extract the selected movies' records into a JSON store; the result is that store."""
     inputs = read_inputs(spark, data_dir, "movies", "movie_links", "movie_pages")
-    return metadata.collect_metadata(*inputs, new_folder(spark, "collection"))
+    return metadata.collect_metadata(*inputs, new_folder(spark, "collection"), quota)
 
 
 def encode_metadata_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading the input tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from reelwise import schemas
 
+# Gives a table as it is now. A DataFrame would keep the files that it found when it was made.
+Reader = Callable[[], DataFrame]
+
 _FEW_FILES = 16
 
 
@@ -27,6 +31,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def input_readers(spark: SparkSession, data_dir: str, *names: str) -> list[Reader]:
+    """Readers of input tables that may grow while a job runs."""
+    return [partial(read_input, spark, data_dir, name) for name in names]
+
+
 def read_checked_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Input tables with the schemas that their files have; fails at once if those are wrong."""
     tables = {name: scan(spark, input_path(data_dir, name)) for name in names}

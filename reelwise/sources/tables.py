@@ -5,22 +5,29 @@ Each write goes to a new subfolder and counts only once an empty marker of the s
 was and a reader keeps the state it started with. A table has one writer at a time.
 """
 
+import json
+import re
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.functions.draws import hash_bucket
 from reelwise.operators.joins import rows_with_keys
+from reelwise.sources.files import SharedPath
 from reelwise.sources.formats import PARQUET, FileFormat
-from reelwise.workspace import checkpointed
+from reelwise.workspace import checkpointed, task_count
 
 # Reduces rows of a table's schema to one per key.
 Combine = Callable[[DataFrame], DataFrame]
 
+_MOST_BUCKETS = 1_024
+_LAYOUT_FILE = "_layout.json"
+
 
 class Commit(NamedTuple):
     """A finished write: of kind ``whole`` if it replaces the table, ``part`` if it adds to it."""
@@ -35,29 +42,24 @@ class Commit(NamedTuple):
         return "-".join(self)
 
 
-class StoredTable:
-    """A table that can be replaced or appended to.
+class CommittedFolder:
+    """The numbered writes of a table.
 
     A write may carry a ``label``, such as the number of a streaming batch. A second write under
     the same label is skipped, which makes replays harmless.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, file_format: FileFormat = PARQUET
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, schema: str) -> None:
         self.spark = spark
         self.location = location
         self.schema = schema
-        self.file_format = file_format
-        self.columns = StructType.fromDDL(schema).names
+        self.fields = StructType.fromDDL(schema)
+        self.columns = self.fields.names
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        file_system, markers = self._hadoop_path("_commits")
-        if not file_system.exists(markers):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(markers))
-        return sorted(Commit(*name.split("-", 3)) for name in names)
+    def commits(self, before: str | None = None) -> list[Commit]:
+        """All finished writes, or those before the one of that label, oldest first."""
+        commits = sorted(Commit(*name.split("-", 3)) for name in self._path("_commits").names())
+        return list(takewhile(lambda commit: commit.label != before, commits))
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -65,51 +67,59 @@ class StoredTable:
     def has_commit(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
+    def _commit(
+        self, write: Callable[[str], None], kind: str, label: str | None, earlier: list[Commit]
+    ) -> None:
+        if any(commit.label == label for commit in earlier):
+            return
+        number = int(earlier[-1].number) + 1 if earlier else 1
+        commit = Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
+        write(commit.name)
+        self._path(f"_commits/{commit.name}").create("")
+
+    def _path(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/{name}")
+
+
+class StoredTable(CommittedFolder):
+    """A table that can be replaced or appended to."""
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, file_format: FileFormat = PARQUET
+    ) -> None:
+        super().__init__(spark, location, schema)
+        self.file_format = file_format
+
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that make up the table now, or did just before the write of that label."""
-        current: list[Commit] = []
-        for commit in self.commits():
-            if commit.label == before:
-                break
-            if commit.kind == "whole":
-                current.clear()
-            current.append(commit)
-        return [f"{self.location}/{commit.name}" for commit in current]
+        commits = self.commits(before)
+        first = max((n for n, commit in enumerate(commits) if commit.kind == "whole"), default=0)
+        return [f"{self.location}/{commit.name}" for commit in commits[first:]]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return self._load(self.folders(before))
+        return self.file_format.read(self.spark, self.folders(before), self.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self._commit(rows, "whole", label)
+        self._store(rows, "whole", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        self._commit(rows, "part", label)
+        self._store(rows, "part", label)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.file_format.read(self.spark, folders, self.schema)
+    def _store(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        def write(name: str) -> None:
+            self.file_format.write(rows.select(*self.columns), f"{self.location}/{name}")
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        earlier = self.commits()
-        if any(commit.label == label for commit in earlier):
-            return
-        number = int(earlier[-1].number) + 1 if earlier else 1
-        commit = Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
-        self.file_format.write(rows.select(*self.columns), f"{self.location}/{commit.name}")
-        file_system, marker = self._hadoop_path(f"_commits/{commit.name}")
-        file_system.create(marker, False).close()
-
-    def _hadoop_path(self, name: str) -> tuple:
-        """A path in the table's folder and its file system, which PySpark has no wrapper for."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        self._commit(write, kind, label, self.commits())
 
 
-class KeyedTable(StoredTable):
+class KeyedTable(CommittedFolder):
     """A table with one row per key, where a later write of a key overrides earlier ones.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. After
-    ``max_parts`` of them the table is written whole again, which keeps reads cheap.
+    Writes are partitioned by a hash bucket of the key and sorted by key. A lookup reads, and an
+    upsert writes, only the buckets of its keys. A bucket that has ``max_parts`` parts is folded
+    into one by the next upsert that touches it. A table gets as many buckets as the session that
+    first writes or replaces it has shuffle partitions, up to 1,024.
     """
 
     def __init__(
@@ -124,35 +134,59 @@ class KeyedTable(StoredTable):
         self.keys = list(keys)
         self.max_parts = max_parts
 
+    def parts(self, before: str | None = None) -> list[list[str]]:
+        """For each bucket, the subfolders that make it up, oldest first."""
+        return self._layout(self.commits(before))
+
     def read(self, before: str | None = None) -> DataFrame:
-        """The newest row of each key. The first write, usually the largest, is only filtered."""
-        folders = self.folders(before)
-        base = self._load(folders[:1])
-        if len(folders) < 2:
-            return base
-        changes = self._layered(folders[1:])
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        newest = self._newest(changes) if len(folders) > 2 else changes.drop("_layer")
-        return newest.unionByName(untouched)
+        """The newest row of each key."""
+        return self._read_buckets(self.parts(before))
 
     def rows_for(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows of the keys in ``wanted``, which should be cheap to read twice."""
-        folders = self.folders(before)
-        if not folders:
-            return self._load(folders)
-        return self._newest(rows_with_keys(self._layered(folders), wanted, self.keys))
+        """The stored rows of the keys in ``wanted``, which should be cheap to read repeatedly."""
+        layout, leading = self.parts(before), F.col(self.keys[0])
+        if not any(layout):
+            return self._load([])
+        buckets, lowest, highest = wanted.agg(
+            F.collect_set(self._bucket(len(layout))), F.min(leading), F.max(leading)
+        ).first()
+        rows = self._layered(part for bucket in buckets for part in layout[bucket])
+        in_range = rows.where(leading.between(lowest, highest))
+        return self._newest(rows_with_keys(in_range, wanted, self.keys))
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        empty = self._layout([])
+        self._commit(lambda name: self._write(rows, name, empty), "whole", label, self.commits())
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite ``rows``, which hold each key once and no null key."""
-        # A few changes often come from very many partitions; do not write a file for each.
-        self.append(rows.hint("rebalance", *self.keys), label)
-        if len(self.folders()) > self.max_parts:
-            self.replace(self.read())
+        earlier = self.commits()
 
-    def accumulate(self, rows: DataFrame, combine: Combine, label: str | None = None) -> None:
-        """Upsert what ``combine`` makes of ``rows`` and the stored rows of their keys."""
+        def write(name: str) -> None:
+            layout, written = self._layout(earlier), rows.select(*self.columns)
+            if max(map(len, layout)) >= self.max_parts:
+                written = checkpointed(written)
+                touched = written.agg(F.collect_set(self._bucket(len(layout)))).first()[0]
+                full = {bucket for bucket in touched if len(layout[bucket]) >= self.max_parts}
+                folded = self._read_buckets([layout[bucket] for bucket in full])
+                written = written.unionByName(folded.join(written, self.keys, "left_anti"))
+                layout = [[] if bucket in full else parts for bucket, parts in enumerate(layout)]
+            self._write(written, name, layout)
+
+        self._commit(write, "part", label, earlier)
+
+    def accumulate(
+        self, rows: DataFrame, combine: Combine, label: str | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Upsert what ``combine`` makes of ``rows`` and the stored rows of their keys.
+
+        Returns the rows of those keys before and after, which a replay of the label repeats.
+        """
         rows = checkpointed(rows.select(*self.columns))
-        self.upsert(combine(self.rows_for(rows).union(rows)), label)
+        before = self.rows_for(rows, label)
+        after = combine(before.union(rows))
+        self.upsert(after, label)
+        return before, after
 
     def merge(self, rows: DataFrame, combine: Combine | None = None) -> None:
         """Upsert ``rows``, combined with the stored ones if asked, but only where they differ.
@@ -169,12 +203,40 @@ class KeyedTable(StoredTable):
         if not changed.isEmpty():
             self.upsert(changed)
 
-    def _layered(self, folders: list[str]) -> DataFrame:
-        layers = (
-            self._load([folder]).withColumn("_layer", F.lit(number))
-            for number, folder in enumerate(folders)
-        )
-        return reduce(DataFrame.union, layers)
+    def _bucket(self, buckets: int) -> Column:
+        return hash_bucket(buckets, *[F.col(k).cast(self.fields[k].dataType) for k in self.keys])
+
+    def _layout(self, commits: list[Commit]) -> list[list[str]]:
+        if not commits:
+            return [[] for _ in range(task_count(self.spark, _MOST_BUCKETS))]
+        return json.loads(self._path(f"{commits[-1].name}/{_LAYOUT_FILE}").read())
+
+    def _write(self, rows: DataFrame, name: str, layout: list[list[str]]) -> None:
+        """Write the rows, and beside them the table's layout once they are added to it."""
+        bucketed = rows.select(*self.columns, self._bucket(len(layout)).alias("bucket"))
+        # A few changes often come from very many partitions; do not write a file for each.
+        ordered = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        ordered.write.partitionBy("bucket").parquet(f"{self.location}/{name}")
+        for entry in self._path(name).names():
+            if bucket := re.fullmatch("bucket=([0-9]+)", entry):
+                layout[int(bucket[1])].append(f"{name}/{entry}")
+        self._path(f"{name}/{_LAYOUT_FILE}").create(json.dumps(layout))
+
+    def _read_buckets(self, layout: list[list[str]]) -> DataFrame:
+        """A bucket's first part, usually its largest, is only filtered."""
+        base = self._load(parts[0] for parts in layout if parts)
+        if not any(parts[1:] for parts in layout):
+            return base
+        changes = self._layered(part for parts in layout for part in parts[1:])
+        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
+        return self._newest(changes).unionByName(untouched)
+
+    def _load(self, parts: Iterable[str]) -> DataFrame:
+        return PARQUET.read(self.spark, [f"{self.location}/{part}" for part in parts], self.schema)
+
+    def _layered(self, parts: Iterable[str]) -> DataFrame:
+        number = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "-", 1)
+        return self._load(parts).withColumn("_layer", number.cast("bigint"))
 
     def _newest(self, layered: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.keys]

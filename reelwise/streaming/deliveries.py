@@ -6,29 +6,29 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelwise import schemas
 from reelwise.functions.urls import DEFAULT_SITE
 from reelwise.operators.extraction import last_good_records
-from reelwise.operators.joins import rows_with_keys
+from reelwise.operators.joins import rows_with_keys, skew_join
 from reelwise.schemas import TRIPLE
 from reelwise.sources.csv_files import import_lines
-from reelwise.sources.tables import KeyedTable, StoredTable
+from reelwise.sources.inputs import Reader
+from reelwise.sources.tables import KeyedTable
 from reelwise.streaming.batches import first_sightings, for_each_batch
 from reelwise.workspace import task_count
 
 
-def imported_ratings(spark: SparkSession, folder: str) -> StoredTable:
+def imported_ratings(spark: SparkSession, folder: str) -> KeyedTable:
     """The ratings that ``import_ratings`` has appended."""
-    return StoredTable(spark, f"{folder}/ratings", schemas.RATING)
+    return KeyedTable(spark, f"{folder}/ratings", schemas.RATING, TRIPLE)
 
 
-def import_ratings(lines: DataFrame, history: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each delivered rating once, unless the history has it already."""
+def import_ratings(lines: DataFrame, history: Reader, folder: str) -> DataStreamWriter:
+    """Append each delivered rating once, unless the history has it by then."""
     table = imported_ratings(lines.sparkSession, folder)
 
     def handle(delivered: DataFrame, label: str) -> None:
-        known = rows_with_keys(history.select(*TRIPLE), delivered, TRIPLE).distinct()
-        table.append(delivered.join(known, list(TRIPLE), "left_anti"), label)
+        known = rows_with_keys(history().select(*TRIPLE), delivered, TRIPLE).distinct()
+        first_sightings(skew_join(delivered, known, TRIPLE, "left_anti"), table, label)
 
-    ratings = import_lines(lines, "ratings").select(*TRIPLE)
-    return for_each_batch(first_sightings(ratings), folder, handle)
+    return for_each_batch(import_lines(lines, "ratings").select(*TRIPLE), folder, handle)
 
 
 def current_records(spark: SparkSession, folder: str) -> KeyedTable:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelwise.operators.accounts import REQUIRED_RATINGS, ratings_missing
-from reelwise.operators.feedback import valid_events
+from reelwise.operators.feedback import merge_pair_states, pair_states, valid_events
 from reelwise.operators.onboarding import answer_rating
 from reelwise.operators.ordering import top_per_group
+from reelwise.plans.feedback import pair_table
 from reelwise.schemas import PAIR
 from reelwise.sources.tables import KeyedTable
-from reelwise.streaming.batches import for_each_batch, summarise_keys
+from reelwise.streaming.batches import for_each_batch
 
 
 def _first_entries(entries: DataFrame, *fields: str) -> DataFrame:
@@ -44,16 +45,18 @@ def _merge_progress(rows: DataFrame) -> DataFrame:
 
 def track_progress(events: DataFrame, folder: str) -> DataStreamWriter:
     """Keep current how many movies each user has rated and when they rated the first few."""
-    users = _progress_table(events.sparkSession, folder)
-    pairs = summarise_keys(valid_events(events, "add"), PAIR, F.min("event_time").alias("added_at"))
-    progress = pairs.select(
-        "user_id",
-        F.col("is_new").cast("bigint").alias("rated_count"),
-        F.array(F.struct("added_at", "movie_id")).alias("first"),
-    )
-    return for_each_batch(
-        progress, folder, lambda rows, label: users.accumulate(rows, _merge_progress, label)
-    )
+    spark = events.sparkSession
+    pairs, users = pair_table(spark, folder), _progress_table(spark, folder)
+
+    def handle(adds: DataFrame, label: str) -> None:
+        before, after = pairs.accumulate(pair_states(adds), merge_pair_states, label)
+        first = F.array(F.struct("added_at", "movie_id"))
+        progress = after.select("user_id", F.lit(1), first).union(
+            before.select("user_id", F.lit(-1), first)
+        )
+        users.accumulate(progress.toDF(*users.columns), _merge_progress, label)
+
+    return for_each_batch(valid_events(events, "add"), folder, handle)
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:

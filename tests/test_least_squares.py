@@ -79,17 +79,12 @@ def test_cutting_hot_movies_into_pieces_changes_no_vector(spark, as_if_large, pi
     rows += [(user, 2 + user % 40, 0.5 + user % 3) for user in users]
     fixed = table(spark, "user_factors", [(user, list(v)) for user, v in users.items()])
 
-    models = [AlsSettings(rank=4), AlsSettings(rank=2)]
-    solver = SideSolver(table(spark, schemas.RATING, rows), "movie", models, piece_ratings)
+    solver = SideSolver(table(spark, schemas.RATING, rows), "movie", AlsSettings(6), piece_ratings)
     precise = fixed.to(StructType.fromDDL("user_id bigint, features array<double>"))
     solved = solver.solve(precise).collect()
 
     ratings = pd.DataFrame(rows, columns=schemas.TRIPLE)
-    first, second = (
-        _best_vectors(ratings, "movie_id", "user_id", {user: v[part] for user, v in users.items()})
-        for part in (slice(4), slice(4, 6))
-    )
-    expected = {movie_id: np.append(first[movie_id], second[movie_id]) for movie_id in first}
+    expected = _best_vectors(ratings, "movie_id", "user_id", users)
     assert solver.has_hot_entities == (piece_ratings == 7)
     assert sorted(row.movie_id for row in solved) == sorted(expected)
     for row in solved:

@@ -50,6 +50,8 @@ def test_a_stopped_build_continues_without_redoing_finished_stages(
     assert_rows(offline_build.run_offline_build(*inputs, str(tmp_path)), report)
     with pytest.raises(InterruptedError):
         offline_build.run_offline_build(*inputs, str(tmp_path), AlsSettings(rank=5))
+    with pytest.raises(InterruptedError):
+        offline_build.run_offline_build(inputs[0].where("rating > 1"), *inputs[1:], str(tmp_path))
 
 
 def test_schemas_are_checked_before_anything_is_written(inputs, tmp_path):

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise import schemas
-from reelwise.model import candidates, ranking
+from reelwise.model import candidates, ranking, shards
 from reelwise.model.arrays import to_lists
 from reelwise.model.factors import FactorModel
 from reelwise.model.shortlists import recommend_approximately
 from reelwise.operators.lists import describe_lists, flatten_lists
-from reelwise.plans.recommending import list_store, publish_lists
+from reelwise.plans.recommending import publish_lists, stored_lists
 from reelwise.queries import scoring, scoring_sql
 from reelwise.queries.loading import load_catalog, load_saved_model
 from reelwise.sources.inputs import read_input
@@ -90,6 +90,27 @@ def test_seen_movies_are_passed_over_however_many_they_are(spark, limits):
     assert lists.count() == 29
 
 
+def test_a_good_find_in_one_pass_spares_all_later_shards(spark, monkeypatch):
+    # The longest movies are of no use, those in the second shard are the best, and 18 more follow.
+    movies = np.repeat([[0, 9.0], [8, 0], *[[n / 4, 0] for n in range(1, 19)]], 40, axis=0)
+    users, stored_rows, visits = np.tile([1.0, 0], (30, 1)), [], []
+    checkpointed, rank_visits = shards.checkpointed, shards._rank_visits
+
+    def count_stored(rows):
+        stored_rows.append((rows := checkpointed(rows)).count())
+        return rows
+
+    def count_visits(rows, *others):
+        visits.append(rows.count())
+        return rank_visits(rows, *others)
+
+    monkeypatch.setattr(shards, "checkpointed", count_stored)
+    monkeypatch.setattr(shards, "_rank_visits", count_visits)
+    lists = ranking.recommend(_model(spark, users, movies), 3, limits=SHARDED)
+    assert_rows(flatten_lists(lists), _sorted_scores(users, movies, 3))
+    assert visits == [30, 30] and max(stored_rows) == 30
+
+
 def test_genre_lists_are_the_same_in_shards(spark, sample_dir):
     model, catalog = load_saved_model(spark, sample_dir), load_catalog(spark, sample_dir)
     requests = read_input(spark, sample_dir, "browse_requests")
@@ -141,5 +162,5 @@ def test_publishing_replaces_all_lists_unless_it_is_stopped(spark, tmp_path):
         publish_lists(model, failing, location)
 
     movies = table(spark, "movies", [(1, "One", None)])
-    stored = list_store(spark, location).read()
+    stored = stored_lists(spark, location)
     assert_rows(describe_lists(stored, movies), [(1, 1, 1, "One", None, 1.0)])

@@ -63,7 +63,7 @@ def test_upserts_override_by_key_and_survive_compaction(keyed, rows):
         keyed.upsert(rows(*changes.items()))
         expected.update(changes)
         assert_rows(keyed.read(), expected.items())
-        assert len(keyed.folders()) <= 3
+        assert max(map(len, keyed.parts())) <= 3
     assert_rows(keyed.rows_for(rows((0, ""), (0, ""), (99, ""))), [(0, "step 5")])
 
 
@@ -76,9 +76,35 @@ def test_a_filter_on_the_key_reaches_the_files_of_every_write(keyed, rows):
     assert_rows(found, [(1, "c")])
 
 
-def test_a_small_upsert_is_one_file_however_it_was_partitioned(keyed, rows):
+def test_a_small_upsert_is_one_file_per_bucket_however_it_was_partitioned(keyed, rows):
     keyed.upsert(rows(*enumerate("abcdefgh")).repartition(4).checkpoint())
-    assert len(keyed.read().inputFiles()) == 1
+    assert len(keyed.read().inputFiles()) == sum(map(len, keyed.parts()))
+
+
+def test_a_change_to_one_key_reads_and_compacts_one_bucket(keyed, rows, monkeypatch):
+    keyed.replace(rows(*enumerate("abcdefghijklmnop")))
+    first_layout, load, buckets_read = keyed.parts(), KeyedTable._load, set()
+
+    def note_buckets(table, parts):
+        parts = list(parts)
+        buckets_read.update(part.rpartition("/")[2] for part in parts)
+        return load(table, parts)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_load", note_buckets)
+        for text in "wxyz":
+            keyed.merge(rows((5, text)))
+
+    changed = [now for now, was in zip(keyed.parts(), first_layout) if now != was]
+    assert len(first_layout) > 1 and len(buckets_read) == 1 and list(map(len, changed)) == [2]
+    assert_rows(keyed.read(), enumerate("abcdezghijklmnop"))
+
+
+def test_a_replay_sees_the_rows_from_before_its_label_despite_compaction(keyed, rows):
+    for number, text in enumerate("abcd"):
+        keyed.upsert(rows((1, text)), f"batch{number}")
+    wide_key = rows((1, "")).select(F.col("id").cast("bigint"))
+    assert_rows(keyed.rows_for(wide_key, before="batch3"), [(1, "c")])
 
 
 def test_merging_writes_only_the_rows_that_differ(spark, keyed, rows):
@@ -86,7 +112,8 @@ def test_merging_writes_only_the_rows_that_differ(spark, keyed, rows):
     keyed.merge(rows((1, "a"), (2, None)))
     assert len(keyed.commits()) == 1
     keyed.merge(rows((1, "b"), (2, None)))
-    assert_rows(scan(spark, keyed.folders()[-1], columns=["text"]), [("b",)])
+    last_write = f"{keyed.location}/{keyed.commits()[-1].name}"
+    assert_rows(scan(spark, last_write, columns=["text"]), [("b",)])
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES, CSV, MULTILINE_CSV])

@@ -13,11 +13,11 @@ from reelwise.model.evaluation import measure_rmse
 from reelwise.model.factors import FactorModel
 from reelwise.model.ranking import recommend
 from reelwise.model.settings import SEARCH_GRID, AlsSettings, settings_grid
-from reelwise.model.training import TrainingSet, block_count, fit
+from reelwise.model.training import fit
 from reelwise.operators.sampling import side_of, split_ratings
 from reelwise.plans import modelling, recommending
 from reelwise.queries import feedback_sql, ratings_sql, streams, training
-from reelwise.queries.loading import load_clean_ratings
+from reelwise.queries.loading import load_clean_ratings, load_live_ratings
 from reelwise.queries.users_sql import ACCEPTED_ANSWERS_SQL
 from reelwise.sources.inputs import read_input, read_inputs
 from tests.building import stored_frame, stored_rows
@@ -149,7 +149,7 @@ def test_tuning_refits_the_setting_with_the_lowest_error(spark, sample_dir):
     tuned = tuning.tune(clean, settings_grid([3, 8], [1, 4], [0.1, 2.0]), folds=3)
     report = frame_of(tuned.report()).sort_values("cv_rmse")
     assert list(report.is_best) == list(report.test_rmse.notna()) == [True] + [False] * 7
-    assert tuned.best == AlsSettings(tuned.model.rank, max_iter=4, reg_param=0.1)
+    assert tuned.best == AlsSettings(tuned.model.rank, max_iter=4, reg_param=0.1, blocks=2)
 
     rows = frame_of(tuned.model.predict(split_ratings(clean), keep_unknown=True))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -157,27 +157,53 @@ def test_tuning_refits_the_setting_with_the_lowest_error(spark, sample_dir):
     assert tuned.test_rmse == pytest.approx(_rmse(test.prediction, test.rating))
 
 
-def test_a_setting_scores_in_a_grid_as_it_does_alone_and_much_as_in_mllib(spark, sample_dir):
-    split = split_ratings(load_clean_ratings(spark, sample_dir)).checkpoint()
-    train, test, chosen = side_of(split, "train"), side_of(split, "test"), AlsSettings(12, 4, 0.12)
-    together = tuning.grid_errors(train, test, settings_grid([5, 12], [4, 5], [0.1, 0.12]))
-    assert together[chosen] == pytest.approx(tuning.grid_errors(train, test, [chosen])[chosen])
-    in_mllib = measure_rmse(fit(train, chosen).predict(test))
-    assert together[chosen] == pytest.approx(in_mllib, rel=0.05)
+def test_a_settings_error_is_that_of_separate_fits_on_the_same_folds(spark, sample_dir):
+    clean, grid = load_clean_ratings(spark, sample_dir), settings_grid([5, 12], [3], [0.12])
+    train = side_of(split_ratings(clean, folds=2), "train").checkpoint()
+    folds = [train.where(f"fold = {fold}") for fold in range(2)]
+    for settings, cv_rmse in tuning.tune(clean, grid, folds=2).cv_rmse.items():
+        errors = [measure_rmse(fit(a, settings).predict(b)) for a, b in (folds, folds[::-1])]
+        assert cv_rmse == pytest.approx(np.mean(errors), rel=1e-5)
+
+
+def test_the_whole_search_reports_every_setting_and_tests_the_best(spark, sample_dir):
+    report = frame_of(training.tune_model(spark, sample_dir, blocks=1)).sort_values("cv_rmse")
+    searched = report[["rank", "max_iter", "reg_param"]].itertuples(index=False)
+    assert_rows(searched, [(s.rank, s.max_iter, s.reg_param) for s in SEARCH_GRID])
+    assert list(report.is_best) == list(report.test_rmse.notna()) == [True] + [False] * 59
+    spread = _sql(ratings_sql.CLEAN_RATINGS_SQL, sample_dir).rating.std()
+    assert report.cv_rmse.between(0, spread).all() and report.test_rmse.max() < spread
 
 
 def test_the_search_grid_has_sixty_settings_including_the_served_ones():
-    assert len(set(SEARCH_GRID)) == 60 and AlsSettings() in SEARCH_GRID
+    assert len(set(SEARCH_GRID)) == 60 and AlsSettings(blocks=2) in SEARCH_GRID
 
 
-def test_ratings_too_skewed_for_mllib_are_fitted_as_well_in_pieces(spark, sample_dir, caplog):
-    split = split_ratings(load_clean_ratings(spark, sample_dir)).checkpoint()
-    train, test, settings = side_of(split, "train"), side_of(split, "test"), AlsSettings(max_iter=5)
-    with caplog.at_level(logging.INFO, "reelwise"):
-        in_pieces = TrainingSet(train, ratings_per_entity=100).fit(settings)
-    assert "in pieces" in caplog.text
-    usual = fit(train, settings)
-    assert measure_rmse(in_pieces.predict(test)) < 1.05 * measure_rmse(usual.predict(test))
+@pytest.mark.parametrize("rating_count", [10, 100_000])
+def test_the_block_setting_reaches_mllib_whatever_the_size(spark, monkeypatch, rating_count):
+    def stop(als: ALS, _ratings) -> None:
+        raise InterruptedError(f"{als.getNumUserBlocks()} by {als.getNumItemBlocks()}")
+
+    monkeypatch.setattr(ALS, "fit", stop)
+    ratings = spark.range(rating_count).selectExpr("id % 9 user_id", "id movie_id", "3D rating")
+    with pytest.raises(InterruptedError, match="3 by 3"):
+        fit(ratings, AlsSettings(blocks=3))
+
+
+def test_more_ids_than_mllib_can_number_are_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("reelwise.model.training._LARGEST_NUMBER", 100)
+    with pytest.raises(OverflowError, match="100 users or movies"):
+        fit(load_clean_ratings(spark, sample_dir))
+
+
+def test_a_refresh_stores_the_sparsity_of_what_it_fitted(spark, sample_dir, tmp_path):
+    history, accounts = read_inputs(spark, sample_dir, "ratings", "app_users")
+    live = load_live_ratings(spark, sample_dir)
+    recommending.refresh_lists(history, live, accounts, str(tmp_path), AlsSettings(2, 1))
+    train = _sql(ratings_sql.MERGED_RATINGS_SQL, sample_dir)
+    users, movies = train.user_id.nunique(), train.movie_id.nunique()
+    expected = (len(train), users, movies, 100 * (1 - len(train) / (users * movies)))
+    assert_rows(recommending.refresh_report(spark, str(tmp_path)).read(), [expected])
 
 
 def test_a_fit_keeps_extreme_ids_and_does_not_depend_on_the_layout(spark, awkward_dir):
@@ -221,10 +247,6 @@ def test_a_model_saved_by_mllib_predicts_and_ranks_here_as_it_does_there(spark,
     assert_rows(recommend(ours, 3).select(*listed), theirs.recommendForAllUsers(3).select(*listed))
 
 
-def test_blocks_stay_bounded_as_ratings_grow():
-    assert [block_count(n) for n in (0, 60_000, 10**7, 10**10)] == [1, 3, 8, 2_500]
-
-
 def test_unusable_settings_and_missing_models_are_refused(spark, tmp_path):
     with pytest.raises(ValueError):
         AlsSettings(reg_param=0)
