@@ -106,6 +106,6 @@ class SuffixSorter:
 
 
 def _groups(keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted keys in ascending slots: the first slot with the same key, and if there are more."""
+    """For sorted keys in ascending slots: the first slot of each one's key, and if it is tied."""
     is_first = run_starts(keys)
     return np.maximum.accumulate(slots * is_first), ~(is_first & np.roll(is_first, -1))
