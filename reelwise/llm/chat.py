@@ -16,29 +16,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.once import bound, evaluated_once
+from reelwise.operators.joins import broadcast_if_small, rows_with_keys, skew_join
 from reelwise.operators.ordering import number_within
+from reelwise.workspace import checkpointed
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+PART_TURNS = 1024
 # Escape nothing; control strings; or first the escape character too, which is always enough.
 VERBATIM, CONTROLS_ESCAPED, ALL_ESCAPED = range(3)
 
 # Possessive throughout, so that the parser never backtracks.
 _TURN = r"<\|im_start\|>((?:[^<\n]++|<(?!\|))*+)\n((?:[^<]++|<(?!\|))*+)<\|im_end\|>\n"
 _AMPERSAND, _CONTROL, _LINE_BREAK = ("&", "&amp;"), ("<|", "&lt;|"), ("\n", "&#10;")
+_PART = ["conv_id", "part", "parts"]
 _BLOCK_CHARS = 512
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), max_turns: int | None = 4096
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), max_turns: int = PART_TURNS
 ) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``), one row per conversation.
 
-    Returns ``conv_id``, ``part``, the rendered ``text``, its ``loss_spans`` (the code point offsets
-    of what the ``loss_roles`` say), ``n_escaped`` turns, and ``round_trips``, which says that the
-    whole text parses back to its source.
+    Returns ``conv_id``, the rendered ``text``, its ``loss_spans`` (the code point offsets of what
+    the ``loss_roles`` say), ``n_escaped`` turns, and ``round_trips``, which says that the whole
+    text parses back to its source.
 
-    A conversation of more than ``max_turns`` continues in further parts, counted from 0, so that
-    none has to fit one task. With None, every conversation is one text.
+    A conversation of more than ``max_turns`` continues in further rows, so that none has to fit one
+    task. ``part`` counts those from 1 up to ``parts``.
 
     A null role or text is empty. Null turns come last, and equal turns are ordered by role and
     text. Repeated rows are all rendered, and rows without an id form one conversation. Other
@@ -47,19 +51,15 @@ def format_conversations(
     role, text, level = F.col("role"), F.col("text"), F.col("level")
     order = [F.asc_nulls_last("turn"), role, text]
     rows = turns.select("conv_id", "turn", role, text).fillna("", ["role", "text"])
+    rows = _in_parts(rows, order, max_turns)
     rows = rows.withColumn("level", evaluated_once(_escape_level(role, text)))
-    if max_turns is None:
-        rows = rows.withColumn("part", F.lit(0).cast("bigint"))
-    else:
-        numbered = number_within(rows.withColumn("key", F.struct("conv_id")), ["key"], order)
-        rows = numbered.withColumn("part", F.expr(f"(position - 1) DIV {max_turns}"))
 
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*order)
+    so_far = Window.partitionBy(*_PART).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.length(_render(role, text, level))).over(so_far) - len(TURN_END)
     conversations = (
         rows.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy(*_PART)
         .agg(
             F.sort_array(F.collect_list(F.struct("end", role, text, level))).alias("turns"),
             F.count_if(level != VERBATIM).alias("n_escaped"),
@@ -74,8 +74,7 @@ def format_conversations(
     under_loss = F.filter("turns", lambda turn: turn.role.isin(list(loss_roles)))
     source = F.transform("turns", lambda turn: _turn(turn.role, turn.text))
     return conversations.withColumn("text", evaluated_once(F.array_join(rendered, ""))).select(
-        "conv_id",
-        "part",
+        *_PART,
         "text",
         F.transform(under_loss, span).alias("loss_spans"),
         "n_escaped",
@@ -111,6 +110,20 @@ def unescape(content: Column) -> Column:
     return content
 
 
+def _in_parts(turns: DataFrame, order: list[Column], max_turns: int) -> DataFrame:
+    """Add ``part`` and ``parts``. Only the turns of long conversations have to be numbered."""
+    # Unlike the id itself, a struct of it also joins where it is null.
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    long = checkpointed(keyed.groupBy("key").count().where(F.col("count") > max_turns))
+    whole = keyed.selectExpr("*", "1L AS part", "1L AS parts")
+    if long.isEmpty():
+        return whole
+    numbered = number_within(rows_with_keys(keyed, long, ["key"]), ["key"], order)
+    part, parts = (F.ceil(F.col(count) / max_turns) for count in ("position", "total"))
+    cut = numbered.select(*keyed.columns, part.alias("part"), parts.alias("parts"))
+    return skew_join(whole, broadcast_if_small(long), ["key"], "left_anti").unionByName(cut)
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

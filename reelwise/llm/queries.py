@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.once import fields_evaluated_once
-from reelwise.llm.chat import format_conversations, masked_texts, parse_turns
+from reelwise.llm.chat import PART_TURNS, format_conversations, masked_texts, parse_turns
 from reelwise.llm.decontamination import find_contamination
 from reelwise.llm.lines import drop_common_lines
 from reelwise.llm.near_duplicates import Similarity, group_near_duplicates
@@ -34,28 +34,36 @@ URL_RULES = (
 )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, max_turns: int = PART_TURNS) -> DataFrame:
     """What a reader of the rendered conversations gets back: their turns and the text under loss.
 
-    A checksum covers a whole conversation, so none is cut into parts.
+    SHA-256 cannot be computed in pieces, so what is read from the parts of a very long conversation
+    has to meet in the end. Any other conversation is reduced to its checksums where it lies.
     """
-    text = F.col("text")
+    text, is_whole = F.col("text"), F.col("parts") == 1
     under_loss = F.array_join(masked_texts(text, F.col("loss_spans")), "")
     read_back = F.struct(parse_turns(text).alias("turns"), under_loss.alias("loss"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+
+    def checksum(content: Column) -> Column:
+        sent = F.when(is_whole, F.sha2(content, 256)).otherwise(content).alias("sent")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", sent))).sent, "")
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
+
     return (
-        format_conversations(turns, max_turns=None)
+        format_conversations(turns, max_turns=max_turns)
         .select("*", fields_evaluated_once(read_back))
-        .select(
-            "conv_id",
-            _count(F.size("turns"), "n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            _count(F.length("loss"), "loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            _count(F.length(text), "formatted_chars"),
-            "n_escaped",
-            "round_trips",
+        .groupBy("conv_id", "parts")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            checksum(F.array_join(lines, "")).alias("turns_sha256"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            checksum(F.col("loss")).alias("loss_sha256"),
+            F.sum(F.length(text)).alias("formatted_chars"),
+            F.sum("n_escaped").alias("n_escaped"),
+            F.every("round_trips").alias("round_trips"),
         )
+        .drop("parts")
     )
 
 

@@ -40,7 +40,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
     The host follows the first ``://`` and has A to Z in lower case; the path ends before any query
     or fragment. Both are empty if the url is null or has no ``://``. Of equally long rules the
-    first listed wins, and where none fits, rule and verdict are null.
+    first listed wins, and where none fits, rule and verdict are null. The rules become one CASE
+    expression, which suits hundreds of them.
     """
     rows, restore = set_aside(pages, "url")
     return restore(_with_rules(rows, rules), "host", "path", "rule", "verdict")

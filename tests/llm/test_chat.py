@@ -64,5 +64,10 @@ def test_text_outside_the_grammar_does_not_parse(spark):
 def test_a_long_conversation_continues_in_parts(spark, as_if_large):
     rows = [(None, turn, "user", str(turn)) for turn in range(25)]
     parts = format_conversations(table(spark, TURNS, rows), max_turns=10)
-    expected = [(part, [row[3] for row in rows[10 * part :][:10]]) for part in range(3)]
+    expected = [(part + 1, [row[3] for row in rows[10 * part :][:10]]) for part in range(3)]
     assert_rows(parts.select("part", parse_turns(F.col("text")).text), expected)
+
+
+def test_parts_do_not_change_the_checksums(spark, odd_corpus):
+    turns = read_table(spark, odd_corpus, "conversations")
+    assert_rows(queries.chat_digests(turns, max_turns=2), queries.chat_digests(turns))
