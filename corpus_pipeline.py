@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
-tables. All but the last return documents, with the columns that they were given.
+tables. All but the last return documents, with the columns that they were given, whatever their
+names. Every stage reads whole texts of any length, and makes no rows of no rows.
 """
 
 import argparse
@@ -22,33 +23,49 @@ from reelwise.sources.inputs import spread
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base test or a rule learnt from the labels."""
+    """Drop the documents that fail the base test or a rule learnt from the labels.
+
+    A null or empty text fails. Each row is judged alone, so repeated rows share their fate.
+    """
     rows, restore = set_aside(docs, "doc_id", "text")
     learnt = learn_quality_rules(rows, read_table(spark, sf_dir, "labels"))
     return restore(judge_quality(spread(rows), learnt).where("kept"))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that three or more documents share, and count the characters anew."""
+    """Cut the lines that three or more documents share, and count the characters anew.
+
+    Every row stays, even if no line does, and a null text becomes empty. Repeated rows count once.
+    """
     rows, restore = set_aside(docs, "doc_id", "text", "n_chars")
     cut = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
     return restore(drop_common_lines(rows).withColumns(cut))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    That is the one with the smallest id, and one of any repeated rows. A text that is null or has
+    no words is in no group but its own.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark."""
+    """Drop the documents of which a twentieth or more comes from the benchmark.
+
+    A null or empty text stays. Each row is judged alone, so repeated rows share their fate.
+    """
     rows, restore = set_aside(docs, "text")
     judged = find_contamination(spread(rows), read_table(spark, sf_dir, "benchmark"))
     return restore(judged.where("NOT contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a sequence of 2048."""
+    """The documents' token ids in pieces, each with its place in a sequence of 2048.
+
+    A null or empty text is the end id alone, and repeated rows get places of their own.
+    """
     pieces = cut_documents(docs, tokenizer_path(BYTE_TOKENIZER))
     packed = pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select(

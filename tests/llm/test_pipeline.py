@@ -1,13 +1,14 @@
 """The corpus pipeline: each stage against brute force on what the one before it kept."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelwise.llm import queries
-from reelwise.llm.tables import read_table, stored
+from reelwise.llm.tables import SCHEMAS, read_table, stored
 from tests.comparing import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import stored_columns
+from tests.llm.corpus import ODD_TABLES, assert_clashes_kept, stored_columns, with_clashes
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
@@ -38,5 +39,23 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, request, fol
     brute_force.assert_packed(pieces, clean, queries.BYTE_TOKENIZER)
 
 
+@pytest.mark.parametrize(
+    ("name", "null_texts_left"),
+    [("quality_rules", 0), ("line_dedup", 0), ("near_dedup", 2), ("decontamination", 2)],
+)
+def test_a_stage_takes_odd_rows_and_columns_named_like_its_own(
+    spark, odd_corpus, name, null_texts_left
+):
+    own = "kept rule n_words kept_text n_lines component_id contaminated items".split()
+    docs = with_clashes(spark, ODD_TABLES["documents"], SCHEMAS["documents"])
+    docs = docs.select("*", *[F.lit("mine").alias(column) for column in own])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus)
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes
+    assert sum(row.text is None for row in rows) == null_texts_left
+    assert {row[column] for row in rows for column in own} == {"mine"}
+    assert_clashes_kept(rows)
+
+
 def test_no_documents_give_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
