@@ -47,6 +47,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(typed_arrays(columns, schema), schema=schema)
+        _release_memory()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
@@ -66,10 +67,17 @@ def add_columns(
         for batch in slices(batches, "text", size=size):
             arrays = [*batch.select(names).columns, *typed_arrays(compute(batch), schema)]
             yield pa.record_batch(arrays, names=[*names, *schema.names])
+        _release_memory()
 
     return rows.mapInArrow(run, StructType([*kept, *from_arrow_schema(schema)]))
 
 
+def _release_memory() -> None:
+    """Spark keeps a Python worker between tasks, and its allocators would keep their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_strings(texts: pa.Array) -> list[bytes]:
     """Each text's bytes; none for null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

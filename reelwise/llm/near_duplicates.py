@@ -174,7 +174,8 @@ def _links_to_leaders(
 
     pairs = members.where("node != leader").select("node", "leader").distinct().toDF(*LINKS.names)
     screened = map_batches(with_both(pairs, "n_shingles", "registers"), screen, LINKS)
-    return map_batches(with_both(screened, "text"), confirm, LINKS)
+    # In one stage, screening and confirming would take two Python workers for each core.
+    return map_batches(with_both(checkpointed(screened), "text"), confirm, LINKS)
 
 
 def _tiles(members: DataFrame, components: DataFrame, block_members: int) -> DataFrame:

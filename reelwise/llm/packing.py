@@ -15,7 +15,7 @@ from reelwise.llm.arrays import ranges
 from reelwise.llm.batches import Batches, Columns, binary_array, map_batches, slices
 from reelwise.llm.packing_plan import Pattern, plan_sequences
 from reelwise.llm.tables import set_aside, stored
-from reelwise.llm.tokens import END_ID, ID_TYPE, task_encoder
+from reelwise.llm.tokens import END_ID, ID_TYPE, Encoder, ship_tokenizer
 from reelwise.operators.ordering import number_within
 from reelwise.sources.inputs import from_records
 
@@ -45,11 +45,12 @@ def cut_documents(
     ``doc_tokens``. A null or empty text is one piece of ``end_id`` alone. Rows with a null or
     repeated id are cut like any other, and other columns are ignored.
     """
-    encode = task_encoder(docs.sparkSession, tokenizer_file, end_id)
+    definition = ship_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Batches) -> Iterator[Columns]:
+        encoder = Encoder(definition.value, end_id)
         for batch in slices(batches, "text"):
-            ids, offsets = encode(batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             doc_tokens = np.diff(offsets)
             pieces = -(-doc_tokens // window)
             rows = np.repeat(np.arange(len(batch)), pieces)

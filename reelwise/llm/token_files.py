@@ -17,14 +17,14 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelwise.llm.arrays import run_starts
 from reelwise.llm.batches import Batches, Columns, binary_array, map_batches, slices
-from reelwise.llm.tokens import END_ID, ID_TYPE, Encode, task_encoder
+from reelwise.llm.tokens import END_ID, ID_TYPE, Encoder, ship_tokenizer
 from reelwise.sources.files import SharedPath
 from reelwise.sources.inputs import from_records
 from reelwise.workspace import task_count
@@ -56,7 +56,7 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_part, folder, task_encoder(spark, tokenizer_file, end_id), id_bytes)
+    write = partial(_write_part, folder, ship_tokenizer(spark, tokenizer_file), end_id, id_bytes)
 
     # One row for each task is all that is collected.
     parts = sorted(map_batches(ordered, write, _WRITTEN).collect())
@@ -82,7 +82,9 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     return map_batches(read_manifest(spark, folder).repartition(task_count(spark)), read, _READ)
 
 
-def _write_part(folder: str, encode: Encode, id_bytes: int, rows: Batches) -> Iterator[Columns]:
+def _write_part(
+    folder: str, definition: Broadcast, end_id: int, id_bytes: int, rows: Batches
+) -> Iterator[Columns]:
     batches = slices(rows, "text")
     if (first := next(batches, None)) is None:
         return
@@ -90,7 +92,7 @@ def _write_part(folder: str, encode: Encode, id_bytes: int, rows: Batches) -> It
     name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}"
     file_system, path = _resolve(folder)
     file_system.create_dir(path)
-    documents = tokens = 0
+    encoder, documents, tokens = Encoder(definition.value, end_id), 0, 0
     with (
         file_system.open_output_stream(f"{path}/{name}.tokens") as token_file,
         file_system.open_output_stream(f"{path}/{name}.offsets") as offset_file,
@@ -98,7 +100,7 @@ def _write_part(folder: str, encode: Encode, id_bytes: int, rows: Batches) -> It
     ):
         offset_file.write(np.zeros(1, "<u8"))
         for batch in chain([first], batches):
-            ids, offsets = encode(batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             token_file.write(ids.astype(f"<u{id_bytes}"))
             offset_file.write((tokens + offsets[1:]).astype("<u8"))
             doc_file.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))

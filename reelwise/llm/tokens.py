@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,9 +24,6 @@ END_ID = 1
 # A column of ids is binary: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-# From texts to their ids end to end, and the offsets of each text's ids.
-Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 _REMEMBERED_BYTES = 48 << 20
 _SEGMENTS_PER_CALL = 256
 _DIVIDER = " ~"
@@ -42,31 +40,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def task_encoder(spark: SparkSession, tokenizer_file: str, end_id: int = END_ID) -> Encode:
-    """A function for use inside tasks, which encodes whole texts and ends each with ``end_id``.
-
-    A null or empty text gives ``end_id`` alone, and the name of a special token in a text is
-    ordinary text. The file is read where the job is submitted, so executors need no copy of it.
-    """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    encoder = None
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal encoder
-        encoder = encoder or Encoder(definition.value)
-        ids, offsets = encoder.encode(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    return encode
+def ship_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The definition for an ``Encoder``, read where the job is submitted and sent to the tasks."""
+    return spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
 
 class Encoder:
     """A tokenizer with a bounded memory of the segments that it has encoded."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, end_id: int = END_ID) -> None:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -78,7 +63,11 @@ class Encoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets."""
+        """The ids of all texts, each followed by the end id, and their offsets.
+
+        A null or empty text gives the end id alone, and the name of a special token in a text is
+        ordinary text.
+        """
         data, text_starts = joined_bytes(texts)
         is_edge = _segment_edges(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_edge[text_starts] = True
@@ -88,7 +77,8 @@ class Encoder:
         starts = self._offsets[places]
         sizes = self._offsets[places + 1] - starts
         offsets = offsets_of(sizes)[np.searchsorted(edges, text_starts)]
-        return self._ids[ranges(starts, sizes)], offsets
+        ids = np.insert(self._ids[ranges(starts, sizes)], offsets[1:], self._end_id)
+        return ids, offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
         self._segments = pa.array([], pa.large_binary())

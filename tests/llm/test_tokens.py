@@ -31,7 +31,7 @@ def _assert_like_the_library(definition: str, examples: int) -> None:
     @given(st.lists(st.none() | TEXT, min_size=1, max_size=8))
     def compare(texts: list) -> None:
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-        expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+        expected = [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
     compare()
