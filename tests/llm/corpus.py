@@ -58,7 +58,7 @@ ODD_TEXTS = [
             prose(4, 40_000) + PASSAGE,
             f"{prose(5, 60)}\n{NOTICE}\n{PASSAGE}\n{NOTICE}",
             f" {NOTICE.upper()}\r\n{prose(6, 60)}\n\n",
-            f"{NOTICE}\n{prose(7, 25)} {ITEMS[0].upper()}",
+            f"{NOTICE}\n{prose(7, 25)} {ITEMS[0].encode().upper().decode()}",
             f"{prose(8, 700)} {ITEMS[1]} short item",
             prose(9, 200),
             prose(9, 200),
