@@ -131,9 +131,9 @@ def _fetch(texts: DataFrame, fragments: DataFrame) -> DataFrame:
             bounds = zip(starts.tolist(), (starts + sizes.to_numpy()).tolist(), strict=True)
             yield *names, [data[start:end] for start, end in bounds]
 
-    sources = skew_join(rows_with_keys(texts, requests, ROW_KEY), requests, ROW_KEY)
-    # Repeated rows share a key, and each of them answers its requests.
-    return stored(map_batches(sources, copy_out, _BODIES).distinct(), "fragments")
+    # Repeated rows share a key, and one of them answers its requests.
+    sources = rows_with_keys(texts, requests, ROW_KEY).dropDuplicates(ROW_KEY)
+    return stored(map_batches(sources.join(requests, ROW_KEY), copy_out, _BODIES), "fragments")
 
 
 def _search_shard(fragments: pa.Table, window: int) -> pa.Table:
