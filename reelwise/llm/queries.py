@@ -106,7 +106,7 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by the rules or by its likeness to the URLs they decide."""
+    """Whether each page is allowed, by the rules or else by how much its URL looks like spam."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, URL_RULES).drop("url")
 

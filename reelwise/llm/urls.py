@@ -13,6 +13,13 @@ from reelwise.llm.markov import ModelPair, fit_models, with_scores
 from reelwise.llm.tables import set_aside
 
 ALLOW, BLOCK = "allow", "block"
+# Words in the host names of gambling, adult, drug and spam sites.
+SUSPECT_WORDS = (
+    *("bet", "bets", "betting", "casino", "gambling", "jackpot", "poker", "slots"),
+    *("adult", "escort", "porn", "xxx"),
+    *("pills", "steroids", "viagra"),
+    *("ads", "malware", "phishing", "spam", "warez"),
+)
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _FOLDS = 5
@@ -47,6 +54,21 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return restore(_with_rules(rows, rules), "host", "path", "rule", "verdict")
 
 
+def weak_labels(
+    pages: DataFrame, rules: Sequence[UrlRule], suspect_words: Sequence[str] = SUSPECT_WORDS
+) -> DataFrame:
+    """Each ``url`` with a ``verdict`` to learn from, for a crawl that nobody has labelled.
+
+    A URL is rejected if its host has a suspect word or a rule blocks it, and else accepted, unless
+    it is empty. The URLs that rules decide would not do alone: from a rule against one folder of a
+    domain, the models would learn to reject the whole domain.
+    """
+    is_suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(suspect_words)))
+    verdict = F.when(is_suspect, BLOCK).otherwise(F.coalesce("verdict", F.lit(ALLOW)))
+    ruled = _with_rules(pages.select("url"), rules).where(_modelled_text() != "")
+    return ruled.select("url", verdict.alias("verdict"))
+
+
 def fit_url_classifier(examples: DataFrame, order: int = 4) -> UrlClassifier:
     """Learn from rows of (``url``, ``verdict``); those without a verdict are ignored.
 
@@ -73,12 +95,12 @@ def filter_urls(
     """Add the columns of ``apply_rules``, the models' ``score`` and ``block_probability``.
 
     A URL that no rule fits is blocked if that probability is over ``block_above``, unless it has
-    neither host nor path. By default the classifier learns from the pages that the rules decide.
+    neither host nor path. By default the classifier learns from the pages' ``weak_labels``.
     Each row is judged alone, so repeated rows get equal results.
     """
     rows, restore = set_aside(pages, "url")
     ruled = _with_rules(rows, rules)
-    models, slope, intercept = classifier or fit_url_classifier(ruled)
+    models, slope, intercept = classifier or fit_url_classifier(weak_labels(rows, rules))
     probability = 1 / (1 + F.exp(-slope * F.col("score") - intercept))
     is_blocked = (F.col("block_probability") > block_above) & (F.col("text") != "")
     judged = (

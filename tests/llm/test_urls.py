@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelwise.llm import markov, queries
-from reelwise.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, fit_url_classifier
+from reelwise.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, fit_url_classifier, weak_labels
 from tests.building import table
 from tests.llm.brute_force import lowered
 from tests.llm.corpus import assert_clashes_kept, stored_columns, with_clashes
@@ -62,6 +62,25 @@ def test_the_classifier_is_right_and_calibrated_on_new_urls(spark):
     assert {row.verdict for row in overruled.collect()} == {ALLOW}
 
 
+def test_without_labels_spam_is_blocked_and_a_rule_does_not_spread_to_its_domain(spark):
+    def crawl(hosts: list[str], count: int):
+        draws = random.Random(count)
+        paths = (f"{draws.choice(['de', 'en', 'es'])}/{number}" for number in range(count))
+        urls = [(f"http://{draws.choice(hosts)}.example.com/{path}",) for path in paths]
+        return table(spark, "url string", urls)
+
+    rules = [UrlRule(BLOCK, "example.com", "/de/")]
+    known = crawl([*["river-news", "alphabet", "garden"] * 3, "casino-bonus", "best-pills"], 3_000)
+    classifier = fit_url_classifier(weak_labels(known, rules))
+    new = crawl(["alphabet", "garden-news", "bestcasinobonus"], 200)
+    judged = filter_urls(new, rules, classifier).where("rule IS NULL").collect()
+    assert {(row.host.split(".")[0], row.verdict) for row in judged} == {
+        ("alphabet", ALLOW),
+        ("garden-news", ALLOW),
+        ("bestcasinobonus", BLOCK),
+    }
+
+
 @pytest.mark.parametrize("max_grams", [0, 300, 10**6])
 def test_probabilities_add_up_to_one_however_far_the_models_are_pruned(spark, max_grams):
     examples = table(spark, EXAMPLES, _examples(3, 200))
