@@ -10,10 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.draws import hash_bucket
+from reelwise.functions.once import bound
 from reelwise.llm.arrays import merge_spans, offsets_of, ranges, stretch_of
 from reelwise.llm.batches import SLICE_BYTES, SPANS, Columns, Words, add_columns, split_words
 from reelwise.llm.fm_index import FmIndex
@@ -70,6 +71,21 @@ def find_contamination(
     return restore(rows.withColumn("contaminated", contaminated), *added)
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """A text less its ``removal_spans``, for keeping a document without what it quotes.
+
+    The separators around a span stay, so no words run together. A null text stays null.
+    """
+    starts = F.array_prepend(spans.end.cast("array<int>"), 0)
+    ends = F.array_append(spans.start.cast("array<int>"), F.octet_length(text))
+
+    def stretches(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
+
+    kept = bound(text.cast("binary"), stretches).cast("array<string>")
+    return F.when(text.isNotNull(), F.array_join(kept, ""))
+
+
 class _Phrases(NamedTuple):
     """The windows of some items, as stretches of the items' words."""
 
