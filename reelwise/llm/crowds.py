@@ -1,0 +1,83 @@
+"""Ruling out links in buckets whose members are alike without being near copies.
+
+Pages of one template share MinHash buckets in numbers that could never be compared pair by pair.
+What sets them apart is their *own* shingles, which no other component has. These are in the union
+with any partner and never in the intersection, so one count for each member bounds all its pairs.
+The bounds are exact: no link is lost.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.llm.batches import Batches, Columns, map_batches, slices
+from reelwise.llm.hyperminhash import shingle_sets
+from reelwise.operators.joins import broadcast_if_small, rows_with_keys, skew_join
+from reelwise.workspace import checkpointed
+
+_SHINGLES = pa.schema(dict.fromkeys(["node", "component", "shingle"], pa.int64()))
+
+
+def thin_crowds(
+    members: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, crowd_members: int
+) -> DataFrame:
+    """The bucket members that may still gain a link, with ``n_own`` and ``is_passive``.
+
+    ``members`` has ``bucket``, ``node``, its ``component`` and that of the bucket's ``leader``;
+    ``texts`` has each ``node`` with its ``text``. A crowd is a bucket that has more than
+    ``crowd_members`` outside the leader's component. Own shingles are counted among the nodes of
+    all crowds, so in a bucket with any other node they prove nothing and ``n_own`` is 0.
+
+    Two passive members of a bucket need not be compared: they are in one component already, or both
+    have too much of their own.
+    """
+    is_settled = F.col("component") == F.col("leader")
+    unsettled = checkpointed(members.where(~is_settled).groupBy("bucket").count())
+    members = rows_with_keys(members, unsettled, ["bucket"])
+    crowds = unsettled.where(F.col("count") > crowd_members)
+    if crowds.isEmpty():
+        return members.withColumns({"n_own": F.lit(0).cast("bigint"), "is_passive": is_settled})
+
+    nodes = rows_with_keys(members, crowds, ["bucket"]).select("node", "component").distinct()
+    crowded = texts.join(broadcast_if_small(checkpointed(nodes)), "node")
+    counted = skew_join(members, _own_counts(crowded, shingle_words), ["node"], "left")
+    size, own, is_counted = F.col("n_shingles"), F.col("n_own"), F.col("is_counted")
+
+    def can_link(partner_own: Column | int) -> Column:
+        return 100 * (size - own) >= min_percent * (size + partner_own)
+
+    distinctive, settled = (F.count_if(can_link(0) & kind) for kind in (~can_link(own), is_settled))
+    outlines = counted.groupBy("bucket").agg(
+        F.every(own.isNotNull()).alias("is_counted"),
+        F.min(F.when(can_link(0), own)).alias("least_own"),
+        (distinctive > settled).alias("mostly_distinctive"),
+    )
+    passive = F.when(is_counted & F.col("mostly_distinctive"), ~can_link(own)).otherwise(is_settled)
+    return checkpointed(
+        skew_join(counted, outlines, ["bucket"])
+        .where(~is_counted | can_link(F.col("least_own")))
+        .withColumns({"n_own": F.when(is_counted, own).otherwise(0), "is_passive": passive})
+        .select(*members.columns, "n_own", "is_passive")
+    )
+
+
+def _own_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``node`` with ``n_shingles``, and ``n_own`` of those that no other component has."""
+
+    def list_shingles(batches: Batches) -> Iterator[Columns]:
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(batch["text"], shingle_words)
+            rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            yield *batch.drop_columns("text").take(rows).columns, np.concatenate(sets).view("i8")
+
+    shingles = map_batches(texts.select("node", "component", "text"), list_shingles, _SHINGLES)
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = checkpointed(shingles.groupBy("shingle").agg(is_shared).where("is_shared"))
+    return checkpointed(
+        skew_join(shingles, broadcast_if_small(shared), ["shingle"], "left")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_shingles"), F.count_if(F.isnull("is_shared")).alias("n_own"))
+    )

@@ -6,7 +6,8 @@ its sketches and then confirmed on the full sets. The pairs of a bucket are neve
 
 1. Every member is compared with the bucket's most central member, which links most groups of
    copies in linear time.
-2. Members that are still in different components are compared inside tasks, in tiles of bounded
+2. Where many are left over, an exact bound rules out those with too much text of their own.
+3. Members that are still in different components are compared inside tasks, in tiles of bounded
    size that return only links. A pair is left to the first band in which it agrees.
 
 With 42 bands of 6 registers, about three in a million pairs at a similarity of 0.8 share no bucket.
@@ -26,6 +27,7 @@ from reelwise.functions.draws import hash_bucket
 from reelwise.llm import hyperminhash
 from reelwise.llm.batches import Batches, Columns, add_columns, joined_bytes, map_batches, slices
 from reelwise.llm.components import LINKS, connected_components, relabel
+from reelwise.llm.crowds import thin_crowds
 from reelwise.llm.hyperminhash import BUCKETS, REGISTER, is_similar, shingle_sets
 from reelwise.llm.tables import ROW_KEY, set_aside, stored, with_row_key
 from reelwise.operators.joins import rows_with_keys, skew_join
@@ -41,14 +43,15 @@ _ESTIMATE_MARGIN = 0.15
 class Similarity:
     """When two documents are linked, and how candidates are found.
 
-    For a lower ``min_percent``, choose fewer ``band_registers``. ``block_members`` bounds a tile
-    and does not change the result.
+    For a lower ``min_percent``, choose fewer ``band_registers``. ``block_members`` bounds a tile,
+    and a bucket with over ``crowd_members`` left over is thinned first. Neither changes the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     band_registers: int = 6
     block_members: int = 1024
+    crowd_members: int = 64
 
     @property
     def bands(self) -> int:
@@ -178,27 +181,38 @@ def _links_to_leaders(
     return map_batches(with_both(checkpointed(screened), "text"), confirm, LINKS)
 
 
-def _tiles(members: DataFrame, components: DataFrame, block_members: int) -> DataFrame:
-    """Deal the members of unsettled buckets to blocks, and each to the tiles of its block.
-
-    In a large bucket the leader's component has blocks of its own, which need not meet each other.
-    """
+def _open_members(
+    members: DataFrame, components: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members that may still be linked with each other, now that all have met their leader."""
     followers = members.where("size > 2 AND node != leader").withColumn("component", F.col("node"))
     followers = checkpointed(
         relabel(relabel(followers, "component", components), "leader", components)
     )
-    is_stray = F.col("component") != F.col("leader")
-    unsettled = followers.where(is_stray).groupBy("bucket").agg(F.count("*").alias("strays"))
+    settings = similarity.shingle_words, similarity.min_percent, similarity.crowd_members
+    return thin_crowds(followers.drop("size"), candidates, *settings)
 
+
+def _tiles(members: DataFrame, block_members: int) -> DataFrame:
+    """Deal the members of unsettled buckets to blocks, and each to the tiles of its block.
+
+    In a large bucket the passive members have blocks of their own, which need not meet each other.
+    """
+    is_active = ~F.col("is_passive")
+    unsettled = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.count_if(is_active).alias("active"))
+        .where("size > 1 AND active > 0")
+    )
     is_small = F.col("size") <= block_members
-    stray_blocks = F.ceil(F.col("strays") / block_members)
-    settled_blocks = F.ceil((F.col("size") - 1 - F.col("strays")) / block_members)
-    block = F.when(is_stray | is_small, hash_bucket(stray_blocks, "node")).otherwise(
-        stray_blocks + hash_bucket(settled_blocks, "node")
+    active_blocks = F.ceil(F.col("active") / block_members)
+    passive_blocks = F.ceil((F.col("size") - F.col("active")) / block_members)
+    block = F.when(is_active | is_small, hash_bucket(active_blocks, "node")).otherwise(
+        active_blocks + hash_bucket(passive_blocks, "node")
     )
-    blocks_met = stray_blocks + F.when(is_stray & ~is_small, settled_blocks).otherwise(0)
+    blocks_met = active_blocks + F.when(is_active & ~is_small, passive_blocks).otherwise(0)
     return (
-        skew_join(followers, unsettled, ["bucket"])
+        skew_join(members, unsettled, ["bucket"])
         .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), blocks_met - 1))})
         .select(
             "bucket",
@@ -208,6 +222,7 @@ def _tiles(members: DataFrame, components: DataFrame, block_members: int) -> Dat
             "block",
             "node",
             "component",
+            "n_own",
         )
     )
 
@@ -216,7 +231,8 @@ def _links_in_tiles(
     members: DataFrame, components: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Links between components. Only members with a plausible partner have their text fetched."""
-    tiles = _tiles(members, components, similarity.block_members)
+    still_open = _open_members(members, components, candidates, similarity)
+    tiles = _tiles(still_open, similarity.block_members)
     sketched = skew_join(tiles, candidates.drop("text"), ["node"])
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -230,7 +246,7 @@ def _links_in_tiles(
         sets = [own for part in texts for own in shingle_sets(part, similarity.shingle_words)]
         groups, links = tile["component"].to_numpy().copy(), []
         for member, partners in _plausible_partners(tile, similarity):
-            for partner in partners.tolist():
+            for partner in partners[groups[partners] != groups[member]].tolist():
                 left, right = groups[[member, partner]].tolist()
                 pair = sets[member], sets[partner]
                 if left != right and is_similar(*pair, similarity.min_percent):
@@ -249,11 +265,14 @@ def _plausible_partners(tile: pa.Table, similarity: Similarity) -> Iterator[tupl
     bands, blocks, components, sizes = (
         tile[name].to_numpy() for name in ("band", "block", "component", "n_shingles")
     )
+    shared, percent = sizes - tile["n_own"].to_numpy(), similarity.min_percent
     first, last = (tile[name][0].as_py() for name in ("first_block", "last_block"))
     others = np.flatnonzero(blocks == last)
     for member in np.flatnonzero(blocks == first).tolist():
         partners = others[member + 1 :] if first == last else others
-        partners = partners[components[partners] != components[member]]
+        most_common = np.minimum(shared[partners], shared[member])
+        in_reach = 100 * most_common >= percent * (sizes[partners] + sizes[member] - most_common)
+        partners = partners[in_reach & (components[partners] != components[member])]
         if not len(partners):
             continue
         is_equal = registers[partners] == registers[member]

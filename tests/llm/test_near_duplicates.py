@@ -6,14 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelwise.llm import hyperminhash, queries
+from reelwise.llm import hyperminhash, near_duplicates, queries
 from reelwise.llm.components import connected_components
+from reelwise.llm.crowds import thin_crowds
 from reelwise.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.building import table
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import (
     ODD_TEXTS,
+    TEXTS,
     assert_clashes_kept,
     edited,
     prose,
@@ -27,7 +29,8 @@ def test_groups_equal_those_of_measuring_every_pair(spark, corpus):
     assert_rows(queries.near_duplicate_groups(spark, corpus), expected)
 
 
-def test_no_link_is_lost_in_chains_or_in_crowds_around_the_threshold(spark, as_if_large):
+@pytest.mark.parametrize("crowd", [2, 1_000])
+def test_no_link_is_lost_in_chains_or_in_crowds_around_the_threshold(spark, as_if_large, crowd):
     texts = [prose(1, 200)]
     for seed in range(40):
         texts.append(edited(texts[-1], seed, 3))
@@ -35,10 +38,45 @@ def test_no_link_is_lost_in_chains_or_in_crowds_around_the_threshold(spark, as_i
     strays = [edited(prose(2, 200), seed, 7) for seed in range(300, 310)]
     texts += [*strays, *(f"{text} too" for text in strays)]
     docs = list(enumerate(random.Random(1).sample(texts, len(texts))))
-    groups = group_near_duplicates(with_clashes(spark, docs), Similarity(block_members=16))
+    similarity = Similarity(block_members=16, crowd_members=crowd)
+    groups = group_near_duplicates(with_clashes(spark, docs), similarity)
     assert_rows(groups, brute_force.near_duplicate_groups(docs, 5))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose(1, 100)} {prose(seed, 16 + seed % 24)}" for seed in range(2, 600)]
+    docs = list(enumerate([*texts, *(f"{text} too" for text in texts[:10])]))
+    tiles, largest = near_duplicates._tiles, []
+
+    def measure_tiles(*arguments):
+        dealt = tiles(*arguments)
+        largest.append(dealt.groupBy("bucket").count().agg({"count": "max"}).first()[0] or 0)
+        return dealt
+
+    monkeypatch.setattr(near_duplicates, "_tiles", measure_tiles)
+    groups = group_near_duplicates(table(spark, TEXTS, docs), Similarity(crowd_members=8))
+    assert_rows(groups, brute_force.near_duplicate_groups(docs, 5))
+    assert largest[0] <= 10
+
+
+def test_thinning_keeps_a_pair_that_is_exactly_at_the_threshold(spark):
+    common = " ".join(f"common{n}" for n in range(80))
+    own_words = {1: 8, 2: 12, 3: 13, 4: 21}
+    texts = [
+        (node, 80 + own, " ".join([common, *(f"own{node}x{n}" for n in range(own))]))
+        for node, own in own_words.items()
+    ]
+    members = [(0, node, node, 99) for node in own_words]
+    thinned = thin_crowds(
+        table(spark, "bucket bigint, node bigint, component bigint, leader bigint", members),
+        table(spark, "node bigint, n_shingles bigint, text string", texts),
+        shingle_words=1,
+        min_percent=80,
+        crowd_members=1,
+    )
+    assert_rows(thinned.select("node", "n_own", "is_passive"), [(1, 8, False), (2, 12, True)])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     groups = brute_force.near_duplicate_groups(ODD_TEXTS, 5)
     rows = drop_near_duplicates(with_clashes(spark, ODD_TEXTS)).collect()
