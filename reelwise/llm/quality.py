@@ -14,21 +14,25 @@ from reelwise.functions.once import evaluated_once
 from reelwise.llm.decision_lists import Rule, first_fired, learn_rules
 from reelwise.llm.tables import set_aside
 from reelwise.llm.text_statistics import statistics, terms, with_counts
+from reelwise.operators.joins import rows_with_keys
 from reelwise.workspace import checkpointed, task_count
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# A flagged term is in this many toxic examples and this share of them, and nearly only in those.
-_MIN_TERM_EXAMPLES, _MIN_TERM_SHARE, _MIN_TERM_PURITY = 6, 0.02, 0.95
+# A flagged term is in this many toxic examples and this share of them. Of the words that it begins,
+# each counted once for an example, this share is in toxic ones. A harmless word may begin like an
+# insult, so how many it takes is left for the rules to learn.
+_MIN_TERM_EXAMPLES, _MIN_TERM_SHARE, _MIN_TERM_PURITY = 6, 0.02, 0.8
+_MIN_TERM_LETTERS, _MAX_TERM_LETTERS = 3, 12
 _MAX_FLAGGED_TERMS = 1000
 # A rule that accounts for fewer of the unwanted examples is taken to fit noise.
 _MIN_RULE_EXAMPLES, _MIN_RULE_SHARE = 4, 0.01
 
 
 class QualityRules(NamedTuple):
-    """A decision list that rejects documents, and the terms that its ``flagged_terms`` counts."""
+    """A decision list that rejects documents, and the beginnings of the words that it flags."""
 
     rules: list[Rule]
     flagged_terms: list[str]
@@ -102,26 +106,54 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _toxic_terms(examples: DataFrame) -> list[str]:
-    """The terms that occur in many toxic examples and in hardly any others.
+    """The beginnings of words that occur in many toxic examples and in few others.
 
-    Near copies would vouch for each other's rare words. They mostly agree in the two smallest
-    hashes of their terms, so one example is counted for each such pair.
+    An insult that is inflected may have no single form that is common enough to be noticed. Of the
+    beginnings that extend one another, the one that tells the examples apart best is taken, and of
+    equally good ones the longest.
+    """
+    distinct = _without_near_copies(examples)
+    needed = max(_MIN_TERM_EXAMPLES, _MIN_TERM_SHARE * distinct.where("toxic").count())
+
+    def beginnings(word: Column) -> Column:
+        lengths = F.sequence(F.lit(_MIN_TERM_LETTERS), F.length(word))
+        return F.transform(lengths, lambda length: F.substring(word, 1, length))
+
+    words = F.filter("terms", lambda word: F.length(word) >= _MIN_TERM_LETTERS)
+    stems = F.transform(words, lambda word: F.substring(word, 1, _MAX_TERM_LETTERS))
+    found = distinct.withColumn("term", F.explode(F.flatten(F.transform(stems, beginnings))))
+    common = checkpointed(
+        found.where("toxic")
+        .groupBy("term")
+        .agg(F.count("*").alias("toxic"), F.count_distinct("draw").alias("examples"))
+        .where(F.col("examples") >= needed)
+    )
+    elsewhere = rows_with_keys(found.where("NOT toxic"), common, ["term"]).groupBy("term").count()
+    toxic, others = F.col("toxic"), F.coalesce("count", F.lit(0))
+    best_first = (
+        common.join(elsewhere, "term", "left")
+        .where(toxic >= _MIN_TERM_PURITY * (toxic + others))
+        .orderBy(others - toxic, -F.length("term"), "term")
+        .limit(_MAX_FLAGGED_TERMS)
+    )
+    chosen = []
+    for row in best_first.collect():
+        if not any(row.term.startswith(other) or other.startswith(row.term) for other in chosen):
+            chosen.append(row.term)
+    return chosen
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Examples, with their distinct ``terms``, that do not vouch for each other's rare words.
+
+    Near copies mostly agree in the two smallest hashes of their terms, so one example is kept for
+    each such pair.
     """
     own_terms = evaluated_once(F.array_distinct(terms(F.col("text"))))
-    distinct = checkpointed(
+    return checkpointed(
         examples.dropna(subset=["toxic", "text"])
         .select("draw", "toxic", own_terms.alias("terms"))
         .groupBy(F.slice(F.sort_array(F.transform("terms", lambda term: F.hash(term))), 1, 2))
         .agg(F.min(F.struct("draw", "toxic", "terms")).alias("first"))
-        .select("first.toxic", "first.terms")
-    )
-    needed = max(_MIN_TERM_EXAMPLES, _MIN_TERM_SHARE * distinct.where("toxic").count())
-    chosen = (
-        distinct.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("examples"))
-        .where(F.col("toxic") >= F.greatest(F.lit(needed), _MIN_TERM_PURITY * F.col("examples")))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(_MAX_FLAGGED_TERMS)
+        .select("first.*")
     )
-    return [row.term for row in chosen.collect()]

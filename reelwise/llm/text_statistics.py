@@ -1,5 +1,6 @@
 """Counts and ratios that describe a text, as Spark expressions without a shuffle."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,11 @@ def with_counts(docs: DataFrame, flagged_terms: Sequence[str] = ()) -> DataFrame
     - ``n_symbols``, ``n_capitals``, ``n_digits`` and ``n_stops``, which count characters;
     - ``n_lines`` that have a word, and ``n_dup_lines`` of those that equal an earlier one;
     - ``n_repeat_words``, the words inside any window of eight that the text has twice or more;
-    - ``n_flagged``, how many of the ``flagged_terms`` occur.
+    - ``n_flagged``, the runs of letters that begin with one of the lower-case ``flagged_terms``.
     """
     text, words, lines = F.coalesce("text", F.lit("")), F.col("_words"), F.col("_lines")
-    flagged = F.size(F.array_intersect(terms(text), F.lit(list(flagged_terms))))
+    any_term = "|".join(map(re.escape, flagged_terms))
+    flagged = F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{any_term})"))
     counts = {
         "n_words": F.size(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
