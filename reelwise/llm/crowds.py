@@ -24,48 +24,53 @@ _SHINGLES = pa.schema(dict.fromkeys(["node", "component", "shingle"], pa.int64()
 def thin_crowds(
     members: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, crowd_members: int
 ) -> DataFrame:
-    """The bucket members that may still gain a link, with ``n_own`` and ``is_passive``.
+    """The bucket members that may still gain a link, with ``n_own`` and ``is_distinctive``.
 
     ``members`` has ``bucket``, ``node``, its ``component`` and that of the bucket's ``leader``;
-    ``texts`` has each ``node`` with its ``text``. A crowd is a bucket that has more than
-    ``crowd_members`` outside the leader's component. Own shingles are counted among the nodes of
-    all crowds, so in a bucket with any other node they prove nothing and ``n_own`` is 0.
+    ``texts`` has each ``node`` with its ``text``. Strays are the members outside the leader's
+    component, and a crowd is a bucket with more than ``crowd_members`` of them. Only strays are
+    judged, so a large group of copies is read once, not once for each of its buckets.
 
-    Two passive members of a bucket need not be compared: they are in one component already, or both
-    have too much of their own.
+    Own shingles are counted among the components of all crowds. In a bucket with any other they
+    prove nothing, and ``n_own`` is 0. No two distinctive members of a bucket can be linked.
     """
-    is_settled = F.col("component") == F.col("leader")
-    unsettled = checkpointed(members.where(~is_settled).groupBy("bucket").count())
-    members = rows_with_keys(members, unsettled, ["bucket"])
-    crowds = unsettled.where(F.col("count") > crowd_members)
+    is_stray = F.col("component") != F.col("leader")
+    unjudged = members.selectExpr("*", "0L AS n_own", "false AS is_distinctive")
+    strays = members.where(is_stray)
+    crowds = checkpointed(strays.groupBy("bucket").count().where(F.col("count") > crowd_members))
     if crowds.isEmpty():
-        return members.withColumns({"n_own": F.lit(0).cast("bigint"), "is_passive": is_settled})
-
-    nodes = rows_with_keys(members, crowds, ["bucket"]).select("node", "component").distinct()
-    crowded = texts.join(broadcast_if_small(checkpointed(nodes)), "node")
-    counted = skew_join(members, _own_counts(crowded, shingle_words), ["node"], "left")
+        return unjudged
+
+    either = F.explode(F.array("component", "leader")).alias("component")
+    involved = checkpointed(rows_with_keys(strays, crowds, ["bucket"]).select(either).distinct())
+    nodes = skew_join(members.select("node", "component").distinct(), involved, ["component"])
+    counts = _own_counts(texts.join(broadcast_if_small(checkpointed(nodes)), "node"), shingle_words)
+    leaders = (
+        involved.join(counts.groupBy("component").min("n_own"), "component", "left")
+        .toDF("leader", "leader_own")
+        .withColumn("leader_is_counted", F.lit(True))
+    )
+    counted = skew_join(strays, counts.drop("component"), ["node"], "left")
+    counted = checkpointed(skew_join(counted, leaders, ["leader"], "left"))
     size, own, is_counted = F.col("n_shingles"), F.col("n_own"), F.col("is_counted")
 
     def can_link(partner_own: Column | int) -> Column:
         return 100 * (size - own) >= min_percent * (size + partner_own)
 
-    distinctive, settled = (F.count_if(can_link(0) & kind) for kind in (~can_link(own), is_settled))
     outlines = counted.groupBy("bucket").agg(
-        F.every(own.isNotNull()).alias("is_counted"),
-        F.min(F.when(can_link(0), own)).alias("least_own"),
-        (distinctive > settled).alias("mostly_distinctive"),
+        F.every(own.isNotNull() & F.isnotnull("leader_is_counted")).alias("is_counted"),
+        F.min(F.least(F.when(can_link(0), own), "leader_own")).alias("least_own"),
     )
-    passive = F.when(is_counted & F.col("mostly_distinctive"), ~can_link(own)).otherwise(is_settled)
-    return checkpointed(
+    judged = (
         skew_join(counted, outlines, ["bucket"])
         .where(~is_counted | can_link(F.col("least_own")))
-        .withColumns({"n_own": F.when(is_counted, own).otherwise(0), "is_passive": passive})
-        .select(*members.columns, "n_own", "is_passive")
+        .select(*members.columns, F.when(is_counted, own).otherwise(0), is_counted & ~can_link(own))
     )
+    return unjudged.where(~is_stray).union(checkpointed(judged))
 
 
 def _own_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each ``node`` with ``n_shingles``, and ``n_own`` of those that no other component has."""
+    """Each ``node`` and ``component`` with ``n_shingles``, of which ``n_own`` are in no other."""
 
     def list_shingles(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
@@ -78,6 +83,6 @@ def _own_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
     shared = checkpointed(shingles.groupBy("shingle").agg(is_shared).where("is_shared"))
     return checkpointed(
         skew_join(shingles, broadcast_if_small(shared), ["shingle"], "left")
-        .groupBy("node")
+        .groupBy("node", "component")
         .agg(F.count("*").alias("n_shingles"), F.count_if(F.isnull("is_shared")).alias("n_own"))
     )

@@ -44,7 +44,7 @@ class Similarity:
     """When two documents are linked, and how candidates are found.
 
     For a lower ``min_percent``, choose fewer ``band_registers``. ``block_members`` bounds a tile,
-    and a bucket with over ``crowd_members`` left over is thinned first. Neither changes the result.
+    and a bucket with over ``crowd_members`` unlinked is thinned first. Neither changes the result.
     """
 
     shingle_words: int = 5
@@ -197,13 +197,20 @@ def _tiles(members: DataFrame, block_members: int) -> DataFrame:
     """Deal the members of unsettled buckets to blocks, and each to the tiles of its block.
 
     In a large bucket the passive members have blocks of their own, which need not meet each other.
+    They are the leader's component or the distinctive members, whichever are more.
     """
-    is_active = ~F.col("is_passive")
+    is_settled, is_distinctive = F.col("component") == F.col("leader"), F.col("is_distinctive")
+    settled, distinctive = F.count_if(is_settled), F.count_if(is_distinctive)
     unsettled = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.count_if(is_active).alias("active"))
+        .agg(
+            F.count("*").alias("size"),
+            (F.count("*") - F.greatest(settled, distinctive)).alias("active"),
+            (settled >= distinctive).alias("mostly_settled"),
+        )
         .where("size > 1 AND active > 0")
     )
+    is_active = ~F.when(F.col("mostly_settled"), is_settled).otherwise(is_distinctive)
     is_small = F.col("size") <= block_members
     active_blocks = F.ceil(F.col("active") / block_members)
     passive_blocks = F.ceil((F.col("size") - F.col("active")) / block_members)

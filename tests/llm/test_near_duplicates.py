@@ -74,7 +74,7 @@ def test_thinning_keeps_a_pair_that_is_exactly_at_the_threshold(spark):
         min_percent=80,
         crowd_members=1,
     )
-    assert_rows(thinned.select("node", "n_own", "is_passive"), [(1, 8, False), (2, 12, True)])
+    assert_rows(thinned.select("node", "n_own", "is_distinctive"), [(1, 8, False), (2, 12, True)])
 
 
 def test_one_whole_row_of_each_group_stays(spark):
