@@ -1,7 +1,7 @@
 """Two variable-order Markov models over bytes: one of accepted strings and one of rejected.
 
-Both use Witten-Bell smoothing. All examples are counted, and the rarest grams are then pruned until
-the models fit a stated size, so contexts are long only where the data supports them.
+Both use Witten-Bell smoothing and keep every gram of every example. The grams of the commonest
+contexts are broadcast. Any others stay in a table and are found by a join, with the same scores.
 """
 
 from collections.abc import Iterator
@@ -9,10 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.llm.batches import Batches, Columns, add_columns, joined_bytes, map_batches, slices
+from reelwise.operators.joins import skew_join
 from reelwise.workspace import checkpointed
 
 # A gram is its symbols side by side in one integer: bytes counted from 1, and a mark for both ends.
@@ -25,6 +27,7 @@ _EDGE = _SYMBOLS = 257
 _ESCAPE_WEIGHT = 8
 _SLICE_BYTES = 1 << 19
 _COUNTS = pa.schema({"rejected": pa.bool_(), "gram": pa.int64(), "count": pa.int64()})
+_WANTED = pa.schema({"id": pa.int64(), "gram": pa.int64()})
 _SCORE = pa.schema({"score": pa.float64()})
 
 
@@ -36,23 +39,42 @@ class MarkovModel(NamedTuple):
     contexts: np.ndarray
     escapes: np.ndarray
 
-    def probabilities(self, grams_by_order: list[np.ndarray]) -> np.ndarray:
-        """The probability of each symbol, from the grams that end with it, shortest first."""
+    def probabilities(
+        self, grams_by_order: list[np.ndarray], rare: "MarkovModel | None" = None
+    ) -> np.ndarray:
+        """The probability of each symbol, from the grams that end with it, shortest first.
+
+        What is not held here is looked up in ``rare``, a further part of the same model.
+        """
         probabilities = 1 / _SYMBOLS
         for grams in grams_by_order:
-            escapes = _look_up(self.contexts, self.escapes, grams >> _SYMBOL_BITS, 1.0)
-            probabilities = _look_up(self.grams, self.shares, grams, 0.0) + escapes * probabilities
+            shares, escapes = self._weights(grams, *(rare._weights(grams) if rare else ()))
+            probabilities = shares + escapes * probabilities
         return probabilities
 
+    def _weights(
+        self, grams: np.ndarray, share: np.ndarray | float = 0.0, escape: np.ndarray | float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        return (
+            _look_up(self.grams, self.shares, grams, share),
+            _look_up(self.contexts, self.escapes, grams >> _SYMBOL_BITS, escape),
+        )
+
 
 class ModelPair(NamedTuple):
+    """Both models' commonest contexts in memory, and a table of the ``rare`` ones, if any."""
+
     accepted: MarkovModel
     rejected: MarkovModel
     order: int
+    rare: DataFrame | None = None
 
 
 def fit_models(examples: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> ModelPair:
-    """Fit both models to rows of (``text``, ``rejected``), keeping at most ``max_grams`` grams."""
+    """Fit both models to rows of (``text``, ``rejected``).
+
+    At most ``max_grams`` grams are held in memory. That changes the cost of scoring, but no score.
+    """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}.")
 
@@ -64,42 +86,104 @@ def fit_models(examples: DataFrame, order: int = 4, max_grams: int = 1_000_000)
                 found, counts = np.unique(np.array(grams)[:, labels == label], return_counts=True)
                 yield np.full(len(found), label), found, counts
 
-    context = Window.partitionBy("rejected", F.shiftright("gram", _SYMBOL_BITS))
-    grams = checkpointed(
+    # A context is in memory for both models or for neither, with all of its grams.
+    sightings = F.sum("count").over(Window.partitionBy("context"))
+    counts = F.map_from_entries(F.collect_list(F.struct("gram", "count")))
+    contexts = checkpointed(
         map_batches(examples.select("text", "rejected"), count_grams, _COUNTS)
         .groupBy("rejected", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("share", F.col("count") / F.sum(F.col("count") + _ESCAPE_WEIGHT).over(context))
-        .withColumn("magnitude", F.floor(4 * F.log2("count")))
+        .withColumn("context", F.shiftright("gram", _SYMBOL_BITS))
+        .withColumn("magnitude", F.floor(4 * F.log2(sightings)))
+        .groupBy("context", "rejected", "magnitude")
+        .agg(counts.alias("counts"), F.sum(F.col("count") + _ESCAPE_WEIGHT).alias("total"))
     )
-    # Whole classes of about equal count are kept, commonest first, for as long as they fit.
-    kept, total = [], 0
-    for magnitude, size in sorted(grams.groupBy("magnitude").count().collect(), reverse=True):
+    # Whole classes of about equal count are held, commonest first, for as long as they fit.
+    classes = contexts.groupBy("magnitude").agg(F.sum(F.size("counts"))).collect()
+    held, total = [], 0
+    for magnitude, size in sorted(classes, reverse=True):
         if (total := total + size) <= max_grams:
-            kept.append(magnitude)
-    table = grams.where(F.col("magnitude").isin(kept)).toArrow().sort_by("gram")
-    labels, codes, shares = (table[name].to_numpy() for name in ("rejected", "gram", "share"))
-    models = (_model(codes[labels == label], shares[labels == label]) for label in (False, True))
-    return ModelPair(*models, order)
+            held.append(magnitude)
+    is_held = F.col("magnitude").isin(held)
+    common = contexts.where(is_held).withColumn("gram", F.explode(F.map_keys("counts")))
+    rare = contexts.where(~is_held) if total > max_grams else None
+    return ModelPair(*_models(common.select(*_entry()).toArrow()), order, rare)
 
 
 def with_scores(rows: DataFrame, models: ModelPair) -> DataFrame:
-    """Add ``score``: the log-likelihood of ``text`` if rejected less if accepted, per symbol."""
+    """Add ``score``: the log-likelihood of ``text`` if rejected less if accepted, per symbol.
+
+    If the models have a table of rare contexts, ``rows`` are read twice and joined to their scores.
+    """
     shipped = rows.sparkSession.sparkContext.broadcast([tuple(model) for model in models[:2]])
-    order = models.order
+    order, has_rare = models.order, models.rare is not None
 
     def score(batch: pa.RecordBatch) -> Columns:
         grams, offsets = _grams(batch["text"], order)
-        accepted, rejected = (MarkovModel(*model).probabilities(grams) for model in shipped.value)
+        rare = [None, None]
+        if has_rare:
+            rare = _models(pa.Table.from_struct_array(batch["entries"].flatten()))
+        accepted, rejected = (
+            MarkovModel(*model).probabilities(grams, rest)
+            for model, rest in zip(shipped.value, rare, strict=True)
+        )
         return [np.add.reduceat(np.log(rejected / accepted), offsets[:-1]) / np.diff(offsets)]
 
-    return add_columns(rows, score, _SCORE, size=_SLICE_BYTES)
+    if not has_rare:
+        return add_columns(rows, score, _SCORE, size=_SLICE_BYTES)
+    text_bytes = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = rows.select(text_bytes.alias("text")).distinct()
+    texts = _with_rare_entries(texts, models.rare, shipped, order)
+    scores = add_columns(texts, score, _SCORE, drop=["entries"], size=_SLICE_BYTES)
+    keyed = rows.drop("score").withColumn("_text", text_bytes)
+    return skew_join(keyed, scores.toDF("_text", "score"), ["_text"], "left").drop("_text")
+
+
+def _with_rare_entries(
+    texts: DataFrame, rare: DataFrame, shipped: Broadcast, order: int
+) -> DataFrame:
+    """Add the ``entries`` of those grams of each ``text`` whose contexts are in ``rare``."""
+
+    def missing_grams(batches: Batches) -> Iterator[Columns]:
+        held = np.union1d(*(MarkovModel(*model).contexts for model in shipped.value))
+        for batch in slices(batches, "text", size=_SLICE_BYTES):
+            grams_by_order, offsets = _grams(batch["text"], order)
+            ids = np.repeat(batch["id"].to_numpy(), np.diff(offsets))
+            for grams in grams_by_order:
+                is_missing = _look_up(held, held, grams >> _SYMBOL_BITS, -1) < 0
+                yield ids[is_missing], grams[is_missing]
+
+    numbered = checkpointed(texts.withColumn("id", F.monotonically_increasing_id()))
+    wanted = map_batches(numbered, missing_grams, _WANTED)
+    wanted = wanted.withColumn("context", F.shiftright("gram", _SYMBOL_BITS))
+    found = (
+        skew_join(wanted, rare, ["context"])
+        .select("id", F.struct(*_entry()).alias("entry"))
+        # A text's entries are scattered, so collecting them before the shuffle would save nothing.
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.collect_set("entry").alias("entries"))
+    )
+    return numbered.join(found, "id", "left").drop("id")
+
+
+def _entry() -> list[Column]:
+    """What a model says of a ``gram``, from the row of its context. It need not have seen it."""
+    count = F.coalesce(F.try_element_at("counts", F.col("gram")), F.lit(0))
+    share, escape = count / F.col("total"), _ESCAPE_WEIGHT * F.size("counts") / F.col("total")
+    return [F.col("rejected"), F.col("gram"), share.alias("share"), escape.alias("escape")]
+
+
+def _models(entries: pa.Table) -> list[MarkovModel]:
+    """The accepted and the rejected model of some entries, which may repeat."""
+    labels, *columns = (entries[n].to_numpy() for n in ("rejected", "gram", "share", "escape"))
+    return [_model(*(column[labels == label] for column in columns)) for label in (False, True)]
 
 
-def _model(grams: np.ndarray, shares: np.ndarray) -> MarkovModel:
-    """What was pruned goes to the shorter context too, so probabilities still add up to one."""
-    contexts, places = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
-    return MarkovModel(grams, shares, contexts, 1.0 - np.bincount(places, shares))
+def _model(grams: np.ndarray, shares: np.ndarray, escapes: np.ndarray) -> MarkovModel:
+    grams, places = np.unique(grams, return_index=True)
+    contexts, firsts = np.unique(grams >> _SYMBOL_BITS, return_index=True)
+    return MarkovModel(grams, shares[places], contexts, escapes[places[firsts]])
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -115,7 +199,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return grams, offsets
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float):
     if not len(keys):
         return np.full(len(wanted), default)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

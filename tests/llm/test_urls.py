@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,35 @@ def _examples(seed: int, count: int) -> list[tuple[str, str]]:
     ]
 
 
+def _plain_scores(examples: list[tuple[str, str]], texts: list[str | None]) -> list[float]:
+    """The scores of two models of order 4, counted one symbol at a time."""
+
+    def steps(text: str | None) -> list:
+        padded = ["edge"] * 4 + [*(text or "").encode(), "edge"]
+        return [
+            (padded[end], [tuple(padded[end - back : end]) for back in range(5)])
+            for end in range(4, len(padded))
+        ]
+
+    following = defaultdict(Counter)
+    for text, verdict in examples:
+        for symbol, contexts in steps(text):
+            for context in contexts:
+                following[verdict, context][symbol] += 1
+
+    def log_probability(verdict: str, symbol: int | str, contexts: list[tuple]) -> float:
+        probability = 1 / 257
+        for seen in filter(None, (following[verdict, context] for context in contexts)):
+            escaping = 8 * len(seen)
+            probability = (seen[symbol] + escaping * probability) / (seen.total() + escaping)
+        return np.log(probability)
+
+    return [
+        np.mean([log_probability(BLOCK, *step) - log_probability(ALLOW, *step) for step in own])
+        for own in map(steps, texts)
+    ]
+
+
 def test_the_longest_rule_that_fits_decides(spark, corpus):
     verdicts = {row.page_id: row for row in queries.url_verdicts(spark, corpus).collect()}
     pages = stored_columns(corpus, "pages", "page_id", "url")
@@ -92,3 +122,22 @@ def test_probabilities_add_up_to_one_however_far_the_models_are_pruned(spark, ma
         grams, offsets = markov._grams(texts, 3)
         following = models.accepted.probabilities(grams)[offsets[:-1] + len(context)]
         assert following.min() > 0 and following.sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("max_grams", [0, 1_000, 10**6])
+def test_scores_use_every_gram_however_few_are_held_in_memory(spark, as_if_large, max_grams):
+    examples = [*_examples(4, 200), ("http://seen-once.example/ñ", BLOCK)]
+    rows = table(spark, EXAMPLES, examples)
+    rows = rows.selectExpr("url AS text", f"verdict = '{BLOCK}' AS rejected")
+    models = markov.fit_models(rows, max_grams=max_grams)
+    assert len(models.accepted.grams) + len(models.rejected.grams) <= max_grams
+
+    texts = [url for url, _ in examples[-20:] * 2 + _examples(5, 20)]
+    texts += [None, "", "QQQQQQ", "seen-once" * 500]
+    numbered = table(spark, "id int, text string", enumerate(texts))
+    scored = markov.with_scores(numbered, models)
+    assert scored.columns == ["id", "text", "score"]
+    found = sorted(scored.collect())
+    assert [row.text for row in found] == texts
+    assert [row.score for row in found] == pytest.approx(_plain_scores(examples, texts), abs=1e-9)
+    assert not markov.with_scores(numbered.limit(0), models).collect()
