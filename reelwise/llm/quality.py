@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.draws import uniform_draw
-from reelwise.functions.once import evaluated_once
+from reelwise.functions.once import bound, evaluated_once
 from reelwise.llm.decision_lists import Rule, first_fired, learn_rules
 from reelwise.llm.tables import set_aside
 from reelwise.llm.text_statistics import statistics, terms, with_counts
-from reelwise.operators.joins import rows_with_keys
+from reelwise.operators.joins import rows_with_keys, skew_join
 from reelwise.workspace import checkpointed, task_count
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -27,6 +27,8 @@ MAX_REPEATED_PERCENT = 30
 _MIN_TERM_EXAMPLES, _MIN_TERM_SHARE, _MIN_TERM_PURITY = 6, 0.02, 0.8
 _MIN_TERM_LETTERS, _MAX_TERM_LETTERS = 3, 12
 _MAX_FLAGGED_TERMS = 1000
+# Near copies share this much of their shingles, and are sought by this many of the smallest hashes.
+_SHINGLE_WORDS, _MIN_COPY_SIMILARITY, _COPY_KEYS = 5, 0.5, 4
 # A rule that accounts for fewer of the unwanted examples is taken to fit noise.
 _MIN_RULE_EXAMPLES, _MIN_RULE_SHARE = 4, 0.01
 
@@ -110,7 +112,8 @@ def _toxic_terms(examples: DataFrame) -> list[str]:
 
     An insult that is inflected may have no single form that is common enough to be noticed. Of the
     beginnings that extend one another, the one that tells the examples apart best is taken, and of
-    equally good ones the longest.
+    equally good ones the longest. A beginning also gives way to longer ones that together do
+    better, since what it adds to them is mostly harmless words.
     """
     distinct = _without_near_copies(examples)
     needed = max(_MIN_TERM_EXAMPLES, _MIN_TERM_SHARE * distinct.where("toxic").count())
@@ -136,24 +139,53 @@ def _toxic_terms(examples: DataFrame) -> list[str]:
         .orderBy(others - toxic, -F.length("term"), "term")
         .limit(_MAX_FLAGGED_TERMS)
     )
-    chosen = []
-    for row in best_first.collect():
-        if not any(row.term.startswith(other) or other.startswith(row.term) for other in chosen):
-            chosen.append(row.term)
-    return chosen
+    margins, chosen = dict(best_first.select("term", toxic - others).collect()), set()
+    for term, margin in sorted(margins.items(), key=lambda item: -len(item[0])):
+        longer = {other: margins[other] for other in chosen if other.startswith(term)}
+        if margin > max(longer.values(), default=0) and margin >= sum(longer.values()):
+            chosen = chosen.difference(longer) | {term}
+    return [term for term in margins if term in chosen]
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Examples, with their distinct ``terms``, that do not vouch for each other's rare words.
 
-    Near copies mostly agree in the two smallest hashes of their terms, so one example is kept for
-    each such pair.
+    An example is compared with the first drawn that has its ``toxic`` label and one of its smallest
+    shingle hashes. It is left out only if all their shingles show it to be a near copy.
     """
-    own_terms = evaluated_once(F.array_distinct(terms(F.col("text"))))
-    return checkpointed(
-        examples.dropna(subset=["toxic", "text"])
-        .select("draw", "toxic", own_terms.alias("terms"))
-        .groupBy(F.slice(F.sort_array(F.transform("terms", lambda term: F.hash(term))), 1, 2))
-        .agg(F.min(F.struct("draw", "toxic", "terms")).alias("first"))
-        .select("first.*")
+    labelled = examples.dropna(subset=["toxic", "text"])
+    shingles = _shingles(F.col("text"))
+    smallest = F.explode(F.slice(F.sort_array(shingles), 1, _COPY_KEYS))
+    keys = checkpointed(labelled.select("doc_id", "draw", "toxic", smallest.alias("key")))
+    firsts = keys.groupBy("toxic", "key").agg(F.min_by("doc_id", "draw").alias("first_id"))
+    pairs = checkpointed(
+        skew_join(keys, firsts, ["toxic", "key"])
+        .where("doc_id != first_id")
+        .select("doc_id", "first_id")
+        .distinct()
     )
+
+    def shingles_of(side: str, name: str) -> DataFrame:
+        texts = rows_with_keys(labelled.select(F.col("doc_id").alias(side), "text"), pairs, [side])
+        return texts.select(side, evaluated_once(shingles).alias(name))
+
+    candidates = shingles_of("doc_id", "own").join(F.broadcast(pairs), "doc_id")
+    similarity = F.size(F.array_intersect("own", "other")) / F.size(F.array_union("own", "other"))
+    copies = checkpointed(
+        skew_join(candidates, shingles_of("first_id", "other"), ["first_id"])
+        .where(similarity >= _MIN_COPY_SIMILARITY)
+        .select("doc_id")
+    )
+    own_terms = evaluated_once(F.array_distinct(terms(F.col("text"))))
+    distinct = labelled.join(F.broadcast(copies), "doc_id", "left_anti")
+    return distinct.select("draw", "toxic", own_terms.alias("terms"))
+
+
+def _shingles(text: Column) -> Column:
+    """The distinct hashes of a text's runs of five terms. A shorter text is a single run."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+
+    return F.array_distinct(bound(terms(text), hashes))
