@@ -99,6 +99,22 @@ def test_each_fold_is_predicted_from_the_others_only(spark, sample_dir, caplog):
         assert str(_rmse(test.prediction, test.rating))[:8] in caplog.text
 
 
+def test_folds_share_the_movie_blocks_and_predict_as_separate_fits(spark, sample_dir, monkeypatch):
+    layouts, fit_als = [], ALS.fit
+
+    def record(als: ALS, ratings) -> ALSModel:
+        layouts.append((als.getNumUserBlocks(), als.getNumItemBlocks()))
+        return fit_als(als, ratings)
+
+    monkeypatch.setattr(ALS, "fit", record)
+    settings = AlsSettings(4, 3, blocks=4)
+    rows = tuning.cross_validate(load_clean_ratings(spark, sample_dir), settings, folds=2)
+    assert layouts == [(4, 2), (4, 2)]
+    tested = rows.where("fold = 0").withColumnRenamed("prediction", "shared")
+    both = frame_of(fit(rows.where("fold = 1"), settings).predict(tested, keep_unknown=True))
+    assert list(both.shared) == pytest.approx(list(both.prediction), nan_ok=True)
+
+
 def test_folds_cannot_predict_pure_noise(spark):
     noise = spark.range(3_000).selectExpr(
         "id div 30 AS user_id", "id % 30 AS movie_id", "double(1 + pmod(hash(id), 5)) AS rating"
