@@ -1,8 +1,8 @@
 """The step of ranking that runs in a task: a batch of users against a bounded set of movies.
 
-Movies are taken longest vector first. No score exceeds the product of the two vectors' lengths, so
-a user's search ends at the first movie too short to reach their list. Until then movies are
-screened in single precision, with a margin for its error; only those that pass are scored exactly.
+Movies are taken greatest radius first (see ``bounds``), so a user's search ends at the first movie
+too close to the centre to reach their list. Until then movies are screened in single precision,
+with a margin for its error; only those that pass are scored exactly.
 """
 
 from typing import NamedTuple, Self
@@ -12,43 +12,52 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelwise.model.arrays import to_matrix
+from reelwise.model.bounds import ScoreBound, lengths
 
 # Scores are computed in panels that fit a processor's cache.
 _PANEL_USERS = 1_024
 _PANEL_MOVIES = 512
 _LANES = 32
+_FEW_HITS = 0.25
 _MOST_PENDING = 500_000
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    """Euclidean lengths, kept above zero so that they can be divided by."""
-    return np.maximum(np.linalg.norm(vectors, axis=1), 1e-100)
-
-
 class Candidates:
     """Movies, prepared for choosing the best ``k`` for any number of users."""
 
     def __init__(self, movies: pa.Table, rank: int, k: int) -> None:
+        self.movies, self.rank, self.k = movies, rank, k
+        self.shelf: _Shelf | None = None
+
+    def best_for(self, users: pa.Table) -> pa.ChunkedArray:
+        """Each user's list. Two columns are optional.
+
+        The movies in ``seen`` are passed over, and those that score below ``to_beat`` may be.
+        """
+        self.shelf = self.shelf or _Shelf(self.movies, users, self.rank, self.k)
+        batches = users.combine_chunks().to_batches(max_chunksize=_PANEL_USERS)
+        return pa.chunked_array([_Search(self.shelf, batch).run() for batch in batches])
+
+
+class _Shelf:
+    """Movies in the order of search. It is right for all users, and fastest for those given."""
+
+    def __init__(self, movies: pa.Table, users: pa.Table, rank: int, k: int) -> None:
         ids, vectors = movies["movie_id"].to_numpy(), to_matrix(movies["features"], rank)
-        lengths = _lengths(vectors)
-        order = np.lexsort((ids, -lengths))
-        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+        self.bound = ScoreBound(to_matrix(users["features"], rank), vectors)
+        radii = self.bound.radii(vectors)
+        order = np.lexsort((ids, -radii))
+        self.ids, self.vectors, self.radii = ids[order], vectors[order], radii[order]
+        self.lengths = lengths(self.vectors)
         self.rank, self.k = rank, k
         self.by_id = np.argsort(self.ids)
         # How many movies win a tie against each: among those of equal vector, and among all.
         places = np.arange(len(ids))
         differs = (self.vectors != np.roll(self.vectors, 1, axis=0)).any(axis=1)
+        differs |= self.radii != np.roll(self.radii, 1)
         self.copies_ahead = places - np.maximum.accumulate(places * differs)
         self.ids_ahead = np.argsort(self.by_id)
 
-    def best_for(self, users: pa.Table) -> pa.ChunkedArray:
-        """Each user's list. Two columns are optional.
-
-        The movies in ``seen`` are passed over, and those that score below ``to_beat`` may be.
-        """
-        batches = users.combine_chunks().to_batches(max_chunksize=_PANEL_USERS)
-        return pa.chunked_array([_Search(self, batch).run() for batch in batches])
-
 
 class _Entries(NamedTuple):
     """Possible list entries, as parallel arrays of places and of scores or upper bounds on them."""
@@ -64,10 +73,10 @@ class _Entries(NamedTuple):
 class _Search:
     """The way of one batch of users through the candidates."""
 
-    def __init__(self, movies: Candidates, users: pa.RecordBatch) -> None:
+    def __init__(self, movies: _Shelf, users: pa.RecordBatch) -> None:
         self.movies = movies
         self.vectors = to_matrix(users["features"], movies.rank)
-        self.lengths = _lengths(self.vectors)
+        self.lengths = lengths(self.vectors)
         self.directions = (self.vectors / self.lengths[:, None]).astype(np.float32)
         self.margin = (movies.rank + 4) * float(np.finfo(np.float32).eps)
         self.seen = self.seen_by = np.empty(0, int)
@@ -86,9 +95,10 @@ class _Search:
         movies = self.movies
         useful_ties = movies.k + np.bincount(self.seen_by, minlength=len(self.vectors))
         is_zero = ~self.vectors.any(axis=1)
+        base, slope = movies.bound.lines(self.vectors)
         for start in range(0, len(movies.ids), _PANEL_MOVIES):
             panel = slice(start, start + _PANEL_MOVIES)
-            in_reach = self.lengths * movies.lengths[start] * (1 + self.margin) >= self.bar
+            in_reach = base + slope * movies.radii[start] >= self.bar
             if not in_reach.any():
                 break
             ties = np.where(
@@ -104,7 +114,7 @@ class _Search:
 
     def _screen(self, panel: slice, is_active: np.ndarray) -> None:
         """Raise the active users' bars by a panel of movies, and note those that may clear them."""
-        active, longest = np.flatnonzero(is_active), self.movies.lengths[panel.start]
+        active, longest = np.flatnonzero(is_active), self.movies.lengths[panel].max()
         ceiling = self.lengths[active] * longest
         # One row per movie and one column per active user, as shares of that user's ceiling.
         shrunk = (self.movies.vectors[panel] / longest).astype(np.float32)
@@ -114,13 +124,18 @@ class _Search:
 
         lanes = _LANES if len(shares) % _LANES == 0 else len(shares)
         highs = shares.reshape(len(shares) // lanes, lanes, len(active)).max(axis=0)
-        rising = highs.max(axis=0) * ceiling > self.bar[active]
+        highest = highs.max(axis=0)
+        rising = highest * ceiling > self.bar[active]
         reached = (highs.T[rising] - self.margin) * ceiling[rising, None]
         merged = np.sort(np.hstack([self.leaders[active[rising]], reached]))
         self.leaders[active[rising]] = merged[:, -self.movies.k :]
 
         # No share is below -1, so a user without a bar yet takes all but the hidden movies.
         needed = np.maximum(self.bar[active] / ceiling - self.margin, -2).astype(np.float32)
+        hits = np.flatnonzero(highest >= needed)
+        if len(hits) < _FEW_HITS * len(active):
+            active, ceiling, needed = active[hits], ceiling[hits], needed[hits]
+            shares = shares.take(hits, axis=1)
         row, column = np.divmod(np.flatnonzero(shares >= needed), len(active))
         at_most = (shares[row, column] + self.margin) * ceiling[column]
         self.pending.append(_Entries(active[column], panel.start + row, at_most))

@@ -3,7 +3,7 @@
 Users and movies carry a text ``pool``, and a user's candidates are the movies of the same pool.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,18 +44,31 @@ def _by_pool(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
         start += pool["counts"]
 
 
-def rank_by_broadcast(
-    users: DataFrame, movies: DataFrame, seen: DataFrame | None, rank: int, k: int
+def map_pools(
+    users: DataFrame,
+    movies: DataFrame,
+    seen: DataFrame | None,
+    rank: int,
+    k: int,
+    work: Callable[[pa.Table, Candidates], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Rank users where they lie. The caller has counted ``movies`` and found them few."""
+    """Call ``work`` on users where they lie, with their pool's share of the few ``movies``."""
     shared = users.sparkSession.sparkContext.broadcast(movies.toArrow())
 
     def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pools = {pool: Candidates(rows, rank, k) for pool, rows in _by_pool(shared.value)}
+        no_movies = Candidates(shared.value.schema.empty_table(), rank, k)
         for batch in batches:
             for pool, members in _by_pool(pa.Table.from_batches([batch])):
-                if pool in pools:
-                    yield from lists_of(members, pools[pool]).to_batches()
+                yield from work(members, pools.get(pool, no_movies)).to_batches()
+
+    return with_seen(users, seen, F.broadcast(movies), ["pool"]).mapInArrow(rank_batches, schema)
+
 
-    lists = with_seen(users, seen, movies, ["pool"]).mapInArrow(rank_batches, POOLED_LISTS)
+def rank_by_broadcast(
+    users: DataFrame, movies: DataFrame, seen: DataFrame | None, rank: int, k: int
+) -> DataFrame:
+    """Rank users where they lie. The caller has counted ``movies`` and found them few."""
+    lists = map_pools(users, movies, seen, rank, k, lists_of, POOLED_LISTS)
     return lists.where(F.size("recommendations") > 0)

@@ -1,7 +1,8 @@
 """Each user's exact best movies, without ever making a row per user and movie.
 
 Tasks score batches of users against movie vectors and emit finished lists only. The movies are
-counted first: a small table is broadcast, and a larger one is searched in shards.
+counted first: a small table is broadcast. Of a larger one only the outermost movies are, and the
+users whose lists those cannot settle search all of it in shards.
 """
 
 from dataclasses import dataclass
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.model.factors import FactorModel
+from reelwise.model.outermost import rank_outermost
 from reelwise.model.pools import rank_by_broadcast
 from reelwise.model.shards import rank_by_shards
 from reelwise.operators.browse import movies_by_genre
-from reelwise.operators.joins import skew_join
+from reelwise.operators.joins import rows_with_keys, skew_join
 from reelwise.operators.lists import flatten_lists
 from reelwise.workspace import checkpointed
 
@@ -53,9 +55,16 @@ def rank_pools(
     # Both sides may stem from one table; aliases let Spark tell their columns apart.
     columns = [F.col(name).alias(name) for name in ("pool", "movie_id", "features")]
     movies = checkpointed(movies.select(*columns))
-    if movies.count() * rank <= limits.broadcast_values:
+    values, tile = movies.count() * rank, (limits.shard_movies, limits.block_users)
+    if values <= limits.broadcast_values:
         return rank_by_broadcast(users, movies, seen, rank, k)
-    return rank_by_shards(users, movies, seen, rank, k, limits.shard_movies, limits.block_users)
+    if limits.broadcast_values < k * rank:
+        return rank_by_shards(users, movies, seen, rank, k, *tile)
+    lists, others = rank_outermost(users, movies, seen, rank, k, limits.broadcast_values / values)
+    if (others := checkpointed(others)).isEmpty():
+        return lists
+    seen = None if seen is None else rows_with_keys(seen, others, ["user_id"])
+    return lists.union(rank_by_shards(others, movies, seen, rank, k, *tile))
 
 
 def recommend(
