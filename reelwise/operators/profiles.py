@@ -63,23 +63,31 @@ def cleaning_report(history: DataFrame, clean_counts: DataFrame) -> DataFrame:
 def genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Size, mean and sparsity of each genre's part of the matrix.
 
-    Ratings are first totalled per genre and user and per genre and movie. Those totals spread
-    evenly however large a genre is, and counting them gives the distinct users and movies.
+    Ratings are totalled per movie, and genres gathered per user, before either is split by genre.
+    No task therefore holds an entry for every genre of every user.
     """
-    genres = movies.select("movie_id", split_genres(F.col("genres")).alias("genres"))
-    is_user = F.col("user_id").isNotNull()
-    rating_count = F.sum(F.when(is_user, F.col("ratings")))
-    return (
-        skew_join(ratings, genres, ["movie_id"])
-        .select(F.explode("genres").alias("genre"), "user_id", "movie_id", "rating")
-        .groupingSets([("genre", "user_id"), ("genre", "movie_id")], "genre", "user_id", "movie_id")
+    genres = movies.select("movie_id", "genres")
+    genre = F.explode(split_genres(F.col("genres"))).alias("genre")
+    totals = (
+        ratings.groupBy("movie_id")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum"))
+        .join(genres, "movie_id")
+        .select(genre, "ratings", "rating_sum")
         .groupBy("genre")
         .agg(
-            rating_count.alias("rating_count"),
-            F.count("user_id").alias("user_count"),
-            F.count("movie_id").alias("movie_count"),
-            (F.sum(F.when(is_user, F.col("rating_sum"))) / rating_count).alias("mean_rating"),
+            F.sum("ratings").alias("rating_count"),
+            F.count("*").alias("movie_count"),
+            (F.sum("rating_sum") / F.sum("ratings")).alias("mean_rating"),
         )
-        .select("*", sparsity_pct())
+    )
+    audiences = (
+        skew_join(ratings, genres, ["movie_id"])
+        .groupBy("user_id")
+        .agg(F.array_join(F.collect_set("genres"), "|").alias("genres"))
+        .select(genre, "user_id")
+        .groupBy("genre")
+        .agg(F.count("user_id").alias("user_count"))
+    )
+    return totals.join(audiences, "genre").select(
+        "genre", "rating_count", "user_count", "movie_count", "mean_rating", sparsity_pct()
     )
