@@ -11,8 +11,10 @@ from reelwise import schemas
 from reelwise.functions.vectors import dot, is_usable
 from reelwise.operators.joins import skew_join
 from reelwise.sources.tables import StoredTable
+from reelwise.workspace import checkpointed
 
 DEFAULT_RANK = 20
+_BROADCAST_VALUES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -76,9 +78,13 @@ class FactorModel:
 
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``user_vector`` and ``movie_vector`` to rows that name a user and a movie."""
-        users = self.users.select("user_id", F.col("features").alias("user_vector"))
-        movies = self.movies.select("movie_id", F.col("features").alias("movie_vector"))
-        return skew_join(skew_join(pairs, users, ["user_id"], how), movies, ["movie_id"], how)
+        return join_vectors(pairs, *self.sides("vector"), self.rank, how)
+
+    def sides(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The two tables, with their features as ``user_<name>`` and ``movie_<name>``."""
+        users = self.users.select("user_id", F.col("features").alias(f"user_{name}"))
+        movies = self.movies.select("movie_id", F.col("features").alias(f"movie_{name}"))
+        return users, movies
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add the unclipped ``prediction``. Rows lacking a vector are dropped or kept with null."""
@@ -87,6 +93,34 @@ class FactorModel:
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 
 
+def join_vectors(
+    pairs: DataFrame, users: DataFrame, movies: DataFrame, width: int, how: str
+) -> DataFrame:
+    """An ``inner`` or ``left`` join to two tables of vectors, with ``width`` values per movie.
+
+    Two plain joins would shuffle a vector with every pair. Here the most frequent movies are
+    broadcast and joined last, so that only the pairs of rarer movies carry one.
+    """
+    room = _BROADCAST_VALUES // width
+    if movies.count() <= room:
+        return skew_join(pairs, users, ["user_id"], how).join(F.broadcast(movies), "movie_id", how)
+    by_frequency = pairs.groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id")
+    frequent = F.broadcast(checkpointed(by_frequency.limit(room).select("movie_id")))
+    vectors = [name for name in movies.columns if name != "movie_id"]
+    common, rare = (
+        movies.join(frequent, "movie_id", kind).select("movie_id", F.struct(*vectors).alias(name))
+        for name, kind in (("_common", "left_semi"), ("_rare", "left_anti"))
+    )
+    joined = (
+        skew_join(skew_join(pairs, rare, ["movie_id"], "left"), users, ["user_id"], how)
+        .join(F.broadcast(checkpointed(common)), "movie_id", "left")
+        .withColumns({name: F.coalesce(f"_common.{name}", f"_rare.{name}") for name in vectors})
+    )
+    if how == "inner":
+        joined = joined.where(F.coalesce("_common", "_rare").isNotNull())
+    return joined.drop("_common", "_rare")
+
+
 def model_store(spark: SparkSession, location: str) -> StoredTable:
     """The table in which a model is saved."""
     return StoredTable(spark, location, schemas.VECTORS)
