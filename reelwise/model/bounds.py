@@ -11,6 +11,8 @@ SAMPLE_VECTORS = 4_096
 # Keeps the axes well conditioned, so that rounding stays far below the allowance made for it.
 _LEAST_SPREAD = 1e-5
 _ROUNDING = 1e-9
+_SETBACKS = (0, 1, 2, 4, 8, 16)
+_TRIAL_USERS = 128
 
 
 def lengths(vectors: np.ndarray) -> np.ndarray:
@@ -18,8 +20,8 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
     return np.maximum(np.linalg.norm(vectors, axis=1), 1e-100)
 
 
-def _sample(vectors: np.ndarray) -> np.ndarray:
-    return vectors[:: max(1, len(vectors) // SAMPLE_VECTORS)]
+def _sample(vectors: np.ndarray, size: int = SAMPLE_VECTORS) -> np.ndarray:
+    return vectors[:: max(1, len(vectors) // size)]
 
 
 def _spread(vectors: np.ndarray) -> np.ndarray:
@@ -33,12 +35,20 @@ def _power(matrix: np.ndarray, exponent: float) -> np.ndarray:
 
 
 class ScoreBound:
-    """The bound around the mean movie, on axes along which users and movies spread alike."""
+    """The bound on axes along which users and movies spread alike.
 
-    def __init__(self, users: np.ndarray, movies: np.ndarray) -> None:
+    Around the mean movie, those that everyone dislikes have as great a radius as those that
+    everyone likes. ``setback`` moves the centre towards the disliked, in standard deviations.
+    """
+
+    def __init__(self, users: np.ndarray, movies: np.ndarray, setback: float = 0) -> None:
         users, movies = _sample(users), _sample(movies)
-        self.centre = movies.sum(axis=0) / max(1, len(movies))
-        tastes = _spread(users / lengths(users)[:, None])
+        directions, count = users / lengths(users)[:, None], max(1, len(movies))
+        mean = movies.sum(axis=0) / count
+        appeal = (movies - mean) @ directions.sum(axis=0)
+        deviation = appeal @ (movies - mean) / (np.linalg.norm(appeal) * np.sqrt(count) or 1)
+        self.centre = mean - setback * deviation
+        tastes = _spread(directions)
         root, inverse_root = _power(tastes, 0.5), _power(tastes, -0.5)
         shared = _power(root @ _spread(movies - self.centre) @ root, 0.5)
         squares, axes = np.linalg.eigh(inverse_root @ shared @ inverse_root)
@@ -52,3 +62,15 @@ class ScoreBound:
         """Each user's base and slope: no movie scores above ``base + slope * radius``."""
         base = users @ self.centre + _ROUNDING * lengths(users) * np.linalg.norm(self.centre)
         return base, lengths(users @ self.user_axes) * (1 + _ROUNDING)
+
+
+def tightest_bound(users: np.ndarray, movies: np.ndarray) -> ScoreBound:
+    """The bound that leaves the fewest sampled movies in reach of some users' best scores."""
+    tried, movies = _sample(users, _TRIAL_USERS), _sample(movies)
+    best = (tried @ movies.T).max(axis=1, initial=-np.inf)
+
+    def ruled_out(bound: ScoreBound) -> int:
+        base, slope = bound.lines(tried)
+        return np.searchsorted(np.sort(bound.radii(movies)), (best - base) / slope).sum()
+
+    return max((ScoreBound(users, movies, setback) for setback in _SETBACKS), key=ruled_out)

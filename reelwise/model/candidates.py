@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelwise.model.arrays import to_matrix
-from reelwise.model.bounds import ScoreBound, lengths
+from reelwise.model.bounds import lengths, tightest_bound
 
 # Scores are computed in panels that fit a processor's cache.
 _PANEL_USERS = 1_024
@@ -44,7 +44,7 @@ class _Shelf:
 
     def __init__(self, movies: pa.Table, users: pa.Table, rank: int, k: int) -> None:
         ids, vectors = movies["movie_id"].to_numpy(), to_matrix(movies["features"], rank)
-        self.bound = ScoreBound(to_matrix(users["features"], rank), vectors)
+        self.bound = tightest_bound(to_matrix(users["features"], rank), vectors)
         radii = self.bound.radii(vectors)
         order = np.lexsort((ids, -radii))
         self.ids, self.vectors, self.radii = ids[order], vectors[order], radii[order]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.model.arrays import to_matrix
-from reelwise.model.bounds import SAMPLE_VECTORS, ScoreBound
+from reelwise.model.bounds import SAMPLE_VECTORS, tightest_bound
 from reelwise.model.candidates import Candidates
 from reelwise.model.pools import POOLED_LISTS, lists_of, map_pools
 from reelwise.workspace import checkpointed
@@ -27,7 +27,7 @@ def rank_outermost(
     users: DataFrame, movies: DataFrame, seen: DataFrame | None, rank: int, k: int, share: float
 ) -> tuple[DataFrame, DataFrame]:
     """The lists that at most ``share`` of the movies settle, and the users who need all movies."""
-    bound = ScoreBound(_sample(users, "user_id", rank), _sample(movies, "movie_id", rank))
+    bound = tightest_bound(_sample(users, "user_id", rank), _sample(movies, "movie_id", rank))
 
     @F.arrow_udf("double")
     def radius(features: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelwise.model.factors import FactorModel
 from reelwise.model.outermost import rank_outermost
 from reelwise.model.pools import rank_by_broadcast
-from reelwise.model.shards import rank_by_shards
+from reelwise.model.shards import rank_by_shards, rank_in_one_pass
 from reelwise.operators.browse import movies_by_genre
 from reelwise.operators.joins import rows_with_keys, skew_join
 from reelwise.operators.lists import flatten_lists
@@ -61,10 +61,12 @@ def rank_pools(
     if limits.broadcast_values < k * rank:
         return rank_by_shards(users, movies, seen, rank, k, *tile)
     lists, others = rank_outermost(users, movies, seen, rank, k, limits.broadcast_values / values)
-    if (others := checkpointed(others)).isEmpty():
+    others = checkpointed(others)
+    if not (unsettled := others.count()):
         return lists
     seen = None if seen is None else rows_with_keys(seen, others, ["user_id"])
-    return lists.union(rank_by_shards(others, movies, seen, rank, k, *tile))
+    search = rank_in_one_pass if unsettled <= limits.block_users else rank_by_shards
+    return lists.union(search(others, movies, seen, rank, k, *tile))
 
 
 def recommend(

@@ -5,6 +5,7 @@ size. Each pass raises a user's score to beat, and the next visits only the shar
 long enough to beat it.
 """
 
+import math
 from functools import reduce
 
 import pyarrow as pa
@@ -65,6 +66,22 @@ def rank_by_shards(
     return reduce(DataFrame.union, finished).dropna(subset="recommendations")
 
 
+def rank_in_one_pass(
+    users: DataFrame,
+    movies: DataFrame,
+    seen: DataFrame | None,
+    rank: int,
+    k: int,
+    shard_movies: int,
+    block_users: int,
+) -> DataFrame:
+    """The same lists, for so few users that visiting every shard costs less than sorting movies."""
+    shards = max(1, math.ceil(movies.count() / shard_movies))
+    sharded = movies.withColumn("shard", hash_bucket(shards, "movie_id"))
+    visits = users.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    return checkpointed(_merge_lists(_rank_visits(visits, sharded, seen, rank, k, block_users), k))
+
+
 def _outline(sharded: DataFrame) -> DataFrame:
     """Per pool, its ``shards`` with the length of the longest vector in each."""
     return checkpointed(

@@ -71,3 +71,13 @@ def test_genres_without_an_outermost_movie_keep_their_lists(spark, sample_dir):
     limits = ranking.RankingLimits(broadcast_values=300)
     lists = ranking.recommend_by_genre(model, requests, catalog, limits=limits)
     assert_matches_sql(lists, scoring_sql.GENRE_LISTS_SQL, sample_dir)
+
+
+@pytest.mark.parametrize("block_users, unused", [(30, "rank_by_shards"), (9, "rank_in_one_pass")])
+def test_movies_are_sorted_only_for_many_unsettled_users(spark, monkeypatch, block_users, unused):
+    monkeypatch.setattr(ranking, unused, lambda *_: pytest.fail(f"{unused} was called."))
+    users, movies, seen = _vectors(30, 5, -1), np.ones((300, 4)), {(2, 0), (2, 4), (7, 1)}
+    pairs = table(spark, "user_id bigint, movie_id bigint", seen)
+    limits = ranking.RankingLimits(600, shard_movies=200, block_users=block_users)
+    lists = ranking.recommend(_model(spark, users, movies), 5, pairs, limits)
+    assert_rows(flatten_lists(lists), _sorted_scores(users, movies, 5, seen))
