@@ -5,6 +5,7 @@ too close to the centre to reach their list. Until then movies are screened in s
 with a margin for its error; only those that pass are scored exactly.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,6 +18,7 @@ from reelwise.model.bounds import lengths, tightest_bound
 # Scores are computed in panels that fit a processor's cache.
 _PANEL_USERS = 1_024
 _PANEL_MOVIES = 512
+_WIDEST_PANEL = 8_192
 _LANES = 32
 _FEW_HITS = 0.25
 _MOST_PENDING = 500_000
@@ -57,6 +59,22 @@ class _Shelf:
         differs |= self.radii != np.roll(self.radii, 1)
         self.copies_ahead = places - np.maximum.accumulate(places * differs)
         self.ids_ahead = np.argsort(self.by_id)
+        self._shrunk: dict[int, tuple[np.ndarray, float]] = {}
+
+    def panels(self) -> Iterator[slice]:
+        """Runs of movies that widen along the shelf, as ever fewer users get that far."""
+        start = 0
+        while start < len(self.ids):
+            width = min(_WIDEST_PANEL, _PANEL_MOVIES * max(1, start // (2 * _PANEL_MOVIES)))
+            yield slice(start, start + width)
+            start += width
+
+    def shrunk(self, panel: slice) -> tuple[np.ndarray, float]:
+        """A panel's vectors in single precision, as shares of its greatest length, and that."""
+        if panel.start not in self._shrunk:
+            longest = self.lengths[panel].max()
+            self._shrunk[panel.start] = (self.vectors[panel] / longest).astype(np.float32), longest
+        return self._shrunk[panel.start]
 
 
 class _Entries(NamedTuple):
@@ -96,17 +114,20 @@ class _Search:
         useful_ties = movies.k + np.bincount(self.seen_by, minlength=len(self.vectors))
         is_zero = ~self.vectors.any(axis=1)
         base, slope = movies.bound.lines(self.vectors)
-        for start in range(0, len(movies.ids), _PANEL_MOVIES):
-            panel = slice(start, start + _PANEL_MOVIES)
-            in_reach = base + slope * movies.radii[start] >= self.bar
+        for panel in movies.panels():
+            in_reach = base + slope * movies.radii[panel.start] >= self.bar
             if not in_reach.any():
                 break
             ties = np.where(
                 is_zero, movies.ids_ahead[panel].min(), movies.copies_ahead[panel].min()
             )
-            self._screen(panel, in_reach & (ties < useful_ties))
-            if sum(len(entries.user) for entries in self.pending) > _MOST_PENDING:
-                self.pending = [self._best_pending()]
+            is_active = in_reach & (ties < useful_ties)
+            at_once = max(1, _PANEL_USERS * _PANEL_MOVIES // (panel.stop - panel.start))
+            turns = (is_active.cumsum() - 1) // at_once
+            for turn in range(turns[-1] + 1):
+                self._screen(panel, is_active & (turns == turn))
+                if sum(len(entries.user) for entries in self.pending) > _MOST_PENDING:
+                    self.pending = [self._best_pending()]
         user, movie, score = self._best_pending()
         offsets = np.searchsorted(user, np.arange(len(self.vectors) + 1)).astype(np.int32)
         entries = pa.StructArray.from_arrays([movies.ids[movie], score], ["movie_id", "prediction"])
@@ -114,10 +135,9 @@ class _Search:
 
     def _screen(self, panel: slice, is_active: np.ndarray) -> None:
         """Raise the active users' bars by a panel of movies, and note those that may clear them."""
-        active, longest = np.flatnonzero(is_active), self.movies.lengths[panel].max()
+        active, (shrunk, longest) = np.flatnonzero(is_active), self.movies.shrunk(panel)
         ceiling = self.lengths[active] * longest
         # One row per movie and one column per active user, as shares of that user's ceiling.
-        shrunk = (self.movies.vectors[panel] / longest).astype(np.float32)
         shares = shrunk @ self.directions[active].T
         hidden = (self.seen >= panel.start) & (self.seen < panel.stop) & is_active[self.seen_by]
         shares[self.seen[hidden] - panel.start, active.searchsorted(self.seen_by[hidden])] = -np.inf
