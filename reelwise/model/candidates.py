@@ -53,12 +53,11 @@ class _Shelf:
         self.lengths = lengths(self.vectors)
         self.rank, self.k = rank, k
         self.by_id = np.argsort(self.ids)
-        # How many movies win a tie against each: among those of equal vector, and among all.
+        # How many movies of equal vector win the tie against each.
         places = np.arange(len(ids))
         differs = (self.vectors != np.roll(self.vectors, 1, axis=0)).any(axis=1)
         differs |= self.radii != np.roll(self.radii, 1)
         self.copies_ahead = places - np.maximum.accumulate(places * differs)
-        self.ids_ahead = np.argsort(self.by_id)
         self._shrunk: dict[int, tuple[np.ndarray, float]] = {}
 
     def panels(self) -> Iterator[slice]:
@@ -102,26 +101,31 @@ class _Search:
             ids = pc.list_flatten(users["seen"]).to_numpy()
             self.seen = movies.by_id[np.searchsorted(movies.ids, ids, sorter=movies.by_id)]
             self.seen_by = pc.list_parent_indices(users["seen"]).to_numpy()
+        self.useful_ties = movies.k + np.bincount(self.seen_by, minlength=users.num_rows)
         # Per user, scores that k different movies are sure to reach; the least is the bar to clear.
         self.leaders = np.full((users.num_rows, movies.k), -np.inf)
         if "to_beat" in users.schema.names:
             self.leaders[:] = users["to_beat"].to_numpy()[:, None]
         self.bar = self.leaders[:, 0]
-        self.pending = [_Entries(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        self.is_zero = ~self.vectors.any(axis=1)
+        self.pending = [self._lowest_ids()]
+
+    def _lowest_ids(self) -> _Entries:
+        """The entries of users with a vector of zeros: all movies tie, so none needs a score."""
+        count = len(self.movies.ids)
+        user = np.arange(len(self.vectors)).repeat(self.is_zero * self.useful_ties.clip(max=count))
+        movie = self.movies.by_id[np.arange(len(user)) - np.searchsorted(user, user)]
+        seen = (self.seen_by * count + self.seen)[self.is_zero[self.seen_by]]
+        return _Entries(user, movie, np.zeros(len(user))).take(~np.isin(user * count + movie, seen))
 
     def run(self) -> pa.ListArray:
         movies = self.movies
-        useful_ties = movies.k + np.bincount(self.seen_by, minlength=len(self.vectors))
-        is_zero = ~self.vectors.any(axis=1)
         base, slope = movies.bound.lines(self.vectors)
         for panel in movies.panels():
-            in_reach = base + slope * movies.radii[panel.start] >= self.bar
+            in_reach = (base + slope * movies.radii[panel.start] >= self.bar) & ~self.is_zero
             if not in_reach.any():
                 break
-            ties = np.where(
-                is_zero, movies.ids_ahead[panel].min(), movies.copies_ahead[panel].min()
-            )
-            is_active = in_reach & (ties < useful_ties)
+            is_active = in_reach & (movies.copies_ahead[panel].min() < self.useful_ties)
             at_once = max(1, _PANEL_USERS * _PANEL_MOVIES // (panel.stop - panel.start))
             turns = (is_active.cumsum() - 1) // at_once
             for turn in range(turns[-1] + 1):
@@ -139,6 +143,7 @@ class _Search:
         ceiling = self.lengths[active] * longest
         # One row per movie and one column per active user, as shares of that user's ceiling.
         shares = shrunk @ self.directions[active].T
+        shares[self.movies.copies_ahead[panel] >= self.useful_ties[active].max()] = -np.inf
         hidden = (self.seen >= panel.start) & (self.seen < panel.stop) & is_active[self.seen_by]
         shares[self.seen[hidden] - panel.start, active.searchsorted(self.seen_by[hidden])] = -np.inf
 

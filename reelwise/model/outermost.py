@@ -17,6 +17,9 @@ from reelwise.model.candidates import Candidates
 from reelwise.model.pools import POOLED_LISTS, lists_of, map_pools
 from reelwise.workspace import checkpointed
 
+# All movies tie for a user whose vector is zero, so a few lists' worth of the lowest ids go along.
+_LOWEST_IDS_PER_ENTRY = 4
+
 
 def _sample(vectors: DataFrame, key: str, rank: int) -> np.ndarray:
     drawn = vectors.orderBy(F.xxhash64(key)).limit(SAMPLE_VECTORS)
@@ -36,19 +39,24 @@ def rank_outermost(
     measured = checkpointed(movies.withColumn("radius", radius("features")))
     error = share / 50
     [edge] = measured.approxQuantile("radius", [1 - share + error], error)
+    lowest = movies.select("movie_id").orderBy("movie_id").limit(_LOWEST_IDS_PER_ENTRY * k)
+    [last_id] = lowest.agg(F.max("movie_id")).first()
 
     def settle(members: pa.Table, candidates: Candidates) -> pa.Table:
         lists = lists_of(members, candidates)
         entries = lists["recommendations"].combine_chunks()
         owners = pc.list_parent_indices(entries).to_numpy()
-        base, slope = bound.lines(to_matrix(members["features"], rank))
-        is_safe = entries.flatten().field("prediction").to_numpy() > (base + slope * edge)[owners]
+        vectors, listed = to_matrix(members["features"], rank), entries.flatten()
+        base, slope = bound.lines(vectors)
+        is_safe = listed.field("prediction").to_numpy() > (base + slope * edge)[owners]
+        is_safe |= ~vectors.any(axis=1)[owners] & (listed.field("movie_id").to_numpy() <= last_id)
         is_final = np.bincount(owners[is_safe], minlength=len(members)) == k
         if_open = pa.array(np.arange(len(members)), mask=is_final)
         return lists.append_column("features", members["features"].take(if_open))
 
     schema = f"{POOLED_LISTS}, features {users.schema['features'].dataType.simpleString()}"
-    outermost = measured.where(F.col("radius") > edge).drop("radius")
+    is_sent = (F.col("radius") > edge) | (F.col("movie_id") <= last_id)
+    outermost = measured.where(is_sent).drop("radius")
     tried = checkpointed(map_pools(users, outermost, seen, rank, k, settle, schema))
     is_open = F.col("features").isNotNull()
     return tried.where(~is_open).drop("features"), tried.where(is_open).drop("recommendations")
