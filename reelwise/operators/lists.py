@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.text import NO_GENRES, split_genres
-from reelwise.operators.joins import skew_join
+from reelwise.operators.joins import broadcast_if_small, is_small, rows_with_keys, skew_join
 from reelwise.operators.profiles import rating_counts
 from reelwise.schemas import PAIR
+from reelwise.workspace import checkpointed
 
 
 def flatten_lists(lists: DataFrame) -> DataFrame:
@@ -16,11 +17,26 @@ def flatten_lists(lists: DataFrame) -> DataFrame:
     return entries.select(*owner, (F.col("index") + 1).alias("rank"), "entry.*")
 
 
+def _listed_ids(lists: DataFrame) -> DataFrame:
+    """The movies that are in some list. Lists overlap, so these are often few in any catalog."""
+    return checkpointed(flatten_lists(lists).select("movie_id").distinct())
+
+
+def _movies_among(ids: DataFrame, movies: DataFrame) -> DataFrame:
+    return broadcast_if_small(checkpointed(rows_with_keys(movies, ids, ["movie_id"])))
+
+
 def describe_lists(lists: DataFrame, movies: DataFrame, keep_unlisted: bool = False) -> DataFrame:
     """Flattened lists with titles and genres.
 
     A movie that the movie list lacks drops out and leaves a gap in the ranks, unless it is kept.
     """
+    movies = movies.select("movie_id", "title", "genres")
+    if is_small(movies):
+        movies = F.broadcast(movies)
+    else:
+        lists = checkpointed(lists)
+        movies = _movies_among(_listed_ids(lists), movies)
     how = "left" if keep_unlisted else "inner"
     described = skew_join(flatten_lists(lists), movies, ["movie_id"], how)
     return described.select("user_id", "rank", "movie_id", "title", "genres", "prediction")
