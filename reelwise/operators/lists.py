@@ -72,16 +72,31 @@ def compare_with_favourites(
         F.collect_set("movie_id").alias("favourite_ids"),
         F.array_distinct(F.flatten(F.collect_list(_real_genres()))).alias("favourite_genres"),
     )
-    rated = ratings.select(*PAIR).distinct().withColumn("is_rated", F.lit(True))
-    entries = describe_lists(lists, movies).join(rated, list(PAIR), "left")
+    # Lists stay nested until they have met their user's ratings and tastes.
+    lists = checkpointed(lists.select("user_id", "recommendations"))
+    ids, movie = _listed_ids(lists), F.col("movie_id")
+    lists = lists.select("user_id", F.col("recommendations.movie_id").alias("listed_ids"))
+    rated = (
+        skew_join(rows_with_keys(ratings.select(*PAIR), ids, ["movie_id"]), lists, ["user_id"])
+        .where(F.array_contains("listed_ids", movie))
+        .groupBy("user_id")
+        .agg(F.collect_set(movie).alias("rated_ids"))
+    )
+    entries = (
+        tastes.join(lists, "user_id", "left")
+        .join(rated, "user_id", "left")
+        .withColumn("movie_id", F.explode_outer("listed_ids"))
+    )
+    genres = movies.select(movie, _real_genres().alias("genres"), F.lit(True).alias("is_known"))
+    is_known = F.col("is_known")
     tallies = {
-        "listed": F.col("movie_id").isNotNull(),
-        "already_rated": F.col("is_rated"),
-        "favourite_hits": F.array_contains("favourite_ids", F.col("movie_id")),
-        "genre_hits": F.arrays_overlap("favourite_genres", _real_genres()),
+        "listed": is_known,
+        "already_rated": is_known & F.array_contains("rated_ids", movie),
+        "favourite_hits": is_known & F.array_contains("favourite_ids", movie),
+        "genre_hits": F.arrays_overlap("favourite_genres", "genres"),
     }
     return (
-        tastes.join(entries, "user_id", "left")
+        skew_join(entries, _movies_among(ids, genres), ["movie_id"], "left")
         .groupBy("user_id")
         .agg(*[F.count_if(hit).cast("int").alias(name) for name, hit in tallies.items()])
     )
